@@ -25,6 +25,7 @@ from spark_tally.operators.words import (
 )
 from spark_tally.functions.text import normalized_words
 from spark_tally.session import fresh_folder, read_table
+from spark_tally.streaming.feed import first_arrivals
 from spark_tally.sources.text import parse_tuples, read_lines, read_text_folder, write_tuples
 
 # Separators that also split at punctuation and line ends: space, tab, line feed,
@@ -73,7 +74,7 @@ def top_words_job(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def words_per_feed_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Word counts per feed over distinct lines: each line id counted once."""
-    distinct_lines = feed(spark, tables_dir).select("line_id", "feed", "line").dropDuplicates(["line_id"])
+    distinct_lines = first_arrivals(feed(spark, tables_dir))
     return word_count(distinct_lines, "line", keys=["feed"])
 
 
