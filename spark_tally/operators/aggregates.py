@@ -41,6 +41,39 @@ def grouped_mean(
     return df.groupBy(*keys).agg(*aggs)
 
 
+INTEGRAL_TYPES = ("tinyint", "smallint", "int", "bigint")
+
+
+def exact_rounded_means(
+    df: DataFrame,
+    keys: Sequence[str],
+    measures: dict[str, Column],
+    divisor: int = 1,
+    digits: int = 1,
+    count_as: str | None = None,
+) -> DataFrame:
+    """Mean of integral measures divided by ``divisor``, rounded half away from zero, exactly.
+
+    A floating-point mean can land just below a tie (7.3499999... for 7.35) and round
+    the wrong way.  Here each group keeps an exact BIGINT sum and count, and the
+    rounding is done with integer division: sign(s) * floor((2|s|*10^d + q*n) / (2*q*n))
+    with q the divisor.  Nulls are skipped; a measure without values gives null.
+    """
+    scale = 10 ** digits
+    aggs = [F.count(F.lit(1)).alias(count_as)] if count_as else []
+    for i, (name, c) in enumerate(measures.items()):
+        aggs += [F.sum(c.cast("bigint")).alias(f"__s{i}"), F.count(c).alias(f"__n{i}")]
+    agg = df.groupBy(*keys).agg(*aggs)
+    outs = []
+    for i, name in enumerate(measures):
+        s, n = f"__s{i}", f"__n{i}"
+        rounded = F.expr(
+            f"signum({s}) * div(2 * abs({s}) * {scale} + {divisor} * {n}, {2 * divisor} * {n})"
+        )
+        outs.append(F.when(F.col(n) > 0, rounded / F.lit(float(scale))).alias(name))
+    return agg.select(*keys, *([count_as] if count_as else []), *outs)
+
+
 def weighted_mean(
     df: DataFrame,
     keys: Sequence[str],

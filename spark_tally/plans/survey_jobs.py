@@ -29,7 +29,7 @@ from spark_tally.functions.survey import (
 from spark_tally.operators.aggregates import (
     approx_distinct,
     approx_quantiles,
-    grouped_mean,
+    exact_rounded_means,
     predicate_share,
     sampled_share,
 )
@@ -80,10 +80,11 @@ def filter_labor_force_job(spark: SparkSession, tables_dir: str) -> DataFrame:
 def sleep_eating_by_day_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Mean sleep and eating hours per survey year and diary day, rounded to one decimal."""
     df = survey(spark, tables_dir)
-    return grouped_mean(
+    return exact_rounded_means(
         df,
         ["survey_year", "tudiaryday"],
-        {"sleep": F.col("t010101") / F.lit(60.0), "eating": F.col("t110101") / F.lit(60.0)},
+        {"sleep": F.col("t010101"), "eating": F.col("t110101")},
+        divisor=60,
         digits=1,
         count_as="n_rows",
     ).select("survey_year", "tudiaryday", "n_rows", "sleep", "eating")
@@ -301,7 +302,10 @@ FILTER_LABOR_FORCE_SQL = "SELECT tucaseid, loaded_at, telfs FROM survey_response
 
 SLEEP_EATING_BY_DAY_SQL = """
 SELECT survey_year, tudiaryday, count(*) AS n_rows,
-       round(avg(t010101 / 60.0), 1) AS sleep, round(avg(t110101 / 60.0), 1) AS eating
+       CASE WHEN count(t010101) > 0 THEN sign(sum(t010101))
+            * ((2 * abs(sum(t010101)) * 10 + 60 * count(t010101)) // (120 * count(t010101))) / 10.0 END AS sleep,
+       CASE WHEN count(t110101) > 0 THEN sign(sum(t110101))
+            * ((2 * abs(sum(t110101)) * 10 + 60 * count(t110101)) // (120 * count(t110101))) / 10.0 END AS eating
 FROM survey_responses GROUP BY survey_year, tudiaryday
 """
 

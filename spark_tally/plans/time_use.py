@@ -25,11 +25,19 @@ from spark_tally.functions.survey import (
     TIME_USE_GROUPS,
     Band,
     age_label,
+    classify_columns,
+    row_total,
     employment_label,
     in_labor_force,
     sex_label,
 )
-from spark_tally.operators.aggregates import count_by_key, grouped_mean, weighted_mean
+from spark_tally.operators.aggregates import (
+    INTEGRAL_TYPES,
+    count_by_key,
+    exact_rounded_means,
+    grouped_mean,
+    weighted_mean,
+)
 from spark_tally.operators.columns import group_hours_columns
 from spark_tally.operators.revisions import latest_revision
 from spark_tally.session import read_table
@@ -67,9 +75,41 @@ def time_use_report(summary: DataFrame, extra_keys: Sequence[str] = (), groups=G
     return grouped_mean(summary, keys, list(groups), digits=1).orderBy(*keys)
 
 
+def _integral(df: DataFrame, rules=TIME_USE_GROUPS) -> bool:
+    types = dict(df.dtypes)
+    groups = classify_columns(df.columns, rules)
+    return all(types[c] in INTEGRAL_TYPES for cols in groups.values() for c in cols)
+
+
+def report(
+    df: DataFrame,
+    extra_keys: Sequence = (),
+    age_bands: Sequence[Band] = AGE_BANDS_AS_CODED,
+    rules=TIME_USE_GROUPS,
+) -> DataFrame:
+    """The time-use report of a survey DataFrame, optionally split by ``extra_keys``.
+
+    With whole minutes (integer columns) the means are computed and rounded exactly
+    from BIGINT minute totals; otherwise from the hours in floating point.
+    """
+    if not _integral(df, rules):
+        summary = time_use_summary(df, rules, age_bands, keep=list(extra_keys))
+        names = [k if isinstance(k, str) else summary.columns[i] for i, k in enumerate(extra_keys)]
+        return time_use_report(summary, names, [g for g, _ in rules])
+    groups = classify_columns(df.columns, rules)
+    for group, columns in groups.items():
+        if not columns:
+            raise ValueError(f"activity group {group!r} has no columns")
+    minutes = [row_total(cols, "bigint").alias(g) for g, cols in groups.items()]
+    rows = df.where(in_labor_force("telfs")).select(*extra_keys, *label_columns(age_bands), *minutes)
+    keys = [*rows.columns[: len(extra_keys)], *LABELS]
+    means = exact_rounded_means(rows, keys, {g: F.col(g) for g in groups}, divisor=60, digits=1)
+    return means.orderBy(*keys)
+
+
 def report_from_table(df: DataFrame, age_bands: Sequence[Band] = AGE_BANDS_AS_CODED) -> DataFrame:
     """The time-use report of a survey DataFrame (from CSV, Parquet or anywhere)."""
-    return time_use_report(time_use_summary(df, age_bands=age_bands))
+    return report(df, age_bands=age_bands)
 
 
 def diary_day_type():
@@ -107,16 +147,12 @@ def latest_report_job(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def report_by_year_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The report split by survey year, over latest revisions."""
-    summary = time_use_summary(latest_revision(survey(spark, tables_dir)), keep=["survey_year"])
-    return time_use_report(summary, extra_keys=["survey_year"])
+    return report(latest_revision(survey(spark, tables_dir)), extra_keys=["survey_year"])
 
 
 def report_by_day_type_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The report split into weekday and weekend-or-holiday diary days, over latest revisions."""
-    summary = time_use_summary(
-        latest_revision(survey(spark, tables_dir)), keep=[diary_day_type().alias("day_type")]
-    )
-    return time_use_report(summary, extra_keys=["day_type"])
+    return report(latest_revision(survey(spark, tables_dir)), extra_keys=[diary_day_type().alias("day_type")])
 
 
 def weighted_report_job(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -161,10 +197,27 @@ QUALIFY row_number() OVER (PARTITION BY tucaseid ORDER BY loaded_at DESC) = 1
 
 TIME_USE_SUMMARY_SQL = f"SELECT {SUMMARY_SQL_BODY} FROM survey_responses WHERE telfs <= 4"
 
+# Per-row labels and whole-minute group totals, for the report's exact rounding.
+MINUTES_SQL_BODY = (
+    SUMMARY_SQL_BODY.replace(") / 60.0 AS primaryNeeds", ") AS primaryNeeds")
+    .replace(") / 60.0 AS work", ") AS work")
+    .replace(") / 60.0 AS other", ") AS other")
+)
+
+
+def _exact_hours_sql(column: str) -> str:
+    """Mean of whole minutes in hours, rounded half away from zero to one decimal, exactly."""
+    return (
+        f"CASE WHEN count({column}) > 0 THEN sign(sum({column})) * "
+        f"((2 * abs(sum({column})) * 10 + 60 * count({column})) // (120 * count({column}))) / 10.0 END"
+    )
+
+
+_EXACT_MEASURES = ", ".join(f"{_exact_hours_sql(g)} AS {g}" for g in ("primaryNeeds", "work", "other"))
+
 TIME_USE_REPORT_SQL = f"""
-SELECT working, sex, age, round(avg(primaryNeeds), 1) AS primaryNeeds,
-       round(avg(work), 1) AS work, round(avg(other), 1) AS other
-FROM ({TIME_USE_SUMMARY_SQL}) s
+SELECT working, sex, age, {_EXACT_MEASURES}
+FROM (SELECT {MINUTES_SQL_BODY} FROM survey_responses WHERE telfs <= 4) s
 GROUP BY working, sex, age ORDER BY working, sex, age
 """
 
@@ -173,24 +226,21 @@ DOCUMENTED_BANDS_REPORT_SQL = TIME_USE_REPORT_SQL.replace(
 ).replace("teage >= 23 AND teage < 55", "teage >= 23 AND teage <= 55")
 
 LATEST_REPORT_SQL = f"""
-SELECT working, sex, age, round(avg(primaryNeeds), 1) AS primaryNeeds,
-       round(avg(work), 1) AS work, round(avg(other), 1) AS other
-FROM (SELECT {SUMMARY_SQL_BODY} FROM ({LATEST_REVISION_SQL}) l WHERE telfs <= 4) s
+SELECT working, sex, age, {_EXACT_MEASURES}
+FROM (SELECT {MINUTES_SQL_BODY} FROM ({LATEST_REVISION_SQL}) l WHERE telfs <= 4) s
 GROUP BY working, sex, age ORDER BY working, sex, age
 """
 
 REPORT_BY_YEAR_SQL = f"""
-SELECT survey_year, working, sex, age, round(avg(primaryNeeds), 1) AS primaryNeeds,
-       round(avg(work), 1) AS work, round(avg(other), 1) AS other
-FROM (SELECT survey_year, {SUMMARY_SQL_BODY} FROM ({LATEST_REVISION_SQL}) l WHERE telfs <= 4) s
+SELECT survey_year, working, sex, age, {_EXACT_MEASURES}
+FROM (SELECT survey_year, {MINUTES_SQL_BODY} FROM ({LATEST_REVISION_SQL}) l WHERE telfs <= 4) s
 GROUP BY survey_year, working, sex, age ORDER BY survey_year, working, sex, age
 """
 
 REPORT_BY_DAY_TYPE_SQL = f"""
-SELECT day_type, working, sex, age, round(avg(primaryNeeds), 1) AS primaryNeeds,
-       round(avg(work), 1) AS work, round(avg(other), 1) AS other
+SELECT day_type, working, sex, age, {_EXACT_MEASURES}
 FROM (SELECT CASE WHEN tudiaryday IN (1, 7) OR trholiday = 1 THEN 'weekend' ELSE 'weekday' END
-             AS day_type, {SUMMARY_SQL_BODY}
+             AS day_type, {MINUTES_SQL_BODY}
       FROM ({LATEST_REVISION_SQL}) l WHERE telfs <= 4) s
 GROUP BY day_type, working, sex, age ORDER BY day_type, working, sex, age
 """
