@@ -169,8 +169,11 @@ def count_folder_lines(spark: SparkSession, folder: str) -> DataFrame:
     from spark_tally.functions.text import split_lines
 
     files = read_text_folder(spark, folder)
+    # Spark's file scans skip zero-length files, so the file count comes from the
+    # scan's file listing, which the driver holds anyway; lines come from the rows.
+    n_files = len(files.inputFiles())
     return files.agg(
-        F.count(F.lit(1)).alias("n_files"),
+        F.lit(n_files).cast("bigint").alias("n_files"),
         F.coalesce(F.sum(F.size(split_lines("content"))), F.lit(0)).cast("bigint").alias("n_lines"),
     )
 
