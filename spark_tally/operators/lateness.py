@@ -41,8 +41,9 @@ def previous_max(
     micro-batches of a stream); null when no earlier row exists.
     """
     instants = df.groupBy(order).agg(F.max(value).alias("__m"))
-    instants = instants.withColumn("__s", F.date_trunc("second", F.col(order))).withColumn(
-        "__h", F.date_trunc("hour", F.col(order))
+    micros = _epoch_micros(F.col(order))
+    instants = instants.withColumn("__s", F.floor(micros / F.lit(1_000_000))).withColumn(
+        "__h", F.floor(micros / F.lit(3_600_000_000))
     )
     hours = instants.groupBy("__h").agg(F.max("__m").alias("__mh"))
     hours = hours.select(
@@ -88,7 +89,16 @@ def flag_late(
     return with_prev.withColumn(flag, is_late(value, "__previous", delay_hours)).drop("__previous")
 
 
+def _epoch_micros(ts: Column) -> Column:
+    """Microseconds since 1970-01-01 00:00 of a wall-clock timestamp, without any time zone."""
+    return F.timestamp_diff("MICROSECOND", F.lit("1970-01-01 00:00:00").cast("timestamp_ntz"), ts)
+
+
 def hour_window(event_time: Column | str) -> Column:
-    """Start of the hour [h, h + 1 hour) holding the event time."""
+    """Start of the wall-clock hour [h, h + 1 hour) holding the event time.
+
+    Built from the timestamp's own fields, so no session time zone (and no daylight
+    saving gap) can move a row to another hour.
+    """
     e = F.col(event_time) if isinstance(event_time, str) else event_time
-    return F.date_trunc("hour", e).cast("timestamp_ntz")
+    return F.make_timestamp_ntz(F.year(e), F.month(e), F.dayofmonth(e), F.hour(e), F.lit(0), F.lit(0))
