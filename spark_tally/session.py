@@ -1,12 +1,15 @@
 """Where jobs keep the intermediate tables they write.
 
 Jobs that cut lineage or keep progress write into the shared folder that the cluster
-names in ``spark.checkpoint.dir``.  The setting is read from the session and never set
-here: a machine-local default would silently lose data when an executor is lost.
+names in ``spark.checkpoint.dir``.  The setting is read from the session.  On a
+cluster it must be set: a machine-local default would silently lose data when an
+executor is lost.  Only a local-mode session, whose executors all run on this
+machine, gets a fresh temporary folder when none is configured.
 """
 
 from __future__ import annotations
 
+import tempfile
 import uuid
 
 from pyspark.sql import SparkSession
@@ -17,6 +20,9 @@ def checkpoint_root(spark: SparkSession) -> str:
     root = spark.conf.get("spark.checkpoint.dir", None)
     if not root:
         root = spark.sparkContext.getCheckpointDir()
+    if not root and spark.sparkContext.master.startswith("local"):
+        spark.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="run-"))
+        root = spark.sparkContext.getCheckpointDir()
     if not root:
         raise RuntimeError(
             "spark.checkpoint.dir is not set; point it at a folder every executor can reach"
