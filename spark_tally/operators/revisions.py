@@ -17,21 +17,29 @@ from pyspark.sql.window import Window
 from spark_tally.functions.survey import _quote
 
 
-def latest_revision(df: DataFrame, key: str = "tucaseid", order: str = "loaded_at") -> DataFrame:
-    """For each key, its row with the greatest ``order`` value, all columns unchanged.
+def latest_revision(
+    df: DataFrame, key: str = "tucaseid", order: str = "loaded_at", keep: str = "last"
+) -> DataFrame:
+    """For each key, its row with the greatest (``keep="last"``) or smallest ``order``.
 
-    Rows equal in key and order must be identical copies; any one of them is kept.
-    Uses ``max_by`` in a hash aggregation, so copies collapse before the shuffle and
-    the result does not depend on row order.
+    Rows equal in key and order must be identical copies; one of them is kept.  No
+    window and no sort of whole rows by key: the extreme ``order`` per key is found over the
+    narrow (key, order) pairs, a left-semi join keeps the rows carrying it (Spark
+    broadcasts that side only when its estimated size is under the broadcast
+    threshold, and adaptive execution splits a skewed join partition), and the copies
+    collapse in a partial aggregation before the wide rows are shuffled.  Keys and
+    order values are matched null-safely, and the result does not depend on row order.
     """
-    others = [c for c in df.columns if c != key]
-    packed = F.struct(*[F.col(_quote(c)) for c in others])
-    return (
-        df.groupBy(key)
-        .agg(F.max_by(packed, F.col(_quote(order))).alias("__row"))
-        .select(key, *[F.col("__row")[c].alias(c) for c in others])
-        .select(*[_quote(c) for c in df.columns])
+    pick = F.max if keep == "last" else F.min
+    extreme = df.groupBy(F.col(_quote(key)).alias("__revision_key")).agg(
+        pick(_quote(order)).alias("__revision_order")
     )
+    rows = df.alias("__revision_rows")
+    matches = F.col(f"__revision_rows.{_quote(key)}").eqNullSafe(F.col("__revision_key")) & F.col(
+        f"__revision_rows.{_quote(order)}"
+    ).eqNullSafe(F.col("__revision_order"))
+    kept = rows.join(extreme, matches, "left_semi")
+    return kept.dropDuplicates([key, order]).select(*[_quote(c) for c in df.columns])
 
 
 def revision_changes(

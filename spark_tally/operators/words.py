@@ -14,6 +14,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
+from spark_tally.operators.revisions import latest_revision
 from spark_tally.functions.text import (
     DEFAULT_SEPARATORS,
     DEFAULT_STOP_WORDS,
@@ -136,11 +137,9 @@ def heavy_hitters(counts: DataFrame, share: float = 0.001) -> DataFrame:
 
 def latest_files(text_files: DataFrame, path: str = "path", order: str = "modified_at") -> DataFrame:
     """The latest readable version of each file: ``path, content`` (null content dropped)."""
-    return (
-        text_files.groupBy(path)
-        .agg(F.max_by("content", F.col(order)).alias("content"))
-        .where(F.col("content").isNotNull())
-    )
+    versions = text_files.select(F.col(path).alias("path"), order, "content")
+    latest = latest_revision(versions, "path", order)
+    return latest.where(F.col("content").isNotNull()).select("path", "content")
 
 
 def file_lines(files: DataFrame, path: str = "path", content: str = "content") -> DataFrame:

@@ -25,6 +25,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from spark_tally.operators.lateness import flag_late, hour_window
+from spark_tally.operators.revisions import latest_revision
 from spark_tally.operators.words import word_count
 from spark_tally.streaming.sinks import (
     latest_version,
@@ -207,10 +208,10 @@ def hourly_feed_counts(spark: SparkSession, state: str) -> DataFrame:
 
 
 def first_arrivals(rows: DataFrame) -> DataFrame:
-    """One row per line id: the copy that arrived first (a partial aggregation, no sort)."""
-    return rows.groupBy("line_id").agg(F.min_by(_payload(), F.col("arrived_at")).alias("p")).select(
-        "line_id", "p.*"
-    )
+    """One row per line id: the copy that arrived first (hash aggregates and a semi join)."""
+    first = latest_revision(rows.select("line_id", "feed", "seq", "event_time", "line", "arrived_at"),
+                            "line_id", "arrived_at", keep="first")
+    return first.select("line_id", "feed", "seq", "event_time", "line")
 
 
 def hourly_word_counts(spark: SparkSession, state: str) -> DataFrame:
