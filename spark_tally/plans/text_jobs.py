@@ -24,7 +24,7 @@ from spark_tally.operators.words import (
     word_count_with_stop_table,
 )
 from spark_tally.functions.text import normalized_words
-from spark_tally.session import fresh_folder, read_table
+from spark_tally.session import fresh_folder, read_table, spread_small_scan
 from spark_tally.streaming.feed import first_arrivals
 from spark_tally.sources.text import parse_tuples, read_lines, read_text_folder, write_tuples
 
@@ -37,23 +37,28 @@ def feed(spark: SparkSession, tables_dir: str) -> DataFrame:
     return read_table(spark, tables_dir, "line_feed")
 
 
+def feed_for_words(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The line feed for tokenizing jobs, spread over all cores when the scan is small."""
+    return spread_small_scan(feed(spark, tables_dir))
+
+
 # ---------------------------------------------------------------- line feed
 
 
 def split_tokens_job(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return pieces(feed(spark, tables_dir), "line", ["line_id", "arrived_at"])
+    return pieces(feed_for_words(spark, tables_dir), "line", ["line_id", "arrived_at"])
 
 
 def normalize_tokens_job(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return pieces(feed(spark, tables_dir), "line", ["line_id", "arrived_at"], normalized=True)
+    return pieces(feed_for_words(spark, tables_dir), "line", ["line_id", "arrived_at"], normalized=True)
 
 
 def filter_stop_words_job(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return kept_pieces(feed(spark, tables_dir), "line", ["line_id", "arrived_at"])
+    return kept_pieces(feed_for_words(spark, tables_dir), "line", ["line_id", "arrived_at"])
 
 
 def word_count_job(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return word_count(feed(spark, tables_dir), "line")
+    return word_count(feed_for_words(spark, tables_dir), "line")
 
 
 def stop_list_word_count_job(spark: SparkSession, tables_dir: str, list_name: str = "english_short") -> DataFrame:
@@ -61,7 +66,7 @@ def stop_list_word_count_job(spark: SparkSession, tables_dir: str, list_name: st
     stops = normalize_stop_lists(read_table(spark, tables_dir, "stop_lists")).where(
         F.col("list_name") == F.lit(list_name)
     )
-    return word_count_with_stop_table(feed(spark, tables_dir), stops, "line")
+    return word_count_with_stop_table(feed_for_words(spark, tables_dir), stops, "line")
 
 
 def count_by_feed_job(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -69,7 +74,7 @@ def count_by_feed_job(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def top_words_job(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return top_words(word_count(feed(spark, tables_dir), "line"), 100)
+    return top_words(word_count(feed_for_words(spark, tables_dir), "line"), 100)
 
 
 def words_per_feed_job(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -79,7 +84,7 @@ def words_per_feed_job(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def distinct_words_job(spark: SparkSession, tables_dir: str) -> DataFrame:
-    counts = word_count(feed(spark, tables_dir), "line")
+    counts = word_count(feed_for_words(spark, tables_dir), "line")
     return counts.agg(
         F.coalesce(F.sum("count"), F.lit(0)).cast("bigint").alias("n_tokens"),
         F.count(F.lit(1)).alias("n_words"),
@@ -92,7 +97,7 @@ def approx_words_per_feed_job(spark: SparkSession, tables_dir: str) -> DataFrame
     ``posexplode_outer`` keeps a row for a line without words, so the first element of
     every line (or its null placeholder) counts the feed's rows.
     """
-    exploded = feed(spark, tables_dir).select(
+    exploded = feed_for_words(spark, tables_dir).select(
         "feed", F.posexplode_outer(normalized_words(F.col("line"))).alias("pos", "word")
     )
     first = F.col("pos").isNull() | (F.col("pos") == 0)
@@ -103,7 +108,7 @@ def approx_words_per_feed_job(spark: SparkSession, tables_dir: str) -> DataFrame
 
 
 def heavy_hitters_job(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return heavy_hitters(word_count(feed(spark, tables_dir), "line"), 0.001)
+    return heavy_hitters(word_count(feed_for_words(spark, tables_dir), "line"), 0.001)
 
 
 def blank_line_share_job(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -46,3 +46,16 @@ def fresh_folder(spark: SparkSession, name: str) -> str:
 def read_table(spark: SparkSession, tables_dir: str, name: str):
     """Read the Parquet table ``name`` from a folder of tables."""
     return spark.read.parquet(f"{tables_dir.rstrip('/')}/{name}.parquet")
+
+
+def spread_small_scan(df):
+    """Round-robin a scan that yields fewer partitions than the cluster has cores.
+
+    A small input (one file with one row group) is read by a single task, which then
+    does all of the per-row work alone.  Large scans already split into many tasks and
+    are returned unchanged, so they never pay for the extra shuffle.
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < cores:
+        return df.repartition(cores)
+    return df

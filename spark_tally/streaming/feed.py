@@ -27,6 +27,7 @@ from pyspark.sql import functions as F
 from spark_tally.operators.lateness import flag_late, hour_window
 from spark_tally.operators.revisions import latest_revision
 from spark_tally.operators.words import word_count
+from spark_tally.session import spread_small_scan
 from spark_tally.streaming.sinks import (
     latest_version,
     merge_version,
@@ -79,7 +80,8 @@ def run_word_count(spark: SparkSession, landing: str, state: str, dedup: bool =
     counts = f"{state}/counts"
 
     def process(batch: DataFrame, batch_id: int) -> None:
-        merge_version(spark, counts, batch_id, word_count(batch, "line"), ["word"], {"count": F.sum})
+        delta = word_count(spread_small_scan(batch), "line")
+        merge_version(spark, counts, batch_id, delta, ["word"], {"count": F.sum})
 
     run_until_caught_up(stream, process, f"{state}/checkpoint")
     return word_counts_table(spark, state)

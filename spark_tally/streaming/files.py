@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from spark_tally.functions.text import split_lines
 from spark_tally.operators.words import word_count
+from spark_tally.session import spread_small_scan
 from spark_tally.streaming.feed import run_until_caught_up, word_counts_table
 from spark_tally.streaming.sinks import merge_version
 
@@ -32,7 +33,7 @@ def run_folder_word_count(spark: SparkSession, folder: str, state: str) -> DataF
     counts = f"{state}/counts"
 
     def process(batch: DataFrame, batch_id: int) -> None:
-        lines = batch.select(F.explode(split_lines("content")).alias("line"))
+        lines = spread_small_scan(batch).select(F.explode(split_lines("content")).alias("line"))
         merge_version(spark, counts, batch_id, word_count(lines, "line"), ["word"], {"count": F.sum})
 
     run_until_caught_up(folder_stream(spark, folder), process, f"{state}/checkpoint")

@@ -169,9 +169,19 @@ def test_top_words_and_heavy_hitter_bounds(spark, tables, feed_rows):
 
 
 def test_word_count_has_one_shuffle_and_no_python(spark, tables):
-    plan = tj.word_count_job(spark, tables)._jdf.queryExecution().executedPlan().toString()
-    assert plan.count("Exchange hashpartitioning") == 1
+    plan = word_count(tj.feed(spark, tables), "line")._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("Exchange ") == 1 and "Exchange hashpartitioning" in plan
     assert "EvalPython" not in plan
+    assert "ReadSchema: struct<line:string>" in plan
+
+
+def test_small_scans_are_spread_and_large_ones_left_alone(spark, tables):
+    from spark_tally.session import spread_small_scan
+
+    small = spark.read.parquet(f"{tables}/line_feed.parquet")
+    assert spread_small_scan(small).rdd.getNumPartitions() >= spark.sparkContext.defaultParallelism
+    large = spark.range(0, 1000, 1, spark.sparkContext.defaultParallelism * 2)
+    assert spread_small_scan(large) is large
 
 
 def test_approx_distinct_words_within_five_percent(spark, tables, feed_rows):
