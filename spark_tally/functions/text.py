@@ -13,7 +13,9 @@ Punctuation, inner tabs, no-break spaces and accents stay part of a word.
 
 from __future__ import annotations
 
-from pyspark.sql import Column
+from functools import lru_cache
+
+from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
 # Every character from U+0000 to U+0020: what a trim of control and space characters
@@ -79,26 +81,33 @@ def normalize(piece: Column | str) -> Column:
     return F.lower(trim_control(piece))
 
 
-def stop_word_array(stop_words) -> Column:
-    """A literal stop-word list as an array Column, normalized like tokens.
+@lru_cache(maxsize=256)
+def _normalized_list(words: tuple[str, ...]) -> tuple[str, ...]:
+    spark = SparkSession.getActiveSession()
+    normalized = F.transform(F.array(*[F.lit(w) for w in words]), normalize)
+    kept = F.array_distinct(F.filter(normalized, lambda w: w != F.lit("")))
+    return tuple(spark.range(1).select(kept).first()[0])
+
 
-    Normalization runs in Spark on literals, so Catalyst folds it to a constant once.
-    Empty entries are dropped; a None entry is rejected because it would make every
-    membership test null.
+def normalized_stop_words(stop_words) -> tuple[str, ...]:
+    """A literal stop-word list normalized like tokens, by Spark's own functions.
+
+    The list is normalized once, in a one-row query, so the plan holds plain literals
+    and membership is a hash-set lookup per token.  Empty entries are dropped; a None
+    entry is rejected because it would make every membership test null.
     """
-    words = list(stop_words or ())
+    words = tuple(stop_words or ())
     if any(w is None for w in words):
         raise ValueError("a stop-word list must not contain None")
-    if not words:
-        return _empty_strings()
-    normalized = F.transform(F.array(*[F.lit(w) for w in words]), normalize)
-    return F.array_distinct(F.filter(normalized, lambda w: w != F.lit("")))
+    return _normalized_list(words) if words else ()
 
 
 def is_kept_word(word: Column | str, stop_words=DEFAULT_STOP_WORDS) -> Column:
     """True for a normalized piece that is not empty and not a stop word."""
     c = _col(word)
-    return (c != F.lit("")) & ~F.array_contains(stop_word_array(stop_words), c)
+    stops = normalized_stop_words(stop_words)
+    kept = c != F.lit("")
+    return kept & ~c.isin(*stops) if stops else kept
 
 
 def normalized_words(
