@@ -117,31 +117,36 @@ def activity_column_totals(
 def column_profile(df: DataFrame, columns: Sequence[str] | None = None) -> DataFrame:
     """Per numeric column: row count, nulls, negatives, minimum and maximum as DOUBLE.
 
-    One aggregation pass over the table, whatever the number of columns.
+    Each row is unfolded into (column_name, value) pairs that a five-aggregate hash
+    aggregation collapses inside the task, so only one partial row per column and task
+    is shuffled.  One aggregate per column and statistic in a single row would be more
+    than whole-stage code generation accepts (100 fields) and run interpreted.
     """
     numeric = ("tinyint", "smallint", "int", "bigint", "float", "double")
     cols = list(columns) if columns is not None else [
         n for n, t in df.dtypes if t in numeric or t.startswith("decimal")
     ]
-    aggs = [F.count(F.lit(1)).alias("__rows")]
-    for c in cols:
-        q = F.col(_quote(c))
-        aggs += [
-            F.count(q).alias(f"{c}__n_present"),
-            F.count_if(q < 0).alias(f"{c}__n_negative"),
-            F.min(q).cast("double").alias(f"{c}__min_value"),
-            F.max(q).cast("double").alias(f"{c}__max_value"),
-        ]
-    row = df.agg(*aggs)
-    structs = [
-        F.struct(
-            F.lit(c).alias("column_name"),
-            F.col("__rows").alias("n_rows"),
-            (F.col("__rows") - F.col(f"`{c}__n_present`")).alias("n_null"),
-            F.col(f"`{c}__n_negative`").alias("n_negative"),
-            F.col(f"`{c}__min_value`").alias("min_value"),
-            F.col(f"`{c}__max_value`").alias("max_value"),
-        )
+    pairs = F.array(*[
+        F.struct(F.lit(c).alias("column_name"), F.col(_quote(c)).cast("double").alias("value"))
         for c in cols
-    ]
-    return row.select(F.explode(F.array(*structs)).alias("s")).select("s.*")
+    ])
+    long = df.select(F.explode(pairs).alias("p")).select("p.column_name", "p.value")
+    value = F.col("value")
+    stats = long.groupBy("column_name").agg(
+        F.count(F.lit(1)).alias("n_rows"),
+        (F.count(F.lit(1)) - F.count(value)).alias("n_null"),
+        F.count_if(value < 0).alias("n_negative"),
+        F.min(value).alias("min_value"),
+        F.max(value).alias("max_value"),
+    )
+    # An empty table still gets one row per column, with zero counts.
+    names = df.sparkSession.createDataFrame([(c,) for c in cols], "column_name string")
+    zero = F.lit(0).cast("bigint")
+    return names.join(stats, "column_name", "left").select(
+        "column_name",
+        F.coalesce("n_rows", zero).alias("n_rows"),
+        F.coalesce("n_null", zero).alias("n_null"),
+        F.coalesce("n_negative", zero).alias("n_negative"),
+        "min_value",
+        "max_value",
+    )

@@ -46,6 +46,7 @@ from spark_tally.operators.revisions import latest_revision, revision_changes
 from spark_tally.operators.validation import split_valid
 from spark_tally.plans.time_use import LABELS, label_columns, survey, time_use_summary
 from spark_tally.session import fresh_folder
+from spark_tally.sources.csv import SURVEY_ACTIVITY_COLUMNS
 
 CODE_COLUMNS = ("telfs", "tesex", "teage", "tudiaryday", "trholiday")
 
@@ -341,3 +342,91 @@ SELECT survey_year, count(*) AS n_rows, count(*) FILTER (WHERE telfs IN (1, 2))
        sum(CASE WHEN telfs IN (1, 2) THEN tufinlwgt ELSE 0 END) / nullif(sum(tufinlwgt), 0) AS weighted_rate
 FROM ({LATEST_REVISION_ROWS_SQL}) l WHERE telfs BETWEEN 1 AND 5 GROUP BY survey_year
 """
+
+def _unnest_sql(columns, value_type: str | None = None) -> str:
+    """Two zipped unnests turning the given columns into (column_name, value) rows."""
+    names = ", ".join(f"'{c}'" for c in columns)
+    values = ", ".join(f"CAST({c} AS {value_type})" if value_type else c for c in columns)
+    return f"unnest([{names}]) AS column_name, unnest([{values}]) AS value"
+
+
+_PROFILED = ["tucaseid", "survey_year", "tufinlwgt", *CODE_COLUMNS, *SURVEY_ACTIVITY_COLUMNS]
+
+COLUMN_PROFILE_SQL = f"""
+SELECT column_name, count(*) AS n_rows, count(*) - count(value) AS n_null,
+       count(*) FILTER (WHERE value < 0) AS n_negative,
+       min(value) AS min_value, max(value) AS max_value
+FROM (SELECT {_unnest_sql(_PROFILED, "DOUBLE")} FROM survey_responses) u
+GROUP BY column_name
+"""
+
+# Activity group of a column name, by prefix in priority order.
+ACTIVITY_GROUP_SQL_CASE = """
+CASE WHEN column_name LIKE 't01%' OR column_name LIKE 't03%' OR column_name LIKE 't11%'
+          OR column_name LIKE 't1801%' OR column_name LIKE 't1803%' THEN 'primaryNeeds'
+     WHEN column_name LIKE 't05%' OR column_name LIKE 't1805%' THEN 'work'
+     WHEN column_name LIKE 't02%' OR column_name LIKE 't04%' OR column_name LIKE 't06%'
+          OR column_name LIKE 't07%' OR column_name LIKE 't08%' OR column_name LIKE 't09%'
+          OR column_name LIKE 't10%' OR column_name LIKE 't12%' OR column_name LIKE 't13%'
+          OR column_name LIKE 't14%' OR column_name LIKE 't15%' OR column_name LIKE 't16%'
+          OR column_name LIKE 't18%' THEN 'other' END
+"""
+
+_ACTIVITIES = _unnest_sql(SURVEY_ACTIVITY_COLUMNS)
+
+ACTIVITY_MINUTES_LONG_SQL = f"""
+SELECT tucaseid, loaded_at, column_name, {ACTIVITY_GROUP_SQL_CASE} AS activity_group, value AS minutes
+FROM (SELECT tucaseid, loaded_at, {_ACTIVITIES} FROM survey_responses) u
+"""
+
+ACTIVITY_COLUMN_TOTALS_SQL = f"""
+SELECT column_name, {ACTIVITY_GROUP_SQL_CASE} AS activity_group, count(value) AS n_rows,
+       coalesce(sum(value), 0) AS total_minutes,
+       CASE WHEN count(value) > 0 THEN sum(value)::DOUBLE / count(value) / 60 END AS mean_hours
+FROM (SELECT {_ACTIVITIES} FROM survey_responses WHERE telfs <= 4) u
+GROUP BY column_name
+"""
+
+ACTIVITY_REPORT_BY_GROUP_SQL = f"""
+SELECT working, sex, age, column_name, {ACTIVITY_GROUP_SQL_CASE} AS activity_group,
+       avg(value) / 60 AS mean_hours
+FROM (SELECT CASE WHEN telfs >= 1 AND telfs < 3 THEN 'working' ELSE 'not working' END AS working,
+             CASE WHEN tesex = 1 THEN 'male' ELSE 'female' END AS sex,
+             CASE WHEN teage >= 15 AND teage < 22 THEN 'young'
+                  WHEN teage >= 23 AND teage < 55 THEN 'active' ELSE 'elder' END AS age,
+             {_ACTIVITIES}
+      FROM ({LATEST_REVISION_ROWS_SQL}) l WHERE telfs <= 4) u
+GROUP BY working, sex, age, column_name
+"""
+
+SUM_COLUMN_GROUPS_SQL = """
+SELECT tucaseid, loaded_at,
+  (t010101 + t010102 + t010201 + t010301 + t030101 + t030201 + t110101 + t110281
+   + t180101 + t180381) / 60.0 AS primaryNeeds,
+  (t050101 + t050102 + t050201 + t050301 + t180501 + t180589) / 60.0 AS work,
+  (t020101 + t020201 + t020301 + t020902 + t040101 + t060101 + t060301 + t070101
+   + t080101 + t090101 + t100101 + t120101 + t120303 + t120312 + t130101 + t130202
+   + t140101 + t150101 + t160101 + t180701 + t181201 + t181501 + t189999) / 60.0 AS other
+FROM survey_responses
+"""
+
+DAY_OVER_LIMIT_SHARE_SQL = f"""
+SELECT count(*) AS n_rows, count(*) FILTER (WHERE total > 1440) AS n_matches,
+       CASE WHEN count(*) = 0 THEN NULL
+            ELSE (count(*) FILTER (WHERE total > 1440))::DOUBLE / count(*) END AS share
+FROM (SELECT {" + ".join(f"CAST({c} AS BIGINT)" for c in SURVEY_ACTIVITY_COLUMNS)} AS total
+      FROM survey_responses) t
+"""
+
+REVISION_CHANGES_SQL = f"""
+WITH loads AS (SELECT DISTINCT * FROM survey_responses),
+     cells AS (SELECT tucaseid, loaded_at, {_unnest_sql([*CODE_COLUMNS, *SURVEY_ACTIVITY_COLUMNS])}
+               FROM loads),
+     paired AS (
+       SELECT tucaseid, loaded_at, column_name, value AS new_value,
+              lag(value) OVER (PARTITION BY tucaseid, column_name ORDER BY loaded_at) AS old_value,
+              row_number() OVER (PARTITION BY tucaseid, column_name ORDER BY loaded_at) AS n
+       FROM cells)
+SELECT tucaseid, loaded_at, column_name, old_value, new_value
+FROM paired WHERE n > 1 AND old_value IS DISTINCT FROM new_value
+"""

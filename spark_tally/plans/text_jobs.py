@@ -191,3 +191,16 @@ def count_folder_words(spark: SparkSession, source: str, target: str) -> DataFra
     counts = word_count(scan_folder(spark, source), "line")
     write_tuples(counts, "word", "count", target)
     return parse_tuples(read_lines(spark, target), "word", "count")
+
+
+# ---------------------------------------------------------------- reference SQL (DuckDB)
+
+COUNT_BY_FEED_SQL = "SELECT feed, count(*) AS n_rows FROM line_feed GROUP BY feed"
+
+FEED_COUNTS_SINK_SQL = "SELECT '(' || feed || ',' || count(*) || ')' AS value FROM line_feed GROUP BY feed"
+
+BLANK_LINE_SHARE_SQL = """
+SELECT count(*) AS n_rows, count(*) FILTER (WHERE blank) AS n_matches,
+       CASE WHEN count(*) = 0 THEN NULL ELSE (count(*) FILTER (WHERE blank))::DOUBLE / count(*) END AS share
+FROM (SELECT line IS NULL OR regexp_full_match(line, '[\\x00-\\x20]*') AS blank FROM line_feed) b
+"""

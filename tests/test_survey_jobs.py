@@ -23,6 +23,13 @@ JOBS = [
     (sj.sampled_employed_share_job, sj.SAMPLED_EMPLOYED_SHARE_SQL),
     (sj.latest_revision_job, sj.LATEST_REVISION_ROWS_SQL),
     (sj.employment_rate_by_year_job, sj.EMPLOYMENT_RATE_BY_YEAR_SQL),
+    (sj.column_profile_job, sj.COLUMN_PROFILE_SQL),
+    (sj.activity_minutes_long_job, sj.ACTIVITY_MINUTES_LONG_SQL),
+    (sj.activity_column_totals_job, sj.ACTIVITY_COLUMN_TOTALS_SQL),
+    (sj.activity_report_by_group_job, sj.ACTIVITY_REPORT_BY_GROUP_SQL),
+    (sj.sum_column_groups_job, sj.SUM_COLUMN_GROUPS_SQL),
+    (sj.day_over_limit_share_job, sj.DAY_OVER_LIMIT_SHARE_SQL),
+    (sj.revision_changes_job, sj.REVISION_CHANGES_SQL),
 ]
 
 
@@ -166,3 +173,12 @@ def test_clusters_are_a_fixed_point(spark, tables):
         p = (r.primaryNeeds, r.work, r.other)
         d = {c: sum((a - b) ** 2 for a, b in zip(p, cents[c])) for c in cents}
         assert d[r.cluster] <= min(d.values()) * (1 + 1e-6) + 1e-9
+
+
+def test_profile_of_an_empty_table_has_a_row_per_column(spark):
+    from spark_tally.operators.columns import column_profile
+
+    df = spark.createDataFrame([], "a int, b double, c string")
+    assert sorted(tuple(r) for r in column_profile(df).collect()) == [
+        ("a", 0, 0, 0, None, None), ("b", 0, 0, 0, None, None)
+    ]

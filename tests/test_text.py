@@ -226,3 +226,19 @@ def test_with_stop_table_equals_literal_list(spark):
     a = word_count_with_stop_table(df, stops).collect()
     b = word_count(df, stop_words=["the", "and"]).collect()
     same_rows(a, b)
+
+
+FEED_SQL = [
+    (tj.count_by_feed_job, tj.COUNT_BY_FEED_SQL),
+    (tj.feed_counts_sink_job, tj.FEED_COUNTS_SINK_SQL),
+    (tj.blank_line_share_job, tj.BLANK_LINE_SHARE_SQL),
+]
+
+
+@pytest.mark.parametrize("job,sql", FEED_SQL, ids=[j.__name__ for j, _ in FEED_SQL])
+@pytest.mark.parametrize("folder", ["tables", "odd_tables"])
+def test_feed_jobs_match_reference_sql(spark, request, folder, job, sql):
+    from conftest import duck
+
+    tables_dir = request.getfixturevalue(folder)
+    same_rows(job(spark, tables_dir).collect(), duck(sql, tables_dir))
