@@ -43,7 +43,7 @@ from spark_tally.operators.columns import (
     unpivot_activities,
 )
 from spark_tally.operators.revisions import latest_revision, revision_changes
-from spark_tally.operators.validation import split_valid
+from spark_tally.operators.validation import split_valid, survey_reason
 from spark_tally.plans.time_use import LABELS, label_columns, survey, time_use_summary
 from spark_tally.session import fresh_folder
 from spark_tally.sources.csv import SURVEY_ACTIVITY_COLUMNS
@@ -223,6 +223,18 @@ def time_use_clusters_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     return time_use_clusters(survey(spark, tables_dir))
 
 
+def quarantine_by_load_day_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Rows per load day and validation outcome ('valid' or the first failing rule).
+
+    Tracks extract quality over time; one pass, one small aggregation.
+    """
+    df = survey(spark, tables_dir)
+    outcome = F.coalesce(survey_reason(df.columns), F.lit("valid"))
+    return df.groupBy(
+        F.to_date("loaded_at").alias("load_day"), outcome.alias("outcome")
+    ).agg(F.count(F.lit(1)).alias("n_rows"))
+
+
 def validation_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Write clean rows and the quarantine in one pass; return the quarantine."""
     df = survey(spark, tables_dir)
@@ -430,3 +442,15 @@ WITH loads AS (SELECT DISTINCT * FROM survey_responses),
 SELECT tucaseid, loaded_at, column_name, old_value, new_value
 FROM paired WHERE n > 1 AND old_value IS DISTINCT FROM new_value
 """
+
+QUARANTINE_BY_LOAD_DAY_SQL = f"""
+SELECT CAST(loaded_at AS DATE) AS load_day,
+       CASE WHEN telfs IS NULL OR telfs NOT BETWEEN 1 AND 5 THEN 'bad_telfs'
+            WHEN tesex IS NULL OR tesex NOT IN (1, 2) THEN 'bad_tesex'
+            WHEN teage IS NULL OR teage NOT BETWEEN 15 AND 85 THEN 'bad_teage'
+            WHEN {" OR ".join(f"{c} IS NULL OR {c} < 0" for c in SURVEY_ACTIVITY_COLUMNS)} THEN 'bad_minutes'
+            WHEN {" + ".join(SURVEY_ACTIVITY_COLUMNS)} > 1440 THEN 'over_1440'
+            ELSE 'valid' END AS outcome,
+       count(*) AS n_rows
+FROM survey_responses GROUP BY ALL
+"""

@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from spark_tally.functions.text import is_blank
+from spark_tally.operators.lateness import flag_late
 from spark_tally.operators.aggregates import approx_distinct, approx_quantiles, count_by_key, predicate_share
 from spark_tally.operators.words import (
     file_lines,
@@ -124,6 +125,19 @@ def feed_lag_quantiles_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
 
 
+def late_share_by_feed_job(spark: SparkSession, tables_dir: str, delay_hours: int = 2) -> DataFrame:
+    """Per feed: rows, rows behind the event-time watermark, and their share.
+
+    Lateness is exact per row (the greatest event time among strictly earlier
+    arrivals), computed over the whole table with the bounded prefix maxima of
+    :mod:`spark_tally.operators.lateness`; it helps choose a watermark delay.
+    """
+    flagged = flag_late(feed(spark, tables_dir).select("feed", "event_time", "arrived_at"), delay_hours)
+    return flagged.groupBy("feed").agg(
+        F.count(F.lit(1)).alias("n_rows"), F.count_if("late").alias("n_late")
+    ).select("feed", "n_rows", "n_late", (F.col("n_late") / F.col("n_rows")).alias("late_share"))
+
+
 def feed_counts_sink_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Rows per feed written as '(feed,count)' text lines, then read back."""
     target = fresh_folder(spark, "feed-counts")
@@ -204,3 +218,13 @@ SELECT count(*) AS n_rows, count(*) FILTER (WHERE blank) AS n_matches,
        CASE WHEN count(*) = 0 THEN NULL ELSE (count(*) FILTER (WHERE blank))::DOUBLE / count(*) END AS share
 FROM (SELECT line IS NULL OR regexp_full_match(line, '[\\x00-\\x20]*') AS blank FROM line_feed) b
 """
+
+LATE_SHARE_BY_FEED_SQL = """
+SELECT feed, count(*) AS n_rows, count(*) FILTER (WHERE late) AS n_late,
+       (count(*) FILTER (WHERE late))::DOUBLE / count(*) AS late_share
+FROM (SELECT feed, coalesce(event_time < max(event_time) OVER (
+               ORDER BY arrived_at RANGE BETWEEN UNBOUNDED PRECEDING AND INTERVAL 1 MICROSECOND PRECEDING
+             ) - INTERVAL 2 HOURS, false) AS late
+      FROM line_feed) f
+GROUP BY feed
+"""

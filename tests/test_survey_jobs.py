@@ -30,6 +30,7 @@ JOBS = [
     (sj.sum_column_groups_job, sj.SUM_COLUMN_GROUPS_SQL),
     (sj.day_over_limit_share_job, sj.DAY_OVER_LIMIT_SHARE_SQL),
     (sj.revision_changes_job, sj.REVISION_CHANGES_SQL),
+    (sj.quarantine_by_load_day_job, sj.QUARANTINE_BY_LOAD_DAY_SQL),
 ]
 
 

@@ -232,6 +232,7 @@ FEED_SQL = [
     (tj.count_by_feed_job, tj.COUNT_BY_FEED_SQL),
     (tj.feed_counts_sink_job, tj.FEED_COUNTS_SINK_SQL),
     (tj.blank_line_share_job, tj.BLANK_LINE_SHARE_SQL),
+    (tj.late_share_by_feed_job, tj.LATE_SHARE_BY_FEED_SQL),
 ]
 
 
