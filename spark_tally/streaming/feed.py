@@ -15,6 +15,10 @@ Jobs:
 * :func:`run_watermark` -- splits rows into on-time rows and a quarantine of rows
   behind a two-hour event-time watermark, carrying the maximum across batches.
 
+``files_per_batch`` sets how many landed files one micro-batch takes.  Lateness is
+exact for any batch size, as long as rows arriving at the same instant land in the
+same file.
+
 Tables derived from the on-time rows (hourly distinct lines per feed, hourly word
 counts) are read with :func:`hourly_feed_counts` and :func:`hourly_word_counts`.
 """
@@ -71,9 +75,11 @@ def run_until_caught_up(stream: DataFrame, process, checkpoint: str) -> None:
 # ---------------------------------------------------------------- word counts
 
 
-def run_word_count(spark: SparkSession, landing: str, state: str, dedup: bool = False) -> DataFrame:
+def run_word_count(
+    spark: SparkSession, landing: str, state: str, dedup: bool = False, files_per_batch: int = 1
+) -> DataFrame:
     """Keep a running word-count table; return its latest version (word, count)."""
-    stream = feed_stream(spark, landing)
+    stream = feed_stream(spark, landing, files_per_batch)
     if dedup:
         # The state store remembers every line id seen, across restarts.
         stream = stream.dropDuplicates(["line_id"])
@@ -97,7 +103,7 @@ def word_counts_table(spark: SparkSession, state: str) -> DataFrame:
 # ---------------------------------------------------------------- ingest
 
 
-def run_ingest(spark: SparkSession, landing: str, state: str) -> DataFrame:
+def run_ingest(spark: SparkSession, landing: str, state: str, files_per_batch: int = 1) -> DataFrame:
     """Append each batch's lines, one row per line id and batch, to an ingest log."""
     log = f"{state}/lines"
 
@@ -109,7 +115,7 @@ def run_ingest(spark: SparkSession, landing: str, state: str) -> DataFrame:
         ).select("line_id", "p.*", "first_arrived_at", "copies")
         write_batch_part(per_line, log, batch_id)
 
-    run_until_caught_up(feed_stream(spark, landing), process, f"{state}/checkpoint")
+    run_until_caught_up(feed_stream(spark, landing, files_per_batch), process, f"{state}/checkpoint")
     return ingested_lines(spark, state)
 
 
@@ -131,7 +137,7 @@ def ingested_lines(spark: SparkSession, state: str) -> DataFrame:
 # ---------------------------------------------------------------- per-feed totals
 
 
-def run_feed_totals(spark: SparkSession, landing: str, state: str) -> DataFrame:
+def run_feed_totals(spark: SparkSession, landing: str, state: str, files_per_batch: int = 1) -> DataFrame:
     """Running rows and latest event time per feed, plus the feed's distinct line ids."""
     totals, ids = f"{state}/totals", f"{state}/line_ids"
 
@@ -142,7 +148,7 @@ def run_feed_totals(spark: SparkSession, landing: str, state: str) -> DataFrame:
         merge_version(spark, totals, batch_id, delta, ["feed"], {"n_rows": F.sum, "last_event_time": F.max})
         write_batch_part(batch.select("feed", "line_id").distinct(), ids, batch_id)
 
-    run_until_caught_up(feed_stream(spark, landing), process, f"{state}/checkpoint")
+    run_until_caught_up(feed_stream(spark, landing, files_per_batch), process, f"{state}/checkpoint")
     return feed_totals(spark, state)
 
 
@@ -160,7 +166,9 @@ def feed_totals(spark: SparkSession, state: str) -> DataFrame:
 # ---------------------------------------------------------------- watermark
 
 
-def run_watermark(spark: SparkSession, landing: str, state: str, delay_hours: int = 2) -> None:
+def run_watermark(
+    spark: SparkSession, landing: str, state: str, delay_hours: int = 2, files_per_batch: int = 1
+) -> None:
     """Split the stream into on-time rows and a quarantine of late rows.
 
     The greatest event time of each batch is kept per batch id; batch n starts from
@@ -177,7 +185,7 @@ def run_watermark(spark: SparkSession, landing: str, state: str, delay_hours: in
         write_batch_part(flagged, rows, batch_id, partition_by=["late"])
         write_batch_part(batch.agg(F.max("event_time").alias("max_event_time")), maxima, batch_id)
 
-    run_until_caught_up(feed_stream(spark, landing), process, f"{state}/checkpoint")
+    run_until_caught_up(feed_stream(spark, landing, files_per_batch), process, f"{state}/checkpoint")
 
 
 def _rows(spark: SparkSession, state: str) -> DataFrame | None:

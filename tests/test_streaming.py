@@ -151,3 +151,13 @@ def test_folder_stream_counts_each_file_once(spark, scratch):
         fh.write("rewritten text that must not count")
     got = files.run_folder_word_count(spark, folder, state).collect()
     assert sorted(tuple(r) for r in got) == [("cat", 3), ("dog", 1)]
+
+
+def test_watermark_is_exact_for_any_batch_size(spark, feed_df, scratch):
+    landing = f"{scratch}/landing"
+    _land(spark, _chunks(), landing, 0)
+    expected = flag_late(feed_df).where("late").select("line_id", "feed", "event_time", "arrived_at").collect()
+    for files_per_batch in (2, 4):
+        state = f"{scratch}/wm{files_per_batch}"
+        feed.run_watermark(spark, landing, state, files_per_batch=files_per_batch)
+        same_rows(feed.late_rows(spark, state).collect(), expected)
