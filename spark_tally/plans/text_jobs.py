@@ -9,9 +9,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from spark_tally.functions.text import is_blank
+from spark_tally.functions.text import is_blank, normalized_words, split_lines
 from spark_tally.operators.lateness import flag_late
-from spark_tally.operators.aggregates import approx_distinct, approx_quantiles, count_by_key, predicate_share
+from spark_tally.operators.aggregates import approx_quantiles, count_by_key, predicate_share
 from spark_tally.operators.words import (
     file_lines,
     heavy_hitters,
@@ -24,7 +24,6 @@ from spark_tally.operators.words import (
     word_count,
     word_count_with_stop_table,
 )
-from spark_tally.functions.text import normalized_words
 from spark_tally.session import fresh_folder, read_table, spread_small_scan
 from spark_tally.streaming.feed import first_arrivals
 from spark_tally.sources.text import parse_tuples, read_lines, read_text_folder, write_tuples
@@ -185,8 +184,6 @@ def scan_folder(spark: SparkSession, folder: str) -> DataFrame:
 
 def count_folder_lines(spark: SparkSession, folder: str) -> DataFrame:
     """One row: readable files and their total number of lines (no rows exploded)."""
-    from spark_tally.functions.text import split_lines
-
     files = read_text_folder(spark, folder)
     # Spark's file scans skip zero-length files, so the file count comes from the
     # scan's file listing, which the driver holds anyway; lines come from the rows.

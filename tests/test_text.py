@@ -6,16 +6,13 @@ import collections
 import re
 
 import pytest
-from pyspark.sql import functions as F
 
 from conftest import same_rows
 from spark_tally.functions.text import CONTROL_AND_SPACE, split_lines, split_pieces
 from spark_tally.operators.words import (
     file_lines,
-    heavy_hitters,
     lines_per_file,
     normalize_stop_lists,
-    top_words,
     word_count,
     word_count_with_stop_table,
 )
