@@ -452,3 +452,12 @@ SELECT CAST(loaded_at AS DATE) AS load_day,
        count(*) AS n_rows
 FROM survey_responses GROUP BY ALL
 """
+
+SURVEY_ROWS_SQL = "SELECT * FROM survey_responses"
+
+VALIDATION_QUARANTINE_SQL = f"""
+SELECT tucaseid, loaded_at, outcome AS reason
+FROM ({QUARANTINE_BY_LOAD_DAY_SQL.replace("CAST(loaded_at AS DATE) AS load_day", "tucaseid, loaded_at")
+       .replace("count(*) AS n_rows", "1 AS one").replace("GROUP BY ALL", "")}) v
+WHERE outcome <> 'valid'
+"""

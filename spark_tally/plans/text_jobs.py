@@ -225,3 +225,32 @@ FROM (SELECT feed, coalesce(event_time < max(event_time) OVER (
       FROM line_feed) f
 GROUP BY feed
 """
+
+# Latest readable version of each listed file.
+LATEST_FILES_SQL = """
+SELECT path, content FROM (
+  SELECT path, content, row_number() OVER (PARTITION BY path ORDER BY modified_at DESC) AS r
+  FROM text_files) t
+WHERE r = 1 AND content IS NOT NULL
+"""
+
+# Lines of each latest file: split at CR LF, CR or LF; a final terminator adds no line.
+FILE_LINES_SQL = f"""
+SELECT path, CAST(i AS BIGINT) AS line_no, parts[i] AS line
+FROM (SELECT path, parts, generate_series(1, len(parts) - CASE WHEN content = '' OR right(content, 1) IN (chr(10), chr(13))
+                                                             THEN 1 ELSE 0 END) AS s
+      FROM (SELECT path, content, regexp_split_to_array(content, '\\r\\n|\\r|\\n') AS parts
+            FROM ({LATEST_FILES_SQL}) f) p) g, unnest(s) AS u(i)
+"""
+
+LINES_PER_FILE_SQL = f"""
+SELECT f.path, count(l.line_no) AS n_lines,
+       count(l.line_no) FILTER (WHERE regexp_full_match(l.line, '[\\x00-\\x20]*')) AS n_blank
+FROM ({LATEST_FILES_SQL}) f LEFT JOIN ({FILE_LINES_SQL}) l ON f.path = l.path
+GROUP BY f.path
+"""
+
+LINE_COUNT_SQL = f"""
+SELECT (SELECT count(*) FROM ({LATEST_FILES_SQL}) f) AS n_files,
+       (SELECT count(*) FROM ({FILE_LINES_SQL}) l) AS n_lines
+"""

@@ -230,3 +230,36 @@ def hourly_word_counts(spark: SparkSession, state: str) -> DataFrame:
         hour_window("event_time").alias("window_start"), "line"
     )
     return word_count(lines, "line", keys=["window_start"]).select("window_start", "word", "count")
+
+
+# ---------------------------------------------------------------- reference SQL (DuckDB)
+
+INGESTED_LINES_SQL = """
+SELECT line_id, p.feed, p.seq, p.event_time, p.line, first_arrived_at, copies
+FROM (SELECT line_id,
+             arg_min(struct_pack(feed := feed, seq := seq, event_time := event_time, line := line),
+                     arrived_at) AS p,
+             min(arrived_at) AS first_arrived_at, count(*) AS copies
+      FROM line_feed GROUP BY line_id) g
+"""
+
+FEED_TOTALS_SQL = """
+SELECT feed, count(*) AS n_rows, count(DISTINCT line_id) AS n_lines, max(event_time) AS last_event_time
+FROM line_feed GROUP BY feed
+"""
+
+# Every row with its lateness: more than two hours behind the greatest event time of
+# the rows that arrived strictly earlier (timestamps have microsecond precision).
+FLAGGED_ROWS_SQL = """
+SELECT *, coalesce(event_time < max(event_time) OVER (
+         ORDER BY arrived_at RANGE BETWEEN UNBOUNDED PRECEDING AND INTERVAL 1 MICROSECOND PRECEDING
+       ) - INTERVAL 2 HOURS, false) AS late
+FROM line_feed
+"""
+
+LATE_ROWS_SQL = f"SELECT line_id, feed, event_time, arrived_at FROM ({FLAGGED_ROWS_SQL}) f WHERE late"
+
+HOURLY_FEED_COUNTS_SQL = f"""
+SELECT feed, date_trunc('hour', event_time) AS window_start, count(DISTINCT line_id) AS n_lines
+FROM ({FLAGGED_ROWS_SQL}) f WHERE NOT late GROUP BY ALL
+"""

@@ -161,3 +161,20 @@ def test_watermark_is_exact_for_any_batch_size(spark, feed_df, scratch):
         state = f"{scratch}/wm{files_per_batch}"
         feed.run_watermark(spark, landing, state, files_per_batch=files_per_batch)
         same_rows(feed.late_rows(spark, state).collect(), expected)
+
+
+@pytest.mark.parametrize("folder", ["tables", "odd_tables"])
+def test_batch_lateness_matches_reference_sql(spark, request, folder):
+    from conftest import duck
+    from spark_tally.operators.lateness import hour_window
+
+    tables_dir = request.getfixturevalue(folder)
+    flagged = flag_late(spark.read.parquet(f"{tables_dir}/line_feed.parquet"))
+    late = flagged.where("late").select("line_id", "feed", "event_time", "arrived_at")
+    same_rows(late.collect(), duck(feed.LATE_ROWS_SQL, tables_dir))
+    hourly = (
+        flagged.where(~F.col("late"))
+        .groupBy("feed", hour_window("event_time").alias("window_start"))
+        .agg(F.countDistinct("line_id"))
+    )
+    same_rows(hourly.collect(), duck(feed.HOURLY_FEED_COUNTS_SQL, tables_dir))

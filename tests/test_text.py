@@ -230,10 +230,12 @@ FEED_SQL = [
     (tj.feed_counts_sink_job, tj.FEED_COUNTS_SINK_SQL),
     (tj.blank_line_share_job, tj.BLANK_LINE_SHARE_SQL),
     (tj.late_share_by_feed_job, tj.LATE_SHARE_BY_FEED_SQL),
+    (tj.lines_per_file_job, tj.LINES_PER_FILE_SQL),
+    (lambda spark, d: file_lines(tj.inbox_files(spark, d)), tj.FILE_LINES_SQL),
 ]
 
 
-@pytest.mark.parametrize("job,sql", FEED_SQL, ids=[j.__name__ for j, _ in FEED_SQL])
+@pytest.mark.parametrize("job,sql", FEED_SQL, ids=[j.__name__ if j.__name__ != "<lambda>" else "file_lines" for j, _ in FEED_SQL])
 @pytest.mark.parametrize("folder", ["tables", "odd_tables"])
 def test_feed_jobs_match_reference_sql(spark, request, folder, job, sql):
     from conftest import duck
