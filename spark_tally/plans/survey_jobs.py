@@ -256,25 +256,36 @@ def upsert_batches(
     """Merge ``source`` into a keyed table batch by batch; later ``order`` values win.
 
     Batches are the distinct values of ``batch_of`` (by default the calendar day of
-    ``order``), merged in ascending order.  After batch b the table is written as the
-    version ``<target>/version=<b>`` and b is appended to ``<target>/_merged``; a
-    restart skips merged batches and continues from the last version.  Merging keeps
-    the latest row per key, which is idempotent and order-free, so a batch merged twice
-    or a crash between the two writes changes nothing.
+    ``order``), merged in ascending order.  The source is first split by batch in one
+    pass into ``<target>/_incoming`` (dynamic partition overwrite, so a rerun rewrites
+    only the batches it carries), and each merge then reads just its own partition.
+    After batch b the table is written as ``<target>/version=<b>`` and b is appended to
+    ``<target>/_merged``; a restart skips merged batches and continues from the last
+    version.  Merging keeps the latest row per key, which is idempotent and order-free,
+    so a batch merged twice or a crash between the two writes changes nothing.
     """
     batch_col = batch_of if batch_of is not None else F.date_format(F.col(order), "yyyy-MM-dd")
-    keyed = source.withColumn("__batch", batch_col)
     columns = source.columns
+    incoming = f"{target}/_incoming"
+    (
+        source.withColumn("__batch", batch_col)
+        .write.mode("overwrite")
+        .option("partitionOverwriteMode", "dynamic")
+        .partitionBy("__batch")
+        .parquet(incoming)
+    )
     try:
         merged = {r["batch"] for r in spark.read.parquet(f"{target}/_merged").select("batch").collect()}
     except AnalysisException:
         merged = set()
-    batches = sorted(r["__batch"] for r in keyed.select("__batch").distinct().collect())
+    batches = sorted(
+        r["__batch"] for r in spark.read.parquet(incoming).select(F.col("__batch").cast("string")).distinct().collect()
+    )
     last = max(merged) if merged else None
     for b in batches:
         if b in merged:
             continue
-        rows = keyed.where(F.col("__batch") == F.lit(b)).select(*columns)
+        rows = spark.read.schema(source.schema).parquet(f"{incoming}/__batch={b}").select(*columns)
         if last is not None:
             rows = spark.read.parquet(f"{target}/version={last}").select(*columns).unionByName(rows)
         latest_revision(rows, key, order).write.mode("overwrite").parquet(f"{target}/version={b}")
