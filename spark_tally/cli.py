@@ -1,40 +1,51 @@
 """Command-line applications, for ``spark-submit`` or ``python -m spark_tally.cli``.
 
-    time-use-report <survey.csv | folder>   print 20 summary rows and the sorted report
+    time-use-report <survey.csv | folder> [--declared-schema]
+        print the column names, 20 rows of the per-respondent summary (in case-id
+        order when the file has case ids) and the sorted report
     line-count <folder>                     print the number of files and lines
     word-count <input folder> <output>      write '(word,count)' lines to a new folder
 
-The master and resources come from the submitter; the applications set none.
+``--declared-schema`` reads survey extracts with their declared column types and
+checks each file's header, instead of inferring types in an extra pass.  The master
+and resources come from the submitter; the applications set none.
 """
 
 from __future__ import annotations
 
 import argparse
+import sys
 
 from pyspark.sql import SparkSession
 
 from spark_tally.plans import text_jobs
 from spark_tally.plans.time_use import report_from_table, time_use_summary
-from spark_tally.sources.csv import read_csv
+from spark_tally.sources.csv import read_csv, read_survey_csv
 
 
-def main(argv: list[str] | None = None) -> None:
-    parser = argparse.ArgumentParser(prog="spark_tally")
-    sub = parser.add_subparsers(dest="command", required=True)
-    p = sub.add_parser("time-use-report", help="average daily hours by employment, sex and age")
-    p.add_argument("path")
-    p = sub.add_parser("line-count", help="count the lines of a folder of text files")
-    p.add_argument("folder")
-    p = sub.add_parser("word-count", help="count normalized words and write (word,count) lines")
-    p.add_argument("source")
-    p.add_argument("target")
-    args = parser.parse_args(argv)
-
-    spark = SparkSession.builder.appName(f"spark_tally {args.command}").getOrCreate()
+def parser() -> argparse.ArgumentParser:
+    p = argparse.ArgumentParser(prog="spark_tally")
+    sub = p.add_subparsers(dest="command", required=True)
+    t = sub.add_parser("time-use-report", help="average daily hours by employment, sex and age")
+    t.add_argument("path")
+    t.add_argument("--declared-schema", action="store_true")
+    c = sub.add_parser("line-count", help="count the lines of a folder of text files")
+    c.add_argument("folder")
+    w = sub.add_parser("word-count", help="count normalized words and write (word,count) lines")
+    w.add_argument("source")
+    w.add_argument("target")
+    return p
+
+
+def run(spark: SparkSession, argv: list[str]) -> None:
+    """Run one application in an existing session."""
+    args = parser().parse_args(argv)
     if args.command == "time-use-report":
-        survey = read_csv(spark, args.path)
+        survey = read_survey_csv(spark, args.path) if args.declared_schema else read_csv(spark, args.path)
         print(f"{len(survey.columns)} columns: {', '.join(survey.columns)}")
-        time_use_summary(survey).show(20)
+        keys = [c for c in ("tucaseid", "loaded_at") if c in survey.columns]
+        summary = time_use_summary(survey, keep=keys)
+        (summary.orderBy(*keys) if keys else summary).show(20)
         report_from_table(survey).show(20)
     elif args.command == "line-count":
         row = text_jobs.count_folder_lines(spark, args.folder).first()
@@ -42,7 +53,16 @@ def main(argv: list[str] | None = None) -> None:
     else:
         text_jobs.count_folder_words(spark, args.source, args.target)
         print(f"word counts written to {args.target}")
-    spark.stop()
+
+
+def main(argv: list[str] | None = None) -> None:
+    argv = sys.argv[1:] if argv is None else argv
+    command = parser().parse_args(argv).command
+    spark = SparkSession.builder.appName(f"spark_tally {command}").getOrCreate()
+    try:
+        run(spark, argv)
+    finally:
+        spark.stop()
 
 
 if __name__ == "__main__":
