@@ -116,7 +116,7 @@ def _places(sets: LineSets, suspects: np.ndarray):
             for doc, version, text in zip(frame["doc_id"], frame["version"], frame["text"]):
                 for at, line, key in _lines(text):
                     own = sets.of(line).tobytes() if suspects[key % len(suspects)] else None
-                    if own or own is None and line.count(" ") >= sets.size - 1:
+                    if own or own is None and len(words_of(line)) >= sets.size:
                         out.append((doc, version, at, key, own))
             yield pd.DataFrame(out, columns=["doc_id", "version", "at", "line", "shingles"]).assign(
                 line=lambda f: _signed(f["line"].to_list())
@@ -131,8 +131,8 @@ def _matches(one: tuple, other: tuple, least: float) -> bool:
     fewest = least / (1 + least) * (len(a) + len(b)) - 1e-9
     if min(len(a), len(b)) < least * max(len(a), len(b)) - 1e-9:
         return False  # length filter
-    if min(len(a) - i, len(b) - j) < fewest:
-        return False  # positional filter, for the first shingle that both prefixes share
+    if min(i, j) + min(len(a) - i, len(b) - j) < fewest:
+        return False  # positional filter: what can be shared before and from the common shingle on
     return len(a & b) >= fewest
 
 
@@ -183,6 +183,25 @@ def _repeats(shared: DataFrame, firsts: DataFrame, least: float, most: int) -> D
             return found.distinct()
 
 
+def _meetings(prefixes: DataFrame) -> DataFrame:
+    """Rows (shingle, line) of the shingles that two or more distinct lines have in their prefixes.
+
+    Lines of a family share many shingles.  Of shingles with the same lines one is kept, told by the
+    lines' number and combined hash, so that each family is compared about once.
+    """
+    lines = Window.partitionBy("shingle")
+    return (
+        prefixes.repartition("shingle")
+        .distinct()
+        .select("*", F.count("*").over(lines).alias("n"), F.sum(F.xxhash64("line") % 2**40).over(lines).alias("sign"),
+                F.bit_xor(F.xxhash64("line")).over(lines).alias("mix"))
+        .where("n > 1")
+        .groupBy("n", "sign", "mix", "line")
+        .agg(F.min("shingle").alias("shingle"))
+        .select("shingle", "line")
+    )
+
+
 def remove_repeated_lines(
     docs: DataFrame, size: int = SHINGLE_WORDS, least: float = SIMILARITY, group_rows: int = GROUP_ROWS
 ) -> DataFrame:
@@ -197,14 +216,7 @@ def remove_repeated_lines(
     texts = docs.select(F.col("doc_id").cast("long"), F.xxhash64("text").alias("version"), "text")
     sets = LineSets(frequent_words(texts), size)
     prefixes = texts.select("text").mapInPandas(_prefixes(sets, least), "line long, shingle long")
-    meeting = Window.partitionBy("shingle")
-    shared = stored(
-        prefixes.select("*", F.min("line").over(meeting).alias("low"), F.max("line").over(meeting).alias("high"))
-        .where("low < high")
-        .select("shingle", "line")
-        .distinct(),
-        "shared",
-    )
+    shared = stored(_meetings(prefixes), "shared")
     suspects = np.zeros(FILTER_BITS, bool)
     slots = shared.select(F.expr(f"pmod(line, {FILTER_BITS})").cast("int").alias("slot")).distinct()
     suspects[[r.slot for r in slots.toLocalIterator()]] = True  # a fixed size, however many lines
