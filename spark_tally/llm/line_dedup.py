@@ -15,7 +15,6 @@ each line is compared with those not yet matched, so a family of near copies tak
 from __future__ import annotations
 
 import math
-from collections import Counter
 from collections.abc import Iterator
 from itertools import chain
 
@@ -25,7 +24,7 @@ import xxhash
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from spark_tally.llm.shingles import WordHashes, shingle_keys, words_of
+from spark_tally.llm.shingles import WordHashes, shingle_keys, slices, word_counts, words_of
 from spark_tally.llm.tables import stored
 from spark_tally.session import read_table
 
@@ -41,20 +40,9 @@ def prefix_length(count: int, least: float) -> int:
     return count - math.ceil(least * count - 1e-9) + 1
 
 
-def _count_words(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    for frame in frames:
-        counts = Counter()
-        for text in frame["text"]:
-            counts.update(words_of(text))
-        yield pd.DataFrame({"word": list(counts), "n": list(counts.values())})
-
-
 def frequent_words(docs: DataFrame, share: float = FREQUENT_SHARE) -> dict[str, int]:
     """Counts of the words that make up at least ``share`` of the corpus: at most 1 / share words."""
-    counts = stored(
-        docs.select("text").mapInPandas(_count_words, "word string, n long").groupBy("word").agg(F.sum("n").alias("n")),
-        "words",
-    )
+    counts = stored(word_counts(docs), "words")
     total = counts.agg(F.sum("n")).first()[0] or 0
     return {r.word: r.n for r in counts.where(F.col("n") >= share * total).collect()}
 
@@ -93,7 +81,7 @@ def _prefixes(sets: LineSets, least: float):
     """Rows (line, shingle) for the prefix of each distinct line of a batch."""
 
     def rows(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for frame in frames:
+        for frame in slices(frames):
             prefixes = {}
             for text in frame["text"]:
                 for _, line, key in _lines(text):
@@ -111,7 +99,7 @@ def _places(sets: LineSets, suspects: np.ndarray):
     """Rows (doc_id, version, at, line) of all lines long enough to match, with the sets of suspects."""
 
     def rows(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for frame in frames:
+        for frame in slices(frames):
             out = []
             for doc, version, text in zip(frame["doc_id"], frame["version"], frame["text"]):
                 for at, line, key in _lines(text):

@@ -13,7 +13,6 @@ starts the next round.  A document's score is the sum of the log-probabilities o
 
 from __future__ import annotations
 
-from collections import Counter
 from collections.abc import Iterator
 
 import numpy as np
@@ -22,7 +21,7 @@ import xxhash
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from spark_tally.llm.shingles import words_of
+from spark_tally.llm.shingles import word_counts, words_of
 from spark_tally.llm.tables import stored
 from spark_tally.session import read_table
 
@@ -151,18 +150,9 @@ def _log_softmax(x: np.ndarray) -> np.ndarray:
     return x - np.log(np.exp(x).sum(1, keepdims=True))
 
 
-def _count_words(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    for frame in frames:
-        counts = Counter()
-        for text in frame["text"]:
-            counts.update(words_of(text))
-        yield pd.DataFrame({"word": list(counts), "n": list(counts.values())})
-
-
 def word_classes(docs: DataFrame) -> WordClasses:
     """Classes by the word counts of all texts: the most frequent words get their own."""
-    counts = docs.select("text").mapInPandas(_count_words, "word string, n long").groupBy("word").agg(F.sum("n").alias("n"))
-    counts = stored(counts, "words")
+    counts = stored(word_counts(docs), "words")
     top = counts.orderBy(F.desc("n"), "word").limit(FREQUENT).collect()
     return WordClasses({r.word: r.n for r in top}, counts.agg(F.sum("n")).first()[0] or 0)
 

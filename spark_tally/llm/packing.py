@@ -31,7 +31,7 @@ QUERY_TERMS = 24
 TOKENIZER_FILE = "byte_bpe_50k.tiktoken"
 END = (0).to_bytes(4, "little")
 K1, B = 1.2, 0.75
-_KNOWN_WORDS = 1_000_000
+_KNOWN_WORDS = 200_000
 _SPACE_RUN = re.compile(r" (?:\s|$)")
 _WORD_START = re.compile(r" (?=\S)")
 #: How the byte-level vocabulary splits a text before it merges bytes.

@@ -3,13 +3,19 @@
 from __future__ import annotations
 
 import re
+from collections import Counter
+from collections.abc import Iterator
 
 import numpy as np
+import pandas as pd
 import xxhash
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 _WORD = re.compile(r"\w+")
 _STEP = np.uint64(0x9E3779B97F4A7C15)
-_KNOWN_WORDS = 300_000
+_KNOWN_WORDS = 100_000
+_SLICE_ROWS = 2_000
 
 
 def words_of(text: str | None) -> list[str]:
@@ -17,6 +23,27 @@ def words_of(text: str | None) -> list[str]:
     return _WORD.findall((text or "").lower())
 
 
+def slices(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    """The same rows in smaller frames, so that what is built from one stays small."""
+    for frame in frames:
+        for at in range(0, len(frame), _SLICE_ROWS):
+            yield frame.iloc[at : at + _SLICE_ROWS]
+
+
+def _count_slices(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    for frame in slices(frames):
+        counts = Counter()
+        for text in frame["text"]:
+            counts.update(words_of(text))
+        yield pd.DataFrame({"word": list(counts), "n": list(counts.values())})
+
+
+def word_counts(docs: DataFrame) -> DataFrame:
+    """Return (word, n): how often each word occurs in the column ``text``."""
+    counts = docs.select("text").mapInPandas(_count_slices, "word string, n long")
+    return counts.groupBy("word").agg(F.sum("n").alias("n"))
+
+
 class WordHashes(dict):
     """Hash of each word; a cache that starts afresh when it is full."""
 

@@ -17,7 +17,6 @@ texts whose words were not counted.
 from __future__ import annotations
 
 import math
-import re
 from collections import Counter
 from collections.abc import Iterator
 from dataclasses import dataclass, field
@@ -27,6 +26,7 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from spark_tally.llm.shingles import slices, words_of
 from spark_tally.llm.tables import stored
 from spark_tally.session import read_table
 
@@ -36,7 +36,6 @@ LEAST_Z = 3.0
 LEAST_ODDS = 1.0
 MAX_TERMS = 50_000
 MAX_LABELS = 40_000
-_WORD = re.compile(r"\w+")
 _FOLDS = 5
 
 
@@ -53,7 +52,7 @@ class ToxicityModel:
 
     def evidence(self, text: str | None) -> tuple[float, list[tuple[int, int, float]]]:
         """Log of the significant passages' summed surplus over chance, and these as (first word, end, score)."""
-        words = _WORD.findall((text or "").lower())
+        words = words_of(text)
         scores = [(i, s) for i, w in enumerate(words) if (s := self.word_score(w)) > 0]
         chance = max(math.log(self.density * max(len(words), 1)), 0.0)
         found = [x for x in best_segments(scores, self.rest) if x[2] > chance]
@@ -95,10 +94,10 @@ def best_segments(scores: list[tuple[int, float]], rest: float) -> list[tuple[in
 
 def _count_words(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     """Texts that hold each word, per batch: all texts, and toxic and clean counted ones."""
-    for frame in frames:
+    for frame in slices(frames):
         counts = {None: Counter(), 1: Counter(), 0: Counter()}
         for text, label in zip(frame["text"], frame["label"]):
-            words = set(_WORD.findall((text or "").lower()))
+            words = set(words_of(text))
             counts[None].update(words)
             if label in (0, 1):
                 counts[label].update(words)
@@ -176,7 +175,7 @@ def _calibrated(model: ToxicityModel, texts: DataFrame) -> ToxicityModel:
         for f in frames:
             rows = []
             for text in f["text"]:
-                words = _WORD.findall((text or "").lower())
+                words = words_of(text)
                 hits = [(i, s) for i, w in enumerate(words) if (s := model.word_score(w)) > 0]
                 segments = best_segments(hits, model.rest)
                 rows.append((len(words), max((x[2] for x in segments), default=0.0), [x[2] for x in segments]))
