@@ -41,28 +41,33 @@ def kmeans(
     features: Sequence[str],
     k: int,
     seed: int = 42,
-    max_iter: int = 300,
     tol: float = 1e-12,
     cluster_column: str = "cluster",
 ) -> DataFrame:
     """Add a cluster number in 0..k-1 to every row of ``points``.
 
-    Rows must have non-null ``features``.  The points are checkpointed once into the
+    Rows must have non-null ``features``, and at least ``k`` of them must differ; otherwise
+    a ValueError is raised.  Equal points are grouped and counted once, and the passes run over
+    the groups until the centers rest, however many passes that takes.  The points are checkpointed once into the
     session's shared checkpoint folder so every pass rereads them instead of
     recomputing their lineage.
     """
     ensure_checkpoint_dir(points.sparkSession)
     pts = points.checkpoint()
+    groups = pts.groupBy(*features).agg(F.count(F.lit(1)).alias("__w")).checkpoint()
+    distinct = groups.count()
+    if distinct < k:
+        raise ValueError(f"{k} clusters need as many distinct points; there are {distinct}")
     centers = _initial_centers(pts, features, k, seed)
-    while len(centers) < k:  # fewer distinct points than k: duplicate a center
+    while len(centers) < k:  # the start found fewer: the empty clusters are seeded below
         centers.append(centers[-1])
-    for _ in range(max_iter):
+    while True:
         cluster, dist = _nearest(features, centers)
-        assigned = pts.select(*features, cluster.alias("__c"), dist.alias("__d"))
+        assigned = groups.select(*features, "__w", cluster.alias("__c"), dist.alias("__d"))
         stats = {
             r["__c"]: r
             for r in assigned.groupBy("__c")
-            .agg(F.count(F.lit(1)).alias("__n"), *[F.avg(f).alias(f) for f in features])
+            .agg(F.count(F.lit(1)).alias("__n"), *[(F.sum(F.col(f) * F.col("__w")) / F.sum("__w")).alias(f) for f in features])
             .collect()
         }
         new_centers = []

@@ -25,6 +25,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
+from spark_tally.functions.time import wall_clock_micros
+
 _BEFORE = Window.unboundedPreceding
 
 
@@ -41,7 +43,7 @@ def previous_max(
     micro-batches of a stream); null when no earlier row exists.
     """
     instants = df.groupBy(order).agg(F.max(value).alias("__m"))
-    micros = _epoch_micros(F.col(order))
+    micros = wall_clock_micros(order)
     instants = instants.withColumn("__s", F.floor(micros / F.lit(1_000_000))).withColumn(
         "__h", F.floor(micros / F.lit(3_600_000_000))
     )
@@ -89,11 +91,6 @@ def flag_late(
     return with_prev.withColumn(flag, is_late(value, "__previous", delay_hours)).drop("__previous")
 
 
-def _epoch_micros(ts: Column) -> Column:
-    """Microseconds since 1970-01-01 00:00 of a wall-clock timestamp, without any time zone."""
-    return F.timestamp_diff("MICROSECOND", F.lit("1970-01-01 00:00:00").cast("timestamp_ntz"), ts)
-
-
 def hour_window(event_time: Column | str) -> Column:
     """Start of the wall-clock hour [h, h + 1 hour) holding the event time.
 

@@ -27,17 +27,18 @@ def latest_revision(
     narrow (key, order) pairs, a left-semi join keeps the rows carrying it (Spark
     broadcasts that side only when its estimated size is under the broadcast
     threshold, and adaptive execution splits a skewed join partition), and the copies
-    collapse in a partial aggregation before the wide rows are shuffled.  Keys and
-    order values are matched null-safely, and the result does not depend on row order.
+    collapse in a partial aggregation before the wide rows are shuffled.  Plain
+    equality lets the join's partitioning serve the last step too, so wide rows move once.
+    Rows without a key or an order value are left out.
     """
     pick = F.max if keep == "last" else F.min
     extreme = df.groupBy(F.col(_quote(key)).alias("__revision_key")).agg(
         pick(_quote(order)).alias("__revision_order")
     )
     rows = df.alias("__revision_rows")
-    matches = F.col(f"__revision_rows.{_quote(key)}").eqNullSafe(F.col("__revision_key")) & F.col(
-        f"__revision_rows.{_quote(order)}"
-    ).eqNullSafe(F.col("__revision_order"))
+    matches = (F.col(f"__revision_rows.{_quote(key)}") == F.col("__revision_key")) & (
+        F.col(f"__revision_rows.{_quote(order)}") == F.col("__revision_order")
+    )
     kept = rows.join(extreme, matches, "left_semi")
     return kept.dropDuplicates([key, order]).select(*[_quote(c) for c in df.columns])
 
@@ -53,7 +54,10 @@ def revision_changes(
     Exact repeats are collapsed first.  A null differs from any value and two nulls are
     equal.  Output: key, the newer row's order value, column_name, old_value, new_value.
     """
-    distinct = df.select(key, order, *columns).dropDuplicates([key, order])
+    times = df.groupBy(F.col(_quote(key)).alias("__again")).agg(F.min(order).alias("__a"), F.max(order).alias("__b"))
+    again = times.where("__a < __b").select("__again")  # the few keys loaded more than once
+    rows = df.select(key, order, *columns)
+    distinct = rows.join(again, rows[key] == again["__again"], "left_semi").dropDuplicates([key, order])
     w = Window.partitionBy(key).orderBy(order)
     packed = F.struct(*[F.col(_quote(c)) for c in columns])
     paired = (

@@ -26,11 +26,6 @@ from spark_tally.functions.text import (
     trim_control,
 )
 
-# Stop lists with at most this many entries are broadcast to every task; a larger
-# list is joined with a shuffle on the distinct words.
-BROADCAST_STOP_LIST_LIMIT = 1_000_000
-
-
 def pieces(
     df: DataFrame,
     line: str = "line",
@@ -95,14 +90,9 @@ def normalize_stop_lists(stop_lists: DataFrame, name: str = "list_name", word: s
 def without_stop_words(counts: DataFrame, stop_words: DataFrame) -> DataFrame:
     """Remove the words of a stop-word table (column ``word``) from a word-count table.
 
-    The stop list is broadcast when its size, counted first, is within
-    ``BROADCAST_STOP_LIST_LIMIT``; otherwise both sides are shuffled on the word.
-    Either way the join runs on distinct words only.
+    The join runs on distinct words only; Spark chooses how from the tables' sizes.
     """
-    stops = stop_words.select("word").distinct()
-    if stops.count() <= BROADCAST_STOP_LIST_LIMIT:
-        stops = F.broadcast(stops)
-    return counts.join(stops, "word", "left_anti")
+    return counts.join(stop_words.select("word").distinct(), "word", "left_anti")
 
 
 def word_count_with_stop_table(

@@ -7,9 +7,11 @@ session's shared checkpoint folder and return what they wrote).
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.utils import AnalysisException
+from pyspark.sql.types import StringType, StructField, StructType
 
 from spark_tally.functions.survey import (
     TIME_USE_GROUPS,
@@ -24,6 +26,7 @@ from spark_tally.functions.survey import (
     row_total,
     sex_label,
 )
+from spark_tally.functions.time import wall_clock_text
 from spark_tally.operators.aggregates import (
     approx_distinct,
     approx_quantiles,
@@ -43,7 +46,7 @@ from spark_tally.operators.columns import (
 from spark_tally.operators.revisions import latest_revision, revision_changes
 from spark_tally.operators.validation import split_valid, survey_reason
 from spark_tally.plans.time_use import LABELS, label_columns, survey, time_use_summary
-from spark_tally.session import fresh_folder
+from spark_tally.session import fresh_folder, read_if_written
 from spark_tally.sources.csv import SURVEY_ACTIVITY_COLUMNS
 
 CODE_COLUMNS = ("telfs", "tesex", "teage", "tudiaryday", "trholiday")
@@ -122,7 +125,7 @@ def survey_row_key():
     return F.concat(
         F.col("tucaseid").cast("string"),
         F.lit(":"),
-        F.date_format("loaded_at", "yyyy-MM-dd HH:mm:ss.SSSSSS"),
+        wall_clock_text("loaded_at"),
     )
 
 
@@ -255,45 +258,48 @@ def upsert_batches(
 ) -> DataFrame:
     """Merge ``source`` into a keyed table batch by batch; later ``order`` values win.
 
-    Batches are the distinct values of ``batch_of`` (by default the calendar day of
-    ``order``), merged in ascending order.  The source is first split by batch in one
-    pass into ``<target>/_incoming`` (dynamic partition overwrite, so a rerun rewrites
-    only the batches it carries), and each merge then reads just its own partition.
-    After batch b the table is written as ``<target>/version=<b>`` and b is appended to
-    ``<target>/_merged``; a restart skips merged batches and continues from the last
-    version.  Merging keeps the latest row per key, which is idempotent and order-free,
-    so a batch merged twice or a crash between the two writes changes nothing.
+    Batches are the distinct values of ``batch_of`` (by default the calendar day of ``order``),
+    merged in ascending order.  The table is a list of parts in merge order.  Merging a batch
+    adds one part with the batch's latest row per key and then records it, with the number and
+    checksum of the batch's rows; nothing merged before is rewritten.  At the end of a
+    run the parts are merged into one, which the next run builds on.
+
+    A batch whose record matches is skipped.  A late batch, or more rows for a batch
+    merged before, is merged like any other.  A part without a record, left by a run that
+    stopped, is overwritten.  Keeping the latest row per key is idempotent and free of
+    order, so merging rows again changes nothing.
     """
-    batch_col = batch_of if batch_of is not None else F.date_format(F.col(order), "yyyy-MM-dd")
-    columns = source.columns
-    incoming = f"{target}/_incoming"
-    (
-        source.withColumn("__batch", batch_col)
-        .write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy("__batch")
-        .parquet(incoming)
-    )
-    try:
-        merged = {r["batch"] for r in spark.read.parquet(f"{target}/_merged").select("batch").collect()}
-    except AnalysisException:
-        merged = set()
-    batches = sorted(
-        r["__batch"] for r in spark.read.parquet(incoming).select(F.col("__batch").cast("string")).distinct().collect()
-    )
-    last = max(merged) if merged else None
-    for b in batches:
-        if b in merged:
-            continue
-        rows = spark.read.schema(source.schema).parquet(f"{incoming}/__batch={b}").select(*columns)
-        if last is not None:
-            rows = spark.read.parquet(f"{target}/version={last}").select(*columns).unionByName(rows)
-        latest_revision(rows, key, order).write.mode("overwrite").parquet(f"{target}/version={b}")
-        spark.createDataFrame([(b,)], "batch string").write.mode("append").parquet(f"{target}/_merged")
-        last = b
-    if last is None:
-        return source.limit(0)
-    return spark.read.parquet(f"{target}/version={last}").select(*columns)
+    batch_col = batch_of if batch_of is not None else F.col(order).cast("date").cast("string")
+    record = "part long, batch string, n long, sign long, base boolean"
+    split = f"{target}/incoming-{uuid.uuid4().hex}"
+    source.withColumn("__batch", batch_col).write.partitionBy("__batch").parquet(split)
+    incoming = spark.read.schema(StructType([*source.schema, StructField("__batch", StringType())])).parquet(split)
+    checks = incoming.groupBy("__batch").agg(F.count("*"), F.bit_xor(F.xxhash64(*map(_quote, source.columns))))
+
+    known = read_if_written(spark, f"{target}/merged", record)
+    done = known.collect() if known is not None else []  # a row per merged batch
+    merged = {(r.batch, r.n, r.sign) for r in done}
+    part = max((r.part for r in done), default=-1)
+    first = max((r.part for r in done if r.base), default=0)
+
+    def add(rows: DataFrame, batch: str | None, n: int, sign: int, base: bool) -> None:
+        nonlocal part
+        latest_revision(rows, key, order).write.mode("overwrite").parquet(f"{target}/part={part + 1}")
+        part += 1
+        spark.createDataFrame([(part, batch, n, sign, base)], record).write.mode("append").parquet(f"{target}/merged")
+
+    def table() -> DataFrame:
+        parts = [f"{target}/part={i}" for i in range(first, part + 1)]
+        return spark.read.schema(source.schema).parquet(*parts) if parts else source.limit(0)
+
+    for batch, n, sign in sorted(map(tuple, checks.collect()), key=lambda r: r[0] or ""):
+        if (batch, n, sign) not in merged:
+            same = F.col("__batch").eqNullSafe(F.lit(batch))
+            add(incoming.where(same).drop("__batch"), batch, n, sign, False)
+    if part > first:
+        add(table(), None, 0, 0, True)
+        first = part
+    return table()
 
 
 def upsert_job(spark: SparkSession, tables_dir: str) -> DataFrame:

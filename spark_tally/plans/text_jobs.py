@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from spark_tally.functions.text import is_blank, normalized_words, split_lines
+from spark_tally.functions.time import wall_clock_micros
 from spark_tally.operators.lateness import flag_late
 from spark_tally.operators.aggregates import approx_quantiles, count_by_key, predicate_share
 from spark_tally.operators.words import (
@@ -24,7 +25,7 @@ from spark_tally.operators.words import (
     word_count,
     word_count_with_stop_table,
 )
-from spark_tally.session import fresh_folder, read_table, spread_small_scan
+from spark_tally.session import fresh_folder, read_table
 from spark_tally.streaming.feed import first_arrivals
 from spark_tally.sources.text import parse_tuples, read_lines, read_text_folder, write_tuples
 
@@ -39,7 +40,7 @@ def feed(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def feed_for_words(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The line feed for tokenizing jobs, spread over all cores when the scan is small."""
-    return spread_small_scan(feed(spark, tables_dir))
+    return feed(spark, tables_dir)
 
 
 # ---------------------------------------------------------------- line feed
@@ -117,7 +118,7 @@ def blank_line_share_job(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def feed_lag_quantiles_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Median and 99th percentile of arrival delay in seconds per feed."""
-    lag = F.expr("timestampdiff(MICROSECOND, event_time, arrived_at)") / F.lit(1e6)
+    lag = (wall_clock_micros("arrived_at") - wall_clock_micros("event_time")) / F.lit(1e6)
     return approx_quantiles(
         feed(spark, tables_dir).select("feed", lag.alias("lag")),
         ["feed"], F.col("lag"), {"lag_p50": 0.5, "lag_p99": 0.99}, count_as="n_rows",

@@ -12,6 +12,7 @@ from __future__ import annotations
 import tempfile
 import uuid
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import SparkSession
 
 
@@ -48,14 +49,15 @@ def read_table(spark: SparkSession, tables_dir: str, name: str):
     return spark.read.parquet(f"{tables_dir.rstrip('/')}/{name}.parquet")
 
 
-def spread_small_scan(df):
-    """Round-robin a scan that yields fewer partitions than the cluster has cores.
+def read_if_written(spark: SparkSession, path: str, schema: str | None = None, **options: str):
+    """Read a Parquet table that earlier work may have written; None if there is no such path.
 
-    A small input (one file with one row group) is read by a single task, which then
-    does all of the per-row work alone.  Large scans already split into many tasks and
-    are returned unchanged, so they never pay for the extra shuffle.
+    Every other error is raised: a table that is there but cannot be read must not pass as empty.
     """
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < cores:
-        return df.repartition(cores)
-    return df
+    reader = spark.read.options(**options)
+    try:
+        return (reader.schema(schema) if schema else reader).parquet(path)
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
+        return None

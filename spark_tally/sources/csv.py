@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from spark_tally.functions.survey import _quote
+from spark_tally.functions.time import wall_clock_text
 
 # The 42 activity columns of the survey extracts, in file order.
 SURVEY_ACTIVITY_COLUMNS = (
@@ -75,7 +76,7 @@ def read_survey_csv(spark: SparkSession, paths: str | Sequence[str], schema: str
 def write_csv(df: DataFrame, target: str) -> None:
     """Write a DataFrame as CSV part files with a header; nulls become empty fields."""
     out = df.select(*[
-        F.date_format(F.col(_quote(n)), TIMESTAMP_FORMAT).alias(n) if t.startswith("timestamp")
+        wall_clock_text(F.col(_quote(n))).alias(n) if t.startswith("timestamp")
         else F.col(_quote(n))
         for n, t in df.dtypes
     ])

@@ -31,7 +31,6 @@ from pyspark.sql import functions as F
 from spark_tally.operators.lateness import flag_late, hour_window
 from spark_tally.operators.revisions import latest_revision
 from spark_tally.operators.words import word_count
-from spark_tally.session import spread_small_scan
 from spark_tally.streaming.sinks import (
     latest_version,
     merge_version,
@@ -86,7 +85,7 @@ def run_word_count(
     counts = f"{state}/counts"
 
     def process(batch: DataFrame, batch_id: int) -> None:
-        delta = word_count(spread_small_scan(batch), "line")
+        delta = word_count(batch, "line")
         merge_version(spark, counts, batch_id, delta, ["word"], {"count": F.sum})
 
     run_until_caught_up(stream, process, f"{state}/checkpoint")

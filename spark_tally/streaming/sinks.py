@@ -16,7 +16,8 @@ from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.utils import AnalysisException
+
+from spark_tally.session import read_if_written
 
 
 def write_batch_part(df: DataFrame, root: str, batch_id: int, partition_by: Sequence[str] = ()) -> None:
@@ -29,13 +30,7 @@ def write_batch_part(df: DataFrame, root: str, batch_id: int, partition_by: Sequ
 
 def read_batch_parts(spark: SparkSession, root: str, schema: str | None = None) -> DataFrame | None:
     """All per-batch outputs under ``root`` with their ``batch_id``; None if none exist yet."""
-    try:
-        reader = spark.read.option("basePath", root)
-        if schema:
-            reader = reader.schema(schema)
-        return reader.parquet(root)
-    except AnalysisException:
-        return None
+    return read_if_written(spark, root, schema, basePath=root)
 
 
 def _version_path(root: str, version: int) -> str:
@@ -54,24 +49,21 @@ def merge_version(
 
     ``merge`` maps each value column to the aggregate combining old and new values
     (``F.sum`` for counts, ``F.max`` for maxima).  Batch ids of one query are
-    consecutive, so the previous version is always ``batch_id - 1``.
+    consecutive, so the previous version is always ``batch_id - 1``; if it cannot be read,
+    the batch fails instead of starting again from zero.
     """
     rows = delta.select(*keys, *merge)
     if batch_id > 0:
-        try:
-            previous = spark.read.parquet(_version_path(root, batch_id - 1)).select(*keys, *merge)
-            rows = previous.unionByName(rows)
-        except AnalysisException:
-            pass
+        previous = spark.read.parquet(_version_path(root, batch_id - 1)).select(*keys, *merge)
+        rows = previous.unionByName(rows)
     merged = rows.groupBy(*keys).agg(*[fn(c).alias(c) for c, fn in merge.items()])
     merged.write.mode("overwrite").parquet(_version_path(root, batch_id))
 
 
 def latest_version(spark: SparkSession, root: str) -> DataFrame | None:
     """The newest version of a running table, or None if none was written."""
-    try:
-        versions = spark.read.parquet(root).select("version").distinct()
-    except AnalysisException:
+    versions = read_if_written(spark, root)
+    if versions is None:
         return None
     last = versions.agg(F.max("version")).first()[0]
     if last is None:

@@ -172,15 +172,6 @@ def test_word_count_has_one_shuffle_and_no_python(spark, tables):
     assert "ReadSchema: struct<line:string>" in plan
 
 
-def test_small_scans_are_spread_and_large_ones_left_alone(spark, tables):
-    from spark_tally.session import spread_small_scan
-
-    small = spark.read.parquet(f"{tables}/line_feed.parquet")
-    assert spread_small_scan(small).rdd.getNumPartitions() >= spark.sparkContext.defaultParallelism
-    large = spark.range(0, 1000, 1, spark.sparkContext.defaultParallelism * 2)
-    assert spread_small_scan(large) is large
-
-
 def test_approx_distinct_words_within_five_percent(spark, tables, feed_rows):
     exact = collections.defaultdict(set)
     rows = collections.Counter()
