@@ -6,7 +6,7 @@ by their hash.  A class is predicted in two steps, its row and then its column i
 square, so a large vocabulary stays cheap.  The network starts from the classes' shares of the
 corpus and learns what the neighbours add.
 
-The network is trained where the data lies: every partition masks a share of the words of each of its
+Texts are turned into classes once, as two bytes a word.  The network is trained where they lie: every partition masks a share of the words of each of its
 texts, learns to fill the gaps, and hands in its weights; their mean over all masked words
 starts the next round.  A document's score is the sum of the log-probabilities of all its words.
 """
@@ -29,6 +29,7 @@ SIDE = 64  # classes are the cells of a SIDE x SIDE square
 FREQUENT = 3 * SIDE * SIDE // 4
 PAD = SIDE * SIDE
 REACH = 2
+AROUND = np.array([d for d in range(-REACH, REACH + 1) if d])
 WIDTH = 16
 HIDDEN = 32
 MASKED = 0.15
@@ -59,9 +60,10 @@ class WordClasses(dict):
         shared = SIDE * SIDE - FREQUENT
         return FREQUENT + xxhash.xxh64_intdigest(word.encode("utf-8", "surrogatepass")) % shared
 
-    def of(self, text: str | None) -> np.ndarray:
+    def of(self, text: str | None) -> bytes:
+        """Classes of a text's words in order, as little-endian 16-bit numbers."""
         words = words_of(text)
-        return np.fromiter(map(self.__getitem__, words), np.int64, len(words))
+        return np.fromiter(map(self.__getitem__, words), "<u2", len(words)).tobytes()
 
 
 def _classes(words: dict[str, int], shares: tuple[np.ndarray, np.ndarray]) -> WordClasses:
@@ -80,8 +82,8 @@ class GapNetwork:
         "column": (HIDDEN, SIDE), "column_bias": (SIDE,),
     }
 
-    def __init__(self, classes: WordClasses, flat: np.ndarray | None = None):
-        self.row_share, self.column_share = classes.shares
+    def __init__(self, shares: tuple[np.ndarray, np.ndarray], flat: np.ndarray | None = None):
+        self.row_share, self.column_share = shares
         if flat is None:
             rng = np.random.default_rng(0)
             flat = np.concatenate(
@@ -95,59 +97,66 @@ class GapNetwork:
             at += size
         self.seen = {name: np.full(shape, 1e-6, np.float32) for name, shape in self.SHAPES.items()}
 
-    @staticmethod
-    def windows(classes: np.ndarray, gaps: np.ndarray) -> np.ndarray:
-        """Classes around each gap; places outside the text have a class of their own."""
-        padded = np.concatenate([np.full(REACH, PAD), classes, np.full(REACH, PAD)])
-        return np.stack([padded[gaps + REACH + d] for d in range(-REACH, REACH + 1) if d], axis=1)
-
     def forward(self, around: np.ndarray, target: np.ndarray):
+        """Layers and the odds of each row and column; last, the log-probability of each target."""
         w = self.w
         joined = w["embed"][around].reshape(len(around), -1)
         hidden = np.tanh(joined @ w["inner"] + w["bias"])
         row, column = np.divmod(target, SIDE)
         told = hidden + w["told"][row]
-        rows = _log_softmax(hidden @ w["row"] + w["row_bias"] + self.row_share)
-        columns = _log_softmax(told @ w["column"] + w["column_bias"] + self.column_share[row])
-        each = np.arange(len(target))
-        return joined, hidden, told, rows, columns, rows[each, row] + columns[each, column]
-
-    def score(self, classes: np.ndarray) -> float:
-        """Sum of the log-probabilities of all words, each predicted from both sides."""
-        total = 0.0
-        for at in range(0, len(classes), 65_536):
-            gaps = np.arange(at, min(at + 65_536, len(classes)))
-            total += float(self.forward(self.windows(classes, gaps), classes[gaps])[-1].sum(dtype=np.float64))
-        return total
+        rows, row_log = _odds(hidden @ w["row"] + (w["row_bias"] + self.row_share), row)
+        columns, column_log = _odds(told @ w["column"] + (w["column_bias"] + self.column_share)[row], column)
+        return joined, hidden, told, rows, columns, row_log + column_log
+
+    def score(self, texts: list[bytes]) -> np.ndarray:
+        """Per text the sum of the log-probabilities of all its words, each predicted from both sides."""
+        line, ends = _in_line(texts)
+        totals = np.zeros(len(texts))
+        for at in range(0, len(line), BATCH):
+            gaps = at + np.flatnonzero(line[at : at + BATCH] != PAD)
+            if len(gaps):
+                found = self.forward(line[gaps[:, None] + AROUND], line[gaps])[-1]
+                np.add.at(totals, np.searchsorted(ends, gaps, side="right"), found.astype(float))
+        return totals
 
     def learn(self, around: np.ndarray, target: np.ndarray) -> None:
         """One step of adaptive gradient descent."""
         w = self.w
-        joined, hidden, told, rows, columns, _ = self.forward(around, target)
+        joined, hidden, told, d_row, d_column, _ = self.forward(around, target)
         row, column = np.divmod(target, SIDE)
         each = np.arange(len(target))
-        d_row, d_column = np.exp(rows), np.exp(columns)
         d_row[each, row] -= 1
         d_column[each, column] -= 1
         d_told = d_column @ w["column"].T
         d_inner = (d_row @ w["row"].T + d_told) * (1 - hidden * hidden)
         d_joined = (d_inner @ w["inner"].T).reshape(-1, WIDTH)
+        in_row = (np.arange(SIDE)[:, None] == row).astype(np.float32)
         grads = {
             "inner": joined.T @ d_inner, "bias": d_inner.sum(0), "row": hidden.T @ d_row, "row_bias": d_row.sum(0),
-            "column": told.T @ d_column, "column_bias": d_column.sum(0),
-            "told": np.zeros_like(w["told"]), "embed": np.zeros_like(w["embed"]),
+            "column": told.T @ d_column, "column_bias": d_column.sum(0), "told": in_row @ d_told,
+            "embed": np.stack([np.bincount(around.ravel(), d, PAD + 1) for d in d_joined.T], 1).astype(np.float32),
         }
-        np.add.at(grads["told"], row, d_told)
-        np.add.at(grads["embed"], around.ravel(), d_joined)
         for name, grad in grads.items():
             grad /= len(target)
             self.seen[name] += grad * grad
             w[name] -= RATE * grad / np.sqrt(self.seen[name])
 
 
-def _log_softmax(x: np.ndarray) -> np.ndarray:
-    x = x - x.max(1, keepdims=True)
-    return x - np.log(np.exp(x).sum(1, keepdims=True))
+def _odds(scores: np.ndarray, target: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Probabilities of each line of scores, and the logarithm of the target's."""
+    scores -= scores.max(1, keepdims=True)
+    wanted = scores[np.arange(len(target)), target]
+    np.exp(scores, out=scores)
+    total = scores.sum(1)
+    scores /= total[:, None]
+    return scores, wanted - np.log(total)
+
+
+def _in_line(texts: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
+    """All texts' classes in one array, with padding before, between and after; and each text's end."""
+    pad = np.full(REACH, PAD, "<u2").tobytes()
+    line = np.frombuffer(pad + pad.join(texts) + pad, "<u2")
+    return line, np.cumsum([len(t) // 2 + REACH for t in texts])
 
 
 def word_classes(docs: DataFrame) -> WordClasses:
@@ -157,65 +166,67 @@ def word_classes(docs: DataFrame) -> WordClasses:
     return WordClasses({r.word: r.n for r in top}, counts.agg(F.sum("n")).first()[0] or 0)
 
 
-def _train(classes: WordClasses, start: np.ndarray):
+def encode(docs: DataFrame, classes: WordClasses) -> DataFrame:
+    """Return (doc_id, words): the classes of each text's words; stored, as training reads them repeatedly."""
+
+    @F.pandas_udf("binary")
+    def words(texts: pd.Series) -> pd.Series:
+        return pd.Series([classes.of(t) for t in texts], dtype=object)
+
+    return stored(docs.select("doc_id", words("text").alias("words")), "classes")
+
+
+def _train(shares: tuple[np.ndarray, np.ndarray], start: np.ndarray):
     """Per partition: weights times masked words, and the number of masked words, by position."""
 
     def train(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        net, done = GapNetwork(classes, start), 0
-        around, targets, held = [], [], 0
+        net, done = GapNetwork(shares, start), 0
+        dice, step = np.random.default_rng(0), int(BATCH / MASKED)
         for frame in frames:
-            for text in frame["text"]:
-                own = classes.of(text)
-                dice = np.random.default_rng(len(own)).random(len(own))
-                gaps = np.flatnonzero(dice < MASKED)
-                around.append(net.windows(own, gaps))
-                targets.append(own[gaps])
-                held += len(gaps)
-                if held >= BATCH:
-                    ctx, tgt = np.concatenate(around), np.concatenate(targets)
-                    for at in range(0, held, BATCH):
-                        net.learn(ctx[at : at + BATCH], tgt[at : at + BATCH])
-                    done, around, targets, held = done + held, [], [], 0
-        if held:
-            net.learn(np.concatenate(around), np.concatenate(targets))
-            done += held
+            line, _ = _in_line(list(frame["words"]))
+            for at in range(0, len(line), step):
+                part = line[at : at + step]
+                gaps = at + np.flatnonzero((dice.random(len(part)) < MASKED) & (part != PAD))
+                if len(gaps):
+                    net.learn(line[gaps[:, None] + AROUND], line[gaps])
+                    done += len(gaps)
         if done:
             yield pd.DataFrame({"i": np.arange(len(net.flat)), "w": net.flat.astype(float) * done, "n": done})
 
     return train
 
 
-def train_network(docs: DataFrame, classes: WordClasses, rounds: int = ROUNDS) -> np.ndarray:
+def train_network(encoded: DataFrame, classes: WordClasses, rounds: int = ROUNDS) -> np.ndarray:
     """Weights of the network after ``rounds`` passes over all texts; untrained if there are no words."""
-    flat = GapNetwork(classes).flat
+    flat = GapNetwork(classes.shares).flat
     for _ in range(rounds):
-        parts = docs.select("text").mapInPandas(_train(classes, flat), "i int, w double, n long")
+        parts = encoded.select("words").mapInPandas(_train(classes.shares, flat), "i int, w double, n long")
         mean = parts.groupBy("i").agg((F.sum("w") / F.sum("n")).alias("w")).collect()  # one row per weight
         for r in mean:
             flat[r.i] = r.w
     return flat
 
 
-def score_documents(docs: DataFrame, classes: WordClasses, flat: np.ndarray) -> DataFrame:
-    """Return (doc_id, n_words, log_likelihood, per_word) for every row of ``docs`` (doc_id, text).
+def score_documents(encoded: DataFrame, classes: WordClasses, flat: np.ndarray) -> DataFrame:
+    """Return (doc_id, n_words, log_likelihood, per_word) for every row of ``encoded``.
 
     Null and empty texts have no words, a log-likelihood of 0 and no value per word.
     """
+    shares = classes.shares
 
-    @F.pandas_udf("n_words long, log_likelihood double")
-    def score(texts: pd.Series) -> pd.DataFrame:
-        net = GapNetwork(classes, flat)
-        own = [classes.of(t) for t in texts]
-        return pd.DataFrame({"n_words": [len(c) for c in own], "log_likelihood": [net.score(c) for c in own]})
+    @F.pandas_udf("double")
+    def score(texts: pd.Series) -> pd.Series:
+        return pd.Series(GapNetwork(shares, flat).score(list(texts)))
 
-    return docs.select("doc_id", score("text").alias("s")).select(
-        "doc_id", "s.n_words", "s.log_likelihood",
-        F.when(F.col("s.n_words") > 0, F.col("s.log_likelihood") / F.col("s.n_words")).alias("per_word"),
+    scored = encoded.select(
+        "doc_id", (F.octet_length("words") / 2).cast("long").alias("n_words"), score("words").alias("log_likelihood")
     )
+    return scored.select("*", F.when(F.col("n_words") > 0, F.col("log_likelihood") / F.col("n_words")).alias("per_word"))
 
 
 def masked_scoring_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Train on all documents and score each of them."""
     docs = read_table(spark, tables_dir, "documents").select("doc_id", "text")
     classes = word_classes(docs)
-    return score_documents(docs, classes, train_network(docs, classes))
+    encoded = encode(docs, classes)
+    return score_documents(encoded, classes, train_network(encoded, classes))

@@ -252,9 +252,9 @@ def test_network_predicts_held_out_order_better_than_shuffled_words(spark):
     mixed = ordered()
     rng.shuffle(mixed)
     classes = masked_scoring.word_classes(train)
-    flat = masked_scoring.train_network(train, classes, 4)
+    flat = masked_scoring.train_network(masked_scoring.encode(train, classes), classes, 4)
     asked = documents(spark, [" ".join(ordered()), " ".join(mixed), None, ""])
-    rows = {r.doc_id: r for r in masked_scoring.score_documents(asked, classes, flat).collect()}
+    rows = {r.doc_id: r for r in masked_scoring.score_documents(masked_scoring.encode(asked, classes), classes, flat).collect()}
     assert rows[0].per_word > rows[1].per_word + 0.3
     assert rows[2].log_likelihood == 0 and rows[2].per_word is None and rows[3].n_words == 0
 
