@@ -209,6 +209,34 @@ def employment_rate_by_year_job(spark: SparkSession, tables_dir: str) -> DataFra
     )
 
 
+def activity_participation(df: DataFrame) -> DataFrame:
+    """Per activity column and sex: who did it that day, weighted, and for how long.
+
+    A null or negative cell leaves its respondent out of that column's figures only.
+    """
+    cells = df.select(sex_label("tesex").alias("sex"), "tufinlwgt", *activity_columns(df.columns)).unpivot(
+        ["sex", "tufinlwgt"], activity_columns(df.columns), "column_name", "minutes"
+    )
+    weight, took_part = F.col("tufinlwgt"), F.col("minutes") > 0
+    return cells.groupBy("column_name", "sex").agg(
+        F.count_if(took_part).alias("n_participants"),
+        F.sum(F.when(took_part, weight).otherwise(0.0)).alias("__doing"),
+        F.sum(F.when(F.col("minutes") >= 0, weight).otherwise(0.0)).alias("__valid"),
+        F.sum(F.when(took_part, weight * F.col("minutes")).otherwise(0.0)).alias("__minutes"),
+    ).select(
+        "column_name",
+        "sex",
+        "n_participants",
+        F.try_divide("__doing", "__valid").alias("participation"),
+        (F.try_divide("__minutes", "__doing") / 60).alias("participant_hours"),
+    )
+
+
+def activity_participation_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Participation in each activity by sex, over the latest row of every respondent."""
+    return activity_participation(latest_revision(survey(spark, tables_dir)))
+
+
 def time_use_clusters(df: DataFrame, k: int = 6, seed: int = 42) -> DataFrame:
     """Cluster eligible latest-revision respondents by their three group hours."""
     summary = time_use_summary(latest_revision(df), keep=["tucaseid"])
@@ -406,6 +434,15 @@ SELECT tucaseid, loaded_at, column_name, {ACTIVITY_GROUP_SQL_CASE} AS activity_g
 FROM (SELECT tucaseid, loaded_at, {_ACTIVITIES} FROM survey_responses) u
 """
 
+ACTIVITY_PARTICIPATION_SQL = f"""
+SELECT column_name, sex, count(*) FILTER (WHERE value > 0) AS n_participants,
+       coalesce(sum(w) FILTER (WHERE value > 0), 0) / nullif(sum(w) FILTER (WHERE value >= 0), 0) AS participation,
+       sum(w * value) FILTER (WHERE value > 0) / nullif(sum(w) FILTER (WHERE value > 0), 0) / 60 AS participant_hours
+FROM (SELECT CASE WHEN tesex = 1 THEN 'male' ELSE 'female' END AS sex, tufinlwgt AS w, {_ACTIVITIES}
+      FROM ({LATEST_REVISION_ROWS_SQL}) r) u
+GROUP BY column_name, sex
+"""
+
 ACTIVITY_COLUMN_TOTALS_SQL = f"""
 SELECT column_name, {ACTIVITY_GROUP_SQL_CASE} AS activity_group, count(value) AS n_rows,
        coalesce(sum(value), 0) AS total_minutes,

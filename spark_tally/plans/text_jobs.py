@@ -13,6 +13,7 @@ from spark_tally.functions.text import is_blank, normalized_words, split_lines
 from spark_tally.functions.time import wall_clock_micros
 from spark_tally.operators.lateness import flag_late
 from spark_tally.operators.aggregates import approx_quantiles, count_by_key, predicate_share
+from spark_tally.operators.keywords import file_keywords, trending_words
 from spark_tally.operators.words import (
     file_lines,
     heavy_hitters,
@@ -22,6 +23,7 @@ from spark_tally.operators.words import (
     normalize_stop_lists,
     pieces,
     top_words,
+    without_stop_words,
     word_count,
     word_count_with_stop_table,
 )
@@ -84,6 +86,12 @@ def words_per_feed_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     return word_count(distinct_lines, "line", keys=["feed"])
 
 
+def trending_words_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per day, the ten words that rise most above the week before; each line id counts once."""
+    lines = first_arrivals(feed(spark, tables_dir)).where("event_time is not null")
+    return trending_words(word_count(lines.withColumn("day", F.to_date("event_time")), "line", keys=["day"]))
+
+
 def distinct_words_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     counts = word_count(feed_for_words(spark, tables_dir), "line")
     return counts.agg(
@@ -170,6 +178,14 @@ def file_word_counts_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     return word_count(lines, "line", keys=["path"])
 
 
+def file_keywords_job(spark: SparkSession, tables_dir: str, list_name: str = "english_long") -> DataFrame:
+    """The ten words that set each file apart, without the stop words of one named list."""
+    files = inbox_files(spark, tables_dir)
+    stops = normalize_stop_lists(read_table(spark, tables_dir, "stop_lists")).where(F.col("list_name") == list_name)
+    counts = word_count(file_lines(files), "line", stop_words=(), keys=["path"])
+    return file_keywords(without_stop_words(counts, stops), files.count())
+
+
 def custom_separator_word_count_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Word count over whole-file text with punctuation and line ends as separators."""
     return word_count(inbox_files(spark, tables_dir), "content", separators=PUNCTUATION_SEPARATORS)
