@@ -1,17 +1,17 @@
-"""Licence notices in texts, recognised by how well a known notice helps to compress them.
+"""Licence notices in texts, recognised by their wording and by how well it compresses them.
 
-Lines that speak of licensing are compressed with zstandard, once alone and once with each known
-notice as a raw dictionary.  A notice that shares its wording saves most.  The best few
-are then compared word by word, and the one with the fewest differences wins if it has
-nearly all of its wording in the line.
+Each known notice is aligned with the whole text, across line breaks: nearly all of its words must
+stand there in order, with few others between them.  The block found is compressed with
+zstandard, once alone and once with the notice as a raw dictionary.  Where several notices
+claim the same words, the one with the fewest differences wins, then the one that saves most.
 """
 
 from __future__ import annotations
 
 import re
 from collections.abc import Iterator
-from difflib import SequenceMatcher
 
+import numpy as np
 import pandas as pd
 import zstandard
 from pyspark.sql import DataFrame, SparkSession
@@ -28,6 +28,17 @@ NOTICES = [
     ("GPL-3.0", "This work is licensed under the GNU General Public License, version 3."),
     ("GPL-3.0", "This program is free software: you can redistribute it and/or modify it under the terms of the GNU "
                 "General Public License as published by the Free Software Foundation, either version 3 of the License"),
+    ("GPL-2.0", "This program is free software; you can redistribute it and/or modify it under the terms of the GNU "
+                "General Public License as published by the Free Software Foundation; either version 2 of the License"),
+    ("LGPL-3.0", "This program is free software: you can redistribute it and/or modify it under the terms of the GNU "
+                 "Lesser General Public License as published by the Free Software Foundation, either version 3 of "
+                 "the License"),
+    ("LGPL-2.1", "This library is free software; you can redistribute it and/or modify it under the terms of the GNU "
+                 "Lesser General Public License as published by the Free Software Foundation; either version 2.1 of "
+                 "the License"),
+    ("AGPL-3.0", "This program is free software: you can redistribute it and/or modify it under the terms of the GNU "
+                 "Affero General Public License as published by the Free Software Foundation, either version 3 of "
+                 "the License"),
     ("GPL-2.0", "This work is licensed under the GNU General Public License, version 2."),
     ("LGPL-3.0", "This work is licensed under the GNU Lesser General Public License, version 3."),
     ("MPL-2.0", "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0."),
@@ -39,12 +50,53 @@ NOTICES = [
     ("CC-BY-ND-4.0", "Licensed under CC BY-ND 4.0."),
     ("CC0-1.0", "To the extent possible under law, the author has waived all copyright and related rights to this work."),
 ]
-CANDIDATE = r"(?i)licen[cs]|copyright|free software|redistribution|permission is hereby"
+CANDIDATE = r"(?i)licen[cs]|copyright|free\W+software|redistribution|permission\W+is\W+hereby"
 LEAST_WORDING = 0.9
-FINALISTS = 4
 _WORD = re.compile(r"\w+(?:[.-]\w+)*")
 
 
+def places(notice: list[str], words: np.ndarray, least: float) -> list[tuple[int, int]]:
+    """Spans of ``words`` that hold at least the share ``least`` of the notice's words in order.
+
+    A missing word costs more than as many words in between as the notice is long.  Spans do not overlap.
+    """
+    count, dear = len(words), len(notice) + 1
+    unit = count + 1  # costs are in units; what is left over tells where the span starts
+    ahead = np.arange(count + 1, dtype=np.int64)
+    costs = count - ahead
+    for word in notice:
+        step = costs + dear * unit
+        np.minimum(step[1:], costs[:-1], out=step[1:], where=words == word)
+        costs = np.minimum.accumulate(step - ahead * unit) + ahead * unit
+    limit = (int((1 - least) * len(notice) + 1e-9) + 1) * dear
+    ends = np.flatnonzero(costs < limit * unit)
+    found = []
+    for end in ends[np.argsort(costs[ends] // unit, kind="stable")].tolist():
+        start = count - int(costs[end]) % unit
+        if start < end and all(end <= a or b <= start for a, b in found):
+            found.append((start, end))
+    return found
+
+
+def in_common(notice: list[str], words: list[str]) -> list[tuple[int, int]]:
+    """Positions (in the notice, in ``words``) of their longest common subsequence."""
+    longest = [[0] * (len(words) + 1) for _ in range(len(notice) + 1)]
+    for i in range(len(notice) - 1, -1, -1):
+        for j in range(len(words) - 1, -1, -1):
+            same = notice[i] == words[j]
+            longest[i][j] = longest[i + 1][j + 1] + 1 if same else max(longest[i + 1][j], longest[i][j + 1])
+    pairs, i, j = [], 0, 0
+    while i < len(notice) and j < len(words):
+        if notice[i] == words[j]:
+            pairs.append((i, j))
+            i, j = i + 1, j + 1
+        elif longest[i + 1][j] >= longest[i][j + 1]:
+            i += 1
+        else:
+            j += 1
+    return pairs
+
+
 class NoticeIndex:
     """Compressors with each notice as dictionary."""
 
@@ -59,28 +111,44 @@ class NoticeIndex:
             for _, text in notices
         ]
 
-    def find(self, line: str, least: float = LEAST_WORDING):
-        """(licence, saved share, words missing, words in their place) of the best notice, or None."""
-        block = line.encode("utf-8", "surrogatepass")
-        alone = len(self.plain.compress(block))
-        saved = [1 - len(c.compress(block)) / alone for c in self.primed]
-        ranked = sorted(range(len(saved)), key=lambda i: -saved[i])[:FINALISTS]
-        words, best = _WORD.findall(line.lower()), None
-        for i in ranked:
-            name, notice = self.notices[i]
-            parts = SequenceMatcher(None, notice, words, autojunk=False).get_opcodes()
-            missing = [w for op, a, b, _, _ in parts if op in ("replace", "delete") for w in notice[a:b]]
-            instead = [w for op, _, _, a, b in parts if op == "replace" for w in words[a:b]]
-            if saved[i] > 0 and len(missing) <= (1 - least) * len(notice):
-                found = (len(missing), len(instead), -saved[i], name, missing, instead)
-                best = min(best, found) if best else found
-        return best and (best[3], -best[2], best[4], best[5])
+    def saved(self, i: int, block: str) -> float:
+        """Share of the block's compressed bytes that notice ``i`` saves."""
+        data = block.encode("utf-8", "surrogatepass")
+        return 1 - len(self.primed[i].compress(data)) / len(self.plain.compress(data))
+
+    def find(self, text: str, least: float = LEAST_WORDING) -> list[tuple]:
+        """(start, end, licence, saved share, words missing, words in their place) of every notice, in order."""
+        spans = [m.span() for m in _WORD.finditer(text)]
+        words = [text[a:b].lower() for a, b in spans]
+        numbers = {w: i for i, w in enumerate(dict.fromkeys(words))}
+        numbered = np.fromiter(map(numbers.__getitem__, words), np.int64, len(words))
+        found = []
+        for i, (name, notice) in enumerate(self.notices):
+            if sum(w in numbers for w in notice) < least * len(notice) - 1e-9:
+                continue
+            for a, b in places([numbers.get(w, -1) for w in notice], numbered, least):
+                pairs = in_common(notice, words[a:b])
+                missing, instead = [], []
+                for (p, q), (r, s) in zip([(-1, -1), *pairs], [*pairs, (len(notice), b - a)]):
+                    if r - p > 1:
+                        missing += notice[p + 1 : r]
+                        instead += words[a + q + 1 : a + s]
+                start, end = spans[a][0], spans[b - 1][1]
+                saved = self.saved(i, text[start:end])
+                differences = len(missing), b - a - len(pairs), -saved
+                found.append((differences, {a + q for _, q in pairs}, (start, end, name, saved, missing, instead)))
+        kept = []
+        for _, own, notice in sorted(found, key=lambda f: (f[0], f[2][:3])):
+            if not any(own <= better for better, _ in kept):
+                kept.append((own, notice))
+        return sorted(notice for _, notice in kept)
 
 
 def find_licenses(docs: DataFrame, notices: list[tuple[str, str]] = NOTICES) -> DataFrame:
-    """Return (doc_id, line, license, saved, missing, instead) for each line with a known notice.
+    """Return (doc_id, line, start, end, license, saved, missing, instead) for each known notice in a text.
 
-    ``line`` is counted from 0, ``saved`` the share of bytes that the notice saves.
+    The notice begins in ``line``, counted from 0, and covers the characters from ``start`` to before ``end``;
+    ``saved`` is the share of bytes that knowing it saves.
     Null and empty texts have no notice.  Repeated rows are each reported.
     """
     speaks = re.compile(CANDIDATE)
@@ -90,14 +158,16 @@ def find_licenses(docs: DataFrame, notices: list[tuple[str, str]] = NOTICES) ->
         for frame in frames:
             rows = []
             for doc, text in zip(frame["doc_id"], frame["text"]):
-                for at, line in enumerate(text.split("\n")):
-                    if speaks.search(line) and (found := index.find(line)):
-                        rows.append((None if pd.isna(doc) else int(doc), at, *found))
-            columns = ["doc_id", "line", "license", "saved", "missing", "instead"]
+                for notice in index.find(text) if speaks.search(text) else ():
+                    rows.append((None if pd.isna(doc) else int(doc), text.count("\n", 0, notice[0]), *notice))
+            columns = ["doc_id", "line", "start", "end", "license", "saved", "missing", "instead"]
             yield pd.DataFrame(rows, columns=columns).astype({"doc_id": object})
 
     candidates = docs.select(F.col("doc_id").cast("long"), "text").where(F.col("text").rlike(CANDIDATE))
-    schema = "doc_id long, line int, license string, saved double, missing array<string>, instead array<string>"
+    schema = (
+        "doc_id long, line int, start int, end int, license string, saved double, "
+        "missing array<string>, instead array<string>"
+    )
     return candidates.mapInPandas(scan, schema)
 
 

@@ -240,6 +240,23 @@ def test_licences_are_told_apart_by_wording(spark):
     assert got == {8: ("CC-BY-SA-4.0", 0), 9: ("MIT", 1)}
 
 
+def test_every_notice_of_a_text_is_found_across_lines(spark):
+    long = {name: text for name, text in licenses.NOTICES if len(text) > 100}
+    texts = [
+        "Copyright (c) 2020 A. Body\n\nPermission is hereby granted, free of charge, to any person obtaining a copy\n"
+        "of this software and associated documentation files (the \"Software\"), to deal\nin the Software without "
+        "restriction, including without limitation the rights\nto use it.",
+        f"{prose(1, 500)} released under the MIT License. {prose(2, 500)} Licensed under CC BY 4.0 and CC BY-SA 4.0.",
+        *("# " + text.replace(" ", "\n# ") for text in long.values()),
+    ]
+    got = {}
+    for r in licenses.find_licenses(documents(spark, texts)).orderBy("doc_id", "start", "end").collect():
+        got.setdefault(r.doc_id, []).append((r.license, r.line))
+        assert not r.missing and r.line == texts[r.doc_id][: r.start].count("\n")
+    assert got[0] == [("MIT", 2)] and got[1] == [("MIT", 0), ("CC-BY-4.0", 0), ("CC-BY-SA-4.0", 0)]
+    assert [got[i + 2] for i in range(len(long))] == [[(name, 0)] for name in long]
+
+
 def test_network_predicts_held_out_order_better_than_shuffled_words(spark):
     rng = random.Random(8)
     cycle = "red orange yellow green blue indigo violet".split()
