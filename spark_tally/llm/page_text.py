@@ -5,7 +5,8 @@ much for the next one out, and link text counts against.  The best containers of
 for their path of tags and classes, with numbers in names generalised so that
 ``post-12`` and ``post-13`` are one.  The votes are added up per host, and every page is
 extracted again from the container with its host's winning path.  A page without one
-uses its own best container.
+uses its own best container.  The container is then widened to the outermost one around it that
+adds more text than links, so that titles, leads and sections beside the longest part stay.
 """
 
 from __future__ import annotations
@@ -94,7 +95,8 @@ class _Blocks(HTMLParser):
     def handle_data(self, data):
         if not (self.open and self.open[-1][1]):
             self.parts.append(data)
-            if any(t == "a" for t, _, _ in self.open[-3:]):
+            near = [t for t, _, _ in self.open[-3:]]
+            if "a" in near and "h1" not in near:  # a title often links to its own page
                 self.linked += len(data)
 
     def scores(self) -> list[float]:
@@ -111,10 +113,30 @@ class _Blocks(HTMLParser):
         scores = self.scores()
         return max(range(len(scores)), key=scores.__getitem__)
 
+    def widened(self, wanted: set[int]) -> set[int]:
+        """For each container the outermost one around it that adds more text than links."""
+        letters, linked = [0] * len(self.containers), [0] * len(self.containers)
+        for at, text, links in self.blocks:
+            letters[at] += len(text)
+            linked[at] += links
+        for i in range(len(self.containers) - 1, 0, -1):
+            parent = self.containers[i][1]
+            letters[parent] += letters[i]
+            linked[parent] += linked[i]
+        found = set()
+        for at in wanted:
+            widest, parent = at, self.containers[at][1]
+            while parent >= 0:
+                if letters[parent] - letters[at] > 2 * (linked[parent] - linked[at]):
+                    widest = parent
+                at, parent = parent, self.containers[parent][1]
+            found.add(widest)
+        return found
+
     def text(self, path: str | None) -> str:
-        """Blocks inside the outermost containers with this path, or else inside the best one."""
+        """Blocks inside the containers with this path, or else inside the best one, both widened."""
         inside = [False] * len(self.containers)
-        wanted = {i for i, (p, _) in enumerate(self.containers) if p == path} or {self.best()}
+        wanted = self.widened({i for i, (p, _) in enumerate(self.containers) if p == path} or {self.best()})
         for i, (_, parent) in enumerate(self.containers):
             inside[i] = i in wanted or parent >= 0 and inside[parent]
         return "\n\n".join(text for at, text, _ in self.blocks if inside[at])

@@ -213,6 +213,20 @@ def test_pages_lose_their_furniture(spark):
     assert texts == {**{i: article for i in range(4)}, 4: "", 5: "", 6: "Só"}
 
 
+def test_articles_keep_what_stands_beside_their_longest_part(spark):
+    body = "".join(f"<p>{prose(i, 60)}</p>" for i in range(5))
+    links = "".join(f'<a href="/{i}">{prose(i, 3)}</a> ' for i in range(40))
+    page = (
+        f'<body><div class="top">{links}</div><article><h1><a href="/x">Title</a></h1><p>The lead.</p><div class="wrap">'
+        f'<div class="tags">{links}</div><div class="entry-content">{body}</div></div><section class="short"><p>An '
+        "addition.</p></section></article></body>"
+    )
+    pages = spark.createDataFrame([(1, "http://a.example/x", page)], "page_id long, url string, html string")
+    parts = page_text.page_texts(pages).first().text.split("\n\n")
+    assert parts[:2] == ["Title", "The lead."] and parts[-1] == "An addition."
+    assert parts[3:-1] == [prose(i, 60) for i in range(5)]
+
+
 def test_tool_calls_are_linked_ordered_and_validated(spark):
     calls = spark.createDataFrame(
         [
