@@ -11,6 +11,7 @@ be short.
 from __future__ import annotations
 
 import base64
+import json
 import os
 import re
 import zlib
@@ -43,6 +44,9 @@ SPLIT_PATTERN = (
 class TokenIds(dict):
     """Token ids of texts as bytes, four per id, from a file of byte-level BPE ranks.
 
+    The JSON file of the same name names the added tokens, such as an end-of-text mark: they are
+    found in the texts first, and what stands between them is encoded piece by piece.
+
     Such a vocabulary never joins a space before a word with what stands in front of it, so
     each word is encoded once, with its space, and then looked up.  New words of a text
     are encoded in one call and cut apart by the tokens' lengths.
@@ -56,6 +60,10 @@ class TokenIds(dict):
         self.sizes = np.zeros(max(ranks.values()) + 1, np.int64)
         for token, rank in ranks.items():
             self.sizes[rank] = len(token)
+        with open(os.path.splitext(path)[0] + ".json", encoding="utf-8") as described:
+            added = json.load(described)["added_tokens"]
+        self.added = {t["content"]: t["id"].to_bytes(4, "little") for t in added}
+        self.marks = re.compile(f"({'|'.join(map(re.escape, sorted(self.added, key=len, reverse=True)))})") if added else None
 
     def learn(self, words: list[str]) -> None:
         spaced = [(" " + w).encode() for w in words]
@@ -66,7 +74,11 @@ class TokenIds(dict):
         self.update(zip(words, (data[a:b] for a, b in zip([0, *cuts], cuts))))
 
     def of(self, text: str | None) -> bytes:
-        text = text or ""
+        pieces = self.marks.split(text or "") if self.marks else [text or ""]
+        return b"".join(self.added[p] if i % 2 else self.plain(p) for i, p in enumerate(pieces) if p)
+
+    def plain(self, text: str) -> bytes:
+        """Ids of a text without added tokens."""
         first, *rest = _WORD_START.split(text) if _SPACE_RUN.search(text) else text.split(" ")
         words = set(rest)
         if len(self) + len(words) > _KNOWN_WORDS:
@@ -168,7 +180,7 @@ def pack_documents(
     """Return the pieces of all documents: doc_id, start, length, ids_crc32, doc_tokens, sequence_id, offset.
 
     ``docs`` has doc_id (a whole number or null) and text; ``tokenizer`` is a file of
-    byte-level BPE ranks that every executor can read.
+    byte-level BPE ranks that every executor can read, with the JSON file of the same name beside it.
     Each row is tokenized whole and ends with id 0, so null and empty texts are one token
     long.  Repeated rows are packed each.  A piece covers ``length`` ids from ``start`` and
     lies at ``offset`` of its sequence.

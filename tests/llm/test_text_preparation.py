@@ -134,7 +134,8 @@ def test_leaks_are_found_in_long_texts_and_near_misses_are_not(spark, block_char
 def test_packing_keeps_every_token_once(spark):
     folder = os.environ["TOKENIZER_DIR"]
     tokenizer = Tokenizer.from_file(os.path.join(folder, "byte_bpe_50k.json"))
-    texts = [*ODD, "a  b", "  a\n b \t", "it's 'll  don 't", "é😀 ¿?  ", *(prose(i, 200) for i in range(30))]
+    marks = ["one <|endoftext|> two", "<|endoftext|><|endoftext|>  a", "a<|endoftext|>"]
+    texts = [*ODD, *marks, "a  b", "  a\n b \t", "it's 'll  don 't", "é😀 ¿?  ", *(prose(i, 200) for i in range(30))]
     docs = documents(spark, texts).repartition(2)
     rows = packing.pack_documents(docs, os.path.join(folder, packing.TOKENIZER_FILE), shard_tokens=5000).collect()
     for doc, text in enumerate(texts):
