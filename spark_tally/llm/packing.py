@@ -1,7 +1,9 @@
 """Pack documents into training sequences so that neighbours in a sequence share their words.
 
-The documents of each partition are cut into index shards of bounded size, as they are
-read: nothing is shuffled.  Each shard holds an inverted BM25 index over its documents'
+The documents are tokenized once and then sorted across the cluster by a sketch of their tokens,
+so that those that share rare tokens come to lie side by side, wherever they stood before.  The
+sorted documents are cut into index shards of bounded size; a large group of like documents
+spreads over several.  Each shard holds an inverted BM25 index over its documents'
 token ids.  A seed document opens a sequence, and the index returns the unused documents most
 like it, which fill the window in order of score.  Whatever does not fit starts the next
 sequence as its seed, so no token is dropped and only the last sequence of a partition may
@@ -24,11 +26,13 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from spark_tally.llm.tables import stored
 from spark_tally.session import read_table
 
 WINDOW = 1024
 SHARD_TOKENS = 2_000_000
 QUERY_TERMS = 24
+SKETCH = 4
 TOKENIZER_FILE = "byte_bpe_50k.tiktoken"
 END = (0).to_bytes(4, "little")
 K1, B = 1.2, 0.75
@@ -139,9 +143,37 @@ def fill_windows(docs: list[np.ndarray], window: int, room: int) -> Iterator[tup
             scores = index.scores(doc)
 
 
-def _pack(tokenizer: str, window: int, shard_tokens: int):
-    def pack(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+def sketch_ranks(tokens: int) -> np.ndarray:
+    """Rank of each token id in ``SKETCH`` random orders in which rare tokens tend to come first.
+
+    A byte-level vocabulary numbers its tokens by how early they were merged, so high ids are rare.
+    """
+    rarity = np.log1p(np.arange(tokens)) ** 3 + 1e-3
+    draws = np.random.default_rng(0).exponential(size=(SKETCH, tokens)) / rarity
+    return draws.argsort(1).argsort(1).astype(np.uint32)
+
+
+def _tokenize(tokenizer: str):
+    """Per document its tokens and its place: the first ranks among its tokens, then its row."""
+
+    def tokenize(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         encode = TokenIds(tokenizer)
+        ranks = sketch_ranks(1 + max([len(encode.sizes), *(int.from_bytes(i, "little") for i in encode.added.values())]))
+        row = TaskContext.get().partitionId() << 40
+        for frame in frames:
+            tokens = [encode.of(text) + END for text in frame["text"]]
+            places = []
+            for row, ids in enumerate(tokens, row + 1):
+                first = ranks[:, np.frombuffer(ids, "<u4")].min(1).astype(">u4")
+                places.append(first.tobytes() + row.to_bytes(8, "big"))
+            ids = [None if pd.isna(doc) else int(doc) for doc in frame["doc_id"]]
+            yield pd.DataFrame({"doc_id": pd.Series(ids, dtype=object), "tokens": tokens, "place": places})
+
+    return tokenize
+
+
+def _pack(window: int, shard_tokens: int):
+    def pack(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         sequence, room = TaskContext.get().partitionId() << 40, window
 
         def packed(ids: list, texts: list[bytes]) -> pd.DataFrame:
@@ -157,8 +189,7 @@ def _pack(tokenizer: str, window: int, shard_tokens: int):
 
         ids, texts, held = [], [], 0
         for frame in frames:
-            for doc, text in zip(frame["doc_id"], frame["text"]):
-                tokens = encode.of(text) + END
+            for doc, tokens in zip(frame["doc_id"], frame["tokens"]):
                 ids.append(None if pd.isna(doc) else int(doc))
                 texts.append(tokens)
                 held += len(tokens) // 4
@@ -187,7 +218,10 @@ def pack_documents(
     """
     schema = "doc_id long, start long, length long, ids_crc32 long, doc_tokens long, sequence_id long, offset long"
     rows = docs.select(F.col("doc_id").cast("long"), "text")
-    return rows.mapInPandas(_pack(tokenizer, window, shard_tokens), schema)
+    # Stored, because Spark reads the places once for the bounds of the ranges and once to deal out the rows.
+    tokenized = stored(rows.mapInPandas(_tokenize(tokenizer), "doc_id long, tokens binary, place binary"), "tokens")
+    alike = tokenized.repartitionByRange("place").sortWithinPartitions("place")
+    return alike.select("doc_id", "tokens").mapInPandas(_pack(window, shard_tokens), schema)
 
 
 def packing_job(spark: SparkSession, tables_dir: str, tokenizer_dir: str | None = None) -> DataFrame:

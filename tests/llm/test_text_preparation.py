@@ -153,6 +153,16 @@ def test_packing_keeps_every_token_once(spark):
     assert max(ends.values()) <= 1024 and sum(e < 1024 for e in ends.values()) <= 2
 
 
+def test_like_documents_share_a_sequence_wherever_they_stood(spark):
+    copies = [f"{prose(i % 40, 120)} {prose(100 + i, 5)}" for i in range(80)]
+    docs = documents(spark, copies).repartitionByRange(2, "doc_id")
+    file = os.path.join(os.environ["TOKENIZER_DIR"], packing.TOKENIZER_FILE)
+    sequences = {}
+    for r in packing.pack_documents(docs, file, shard_tokens=4000).collect():
+        sequences.setdefault(r.doc_id, set()).add(r.sequence_id)
+    assert sum(bool(sequences[i] & sequences[i + 40]) for i in range(40)) >= 30
+
+
 def test_best_segments_match_their_definition():
     rng = random.Random(6)
     for _ in range(200):
