@@ -2,32 +2,34 @@
 
 A small network reads the two words before and the two after a gap and gives a probability
 to every word class for the gap.  Frequent words are classes of their own, all others share classes
-by their hash.  A class is predicted in two steps, its row and then its column in a
-square, so a large vocabulary stays cheap.  The network starts from the classes' shares of the
+by their hash, and a word's probability is its class's times its share of the class.  The number of
+classes grows with the vocabulary.  A class is predicted in two steps, its row and then its column in
+a square, so a large vocabulary stays cheap.  The network starts from the classes' shares of the
 corpus and learns what the neighbours add.
 
-Texts are turned into classes once, as two bytes a word.  The network is trained where they lie: every partition masks a share of the words of each of its
+Texts are turned into classes once, as two or four bytes a word.  The network is trained where they lie: every partition masks a share of the words of each of its
 texts, learns to fill the gaps, and hands in its weights; their mean over all masked words
 starts the next round.  A document's score is the sum of the log-probabilities of all its words.
 """
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
 import xxhash
+from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from spark_tally.llm.shingles import word_counts, words_of
+from spark_tally.llm.shingles import slices, word_counts, words_of
 from spark_tally.llm.tables import stored
 from spark_tally.session import read_table
 
-SIDE = 64  # classes are the cells of a SIDE x SIDE square
-FREQUENT = 3 * SIDE * SIDE // 4
-PAD = SIDE * SIDE
+LEAST_SIDE = 64  # classes are the cells of a square
+UNSEEN = 0.5  # counts as so many occurrences of a word that the corpus lacks
 REACH = 2
 AROUND = np.array([d for d in range(-REACH, REACH + 1) if d])
 WIDTH = 16
@@ -38,71 +40,93 @@ RATE = 0.05
 ROUNDS = 2
 
 
+def side_for(words: int) -> int:
+    """Side of the square of classes: eight classes for each unit of the vocabulary's root."""
+    return max(LEAST_SIDE, math.ceil(math.sqrt(8 * math.sqrt(words))))
+
+
+def frequent(side: int) -> int:
+    """How many words have a class of their own."""
+    return 3 * side * side // 4
+
+
+def code(side: int) -> str:
+    """Type of a class in an encoded text; the number after the last class is padding."""
+    return "<u2" if side * side < 1 << 16 else "<u4"
+
+
 class WordClasses(dict):
     """Class of each word: its own if it is frequent, else one shared by hash.
 
-    ``shares`` has each class's logarithmic share of its row, and each row's of the corpus.
+    ``shares`` has each class's logarithmic share of its row, and each row's of the corpus;
+    ``totals`` how many words of the corpus fall into each class that is shared.  ``counts`` is the
+    table (key, n) of how often each word occurs; it stays where the classes were made.
     """
 
-    def __init__(self, counts: dict[str, int], total: int):
-        super().__init__({word: i for i, word in enumerate(counts)})
-        cells = np.full(SIDE * SIDE, 0.5)
+    counts: DataFrame | None = None
+
+    def __init__(self, words: dict[str, int], totals: np.ndarray, shares: tuple[np.ndarray, np.ndarray]):
+        super().__init__(words)
+        self.totals, self.shares, self.side = totals, shares, len(shares[0])
+        self.own = frequent(self.side)
+
+    @classmethod
+    def counted(cls, counts: dict[str, int], totals: np.ndarray, side: int) -> WordClasses:
+        cells = np.full(side * side, 0.5)
         cells[: len(counts)] += list(counts.values())
-        cells[FREQUENT:] += (total - sum(counts.values())) / (SIDE * SIDE - FREQUENT)
-        square = cells.reshape(SIDE, SIDE)
+        cells[frequent(side) :] += totals
+        square = cells.reshape(side, side)
         rows = square.sum(1, keepdims=True)
-        self.shares = np.log(rows[:, 0] / rows.sum()).astype(np.float32), np.log(square / rows).astype(np.float32)
+        shares = np.log(rows[:, 0] / rows.sum()).astype(np.float32), np.log(square / rows).astype(np.float32)
+        return cls({word: i for i, word in enumerate(counts)}, totals, shares)
 
     def __reduce__(self):
-        return _classes, (dict(self), self.shares)
+        return WordClasses, (dict(self), self.totals, self.shares)
 
     def __missing__(self, word: str) -> int:
-        shared = SIDE * SIDE - FREQUENT
-        return FREQUENT + xxhash.xxh64_intdigest(word.encode("utf-8", "surrogatepass")) % shared
+        return self.own + word_key(word) % len(self.totals)
 
-    def of(self, text: str | None) -> bytes:
-        """Classes of a text's words in order, as little-endian 16-bit numbers."""
-        words = words_of(text)
-        return np.fromiter(map(self.__getitem__, words), "<u2", len(words)).tobytes()
+    def of(self, words: list[str]) -> bytes:
+        """Classes of words in order, as little-endian numbers."""
+        return np.fromiter(map(self.__getitem__, words), code(self.side), len(words)).tobytes()
 
 
-def _classes(words: dict[str, int], shares: tuple[np.ndarray, np.ndarray]) -> WordClasses:
-    classes = WordClasses({}, 0)
-    classes.update(words)
-    classes.shares = shares
-    return classes
+def word_key(word: str) -> int:
+    """Hash of a word as a signed 64-bit number."""
+    return (xxhash.xxh64_intdigest(word.encode("utf-8", "surrogatepass")) ^ 1 << 63) - (1 << 63)
 
 
 class GapNetwork:
     """Weights, forward pass and training of the window network."""
 
-    SHAPES = {
-        "embed": (PAD + 1, WIDTH), "inner": (2 * REACH * WIDTH, HIDDEN), "bias": (HIDDEN,),
-        "row": (HIDDEN, SIDE), "row_bias": (SIDE,), "told": (SIDE, HIDDEN),
-        "column": (HIDDEN, SIDE), "column_bias": (SIDE,),
-    }
-
     def __init__(self, shares: tuple[np.ndarray, np.ndarray], flat: np.ndarray | None = None):
         self.row_share, self.column_share = shares
+        self.side = side = len(self.row_share)
+        self.pad = side * side
+        shapes = {
+            "embed": (self.pad + 1, WIDTH), "inner": (2 * REACH * WIDTH, HIDDEN), "bias": (HIDDEN,),
+            "row": (HIDDEN, side), "row_bias": (side,), "told": (side, HIDDEN),
+            "column": (HIDDEN, side), "column_bias": (side,),
+        }
         if flat is None:
             rng = np.random.default_rng(0)
             flat = np.concatenate(
-                [(rng.normal(0, 0.1, s) if len(s) > 1 else np.zeros(s)).ravel() for s in self.SHAPES.values()]
+                [(rng.normal(0, 0.1, s) if len(s) > 1 else np.zeros(s)).ravel() for s in shapes.values()]
             )
         self.flat = flat.astype(np.float32)
         self.w, at = {}, 0
-        for name, shape in self.SHAPES.items():
+        for name, shape in shapes.items():
             size = int(np.prod(shape))
             self.w[name] = self.flat[at : at + size].reshape(shape)
             at += size
-        self.seen = {name: np.full(shape, 1e-6, np.float32) for name, shape in self.SHAPES.items()}
+        self.seen = {name: np.full(shape, 1e-6, np.float32) for name, shape in shapes.items()}
 
     def forward(self, around: np.ndarray, target: np.ndarray):
         """Layers and the odds of each row and column; last, the log-probability of each target."""
         w = self.w
         joined = w["embed"][around].reshape(len(around), -1)
         hidden = np.tanh(joined @ w["inner"] + w["bias"])
-        row, column = np.divmod(target, SIDE)
+        row, column = np.divmod(target, self.side)
         told = hidden + w["told"][row]
         rows, row_log = _odds(hidden @ w["row"] + (w["row_bias"] + self.row_share), row)
         columns, column_log = _odds(told @ w["column"] + (w["column_bias"] + self.column_share)[row], column)
@@ -110,10 +134,10 @@ class GapNetwork:
 
     def score(self, texts: list[bytes]) -> np.ndarray:
         """Per text the sum of the log-probabilities of all its words, each predicted from both sides."""
-        line, ends = _in_line(texts)
+        line, ends = _in_line(texts, self.side)
         totals = np.zeros(len(texts))
         for at in range(0, len(line), BATCH):
-            gaps = at + np.flatnonzero(line[at : at + BATCH] != PAD)
+            gaps = at + np.flatnonzero(line[at : at + BATCH] != self.pad)
             if len(gaps):
                 found = self.forward(line[gaps[:, None] + AROUND], line[gaps])[-1]
                 np.add.at(totals, np.searchsorted(ends, gaps, side="right"), found.astype(float))
@@ -123,18 +147,18 @@ class GapNetwork:
         """One step of adaptive gradient descent."""
         w = self.w
         joined, hidden, told, d_row, d_column, _ = self.forward(around, target)
-        row, column = np.divmod(target, SIDE)
+        row, column = np.divmod(target, self.side)
         each = np.arange(len(target))
         d_row[each, row] -= 1
         d_column[each, column] -= 1
         d_told = d_column @ w["column"].T
         d_inner = (d_row @ w["row"].T + d_told) * (1 - hidden * hidden)
         d_joined = (d_inner @ w["inner"].T).reshape(-1, WIDTH)
-        in_row = (np.arange(SIDE)[:, None] == row).astype(np.float32)
+        in_row = (np.arange(self.side)[:, None] == row).astype(np.float32)
         grads = {
             "inner": joined.T @ d_inner, "bias": d_inner.sum(0), "row": hidden.T @ d_row, "row_bias": d_row.sum(0),
             "column": told.T @ d_column, "column_bias": d_column.sum(0), "told": in_row @ d_told,
-            "embed": np.stack([np.bincount(around.ravel(), d, PAD + 1) for d in d_joined.T], 1).astype(np.float32),
+            "embed": np.stack([np.bincount(around.ravel(), d, self.pad + 1) for d in d_joined.T], 1).astype(np.float32),
         }
         for name, grad in grads.items():
             grad /= len(target)
@@ -152,28 +176,53 @@ def _odds(scores: np.ndarray, target: np.ndarray) -> tuple[np.ndarray, np.ndarra
     return scores, wanted - np.log(total)
 
 
-def _in_line(texts: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
+def _in_line(texts: list[bytes], side: int) -> tuple[np.ndarray, np.ndarray]:
     """All texts' classes in one array, with padding before, between and after; and each text's end."""
-    pad = np.full(REACH, PAD, "<u2").tobytes()
-    line = np.frombuffer(pad + pad.join(texts) + pad, "<u2")
-    return line, np.cumsum([len(t) // 2 + REACH for t in texts])
+    kind = np.dtype(code(side))
+    pad = np.full(REACH, side * side, kind).tobytes()
+    line = np.frombuffer(pad + pad.join(texts) + pad, kind)
+    return line, np.cumsum([len(t) // kind.itemsize + REACH for t in texts])
 
 
 def word_classes(docs: DataFrame) -> WordClasses:
     """Classes by the word counts of all texts: the most frequent words get their own."""
     counts = stored(word_counts(docs), "words")
-    top = counts.orderBy(F.desc("n"), "word").limit(FREQUENT).collect()
-    return WordClasses({r.word: r.n for r in top}, counts.agg(F.sum("n")).first()[0] or 0)
+    side = side_for(counts.count())
+    top = {r.word: r.n for r in counts.orderBy(F.desc("n"), "word").limit(frequent(side)).collect()}
+    totals = np.zeros(side * side - frequent(side))
+
+    def keyed(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for frame in frames:
+            yield pd.DataFrame({"key": [word_key(w) for w in frame["word"]], "n": frame["n"], "own": frame["word"].isin(top)})
+
+    keys = stored(counts.mapInPandas(keyed, "key long, n long, own boolean").where("not own").select("key", "n"), "keys")
+    for r in keys.groupBy(F.pmod("key", F.lit(len(totals))).alias("i")).agg(F.sum("n").alias("n")).collect():
+        totals[r.i] = r.n
+    classes = WordClasses.counted(top, totals, side)
+    classes.counts = keys
+    return classes
 
 
 def encode(docs: DataFrame, classes: WordClasses) -> DataFrame:
-    """Return (doc_id, words): the classes of each text's words; stored, as training reads them repeatedly."""
+    """Return (doc_id, row, words, shared): the classes of each text's words, and the keys of those that share one.
+
+    Stored, as training reads them repeatedly; ``row`` tells repeated documents apart.
+    """
 
-    @F.pandas_udf("binary")
-    def words(texts: pd.Series) -> pd.Series:
-        return pd.Series([classes.of(t) for t in texts], dtype=object)
+    def encoded(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        row = TaskContext.get().partitionId() << 40
+        for frame in slices(frames):
+            texts = [words_of(t) for t in frame["text"]]
+            yield pd.DataFrame({
+                "doc_id": pd.Series([None if pd.isna(d) else int(d) for d in frame["doc_id"]], dtype=object),
+                "row": np.arange(row, row + len(texts)),
+                "words": [classes.of(words) for words in texts],
+                "shared": [np.array([word_key(w) for w in words if w not in classes], np.int64) for words in texts],
+            })
+            row += len(texts)
 
-    return stored(docs.select("doc_id", words("text").alias("words")), "classes")
+    schema = "doc_id long, row long, words binary, shared array<long>"
+    return stored(docs.select(F.col("doc_id").cast("long"), "text").mapInPandas(encoded, schema), "classes")
 
 
 def _train(shares: tuple[np.ndarray, np.ndarray], start: np.ndarray):
@@ -183,10 +232,10 @@ def _train(shares: tuple[np.ndarray, np.ndarray], start: np.ndarray):
         net, done = GapNetwork(shares, start), 0
         dice, step = np.random.default_rng(0), int(BATCH / MASKED)
         for frame in frames:
-            line, _ = _in_line(list(frame["words"]))
+            line, _ = _in_line(list(frame["words"]), net.side)
             for at in range(0, len(line), step):
                 part = line[at : at + step]
-                gaps = at + np.flatnonzero((dice.random(len(part)) < MASKED) & (part != PAD))
+                gaps = at + np.flatnonzero((dice.random(len(part)) < MASKED) & (part != net.pad))
                 if len(gaps):
                     net.learn(line[gaps[:, None] + AROUND], line[gaps])
                     done += len(gaps)
@@ -212,15 +261,22 @@ def score_documents(encoded: DataFrame, classes: WordClasses, flat: np.ndarray)
 
     Null and empty texts have no words, a log-likelihood of 0 and no value per word.
     """
-    shares = classes.shares
+    shares, width = classes.shares, np.dtype(code(classes.side)).itemsize
+    dealt = np.r_[np.zeros(classes.own), np.log(classes.totals + UNSEEN)]
 
     @F.pandas_udf("double")
     def score(texts: pd.Series) -> pd.Series:
-        return pd.Series(GapNetwork(shares, flat).score(list(texts)))
+        found = GapNetwork(shares, flat).score(list(texts))
+        return pd.Series(found - [dealt[np.frombuffer(t, code(len(shares[0])))].sum() for t in texts])
 
+    # A word's share of its class is its count by the class's; the classes' part is in the score above.
+    words = encoded.select("row", F.explode("shared").alias("key")).join(classes.counts, "key", "left")
+    counted = words.groupBy("row").agg(F.sum(F.log(F.coalesce("n", F.lit(UNSEEN)))).alias("counted"))
     scored = encoded.select(
-        "doc_id", (F.octet_length("words") / 2).cast("long").alias("n_words"), score("words").alias("log_likelihood")
+        "doc_id", "row", (F.octet_length("words") / width).cast("long").alias("n_words"), score("words").alias("found")
     )
+    total = (F.col("found") + F.coalesce("counted", F.lit(0.0))).alias("log_likelihood")
+    scored = scored.join(counted, "row", "left").select("doc_id", "n_words", total)
     return scored.select("*", F.when(F.col("n_words") > 0, F.col("log_likelihood") / F.col("n_words")).alias("per_word"))
 
 

@@ -301,6 +301,21 @@ def test_network_predicts_held_out_order_better_than_shuffled_words(spark):
     assert rows[2].log_likelihood == 0 and rows[2].per_word is None and rows[3].n_words == 0
 
 
+def test_rare_words_score_by_their_own_counts(spark):
+    vocabulary = [f"w{i}" for i in range(6000)]  # made up
+    texts = [" ".join(vocabulary)] + [" ".join(vocabulary[:4000])] * 3
+    classes = masked_scoring.word_classes(documents(spark, texts))
+    shared = [w for w in vocabulary if w not in classes]
+    common, rare = next((a, b) for a in shared[:900] for b in shared[1000:] if classes[a] == classes[b])
+    lacking = next(w for w in map("x{}".format, range(99_999)) if classes[w] == classes[rare])
+    encoded = masked_scoring.encode(documents(spark, [common, rare, lacking]), classes)
+    flat = masked_scoring.GapNetwork(classes.shares).flat
+    got = {r.doc_id: r.per_word for r in masked_scoring.score_documents(encoded, classes, flat).collect()}
+    assert got[0] - got[1] == pytest.approx(np.log(4)) and got[1] - got[2] == pytest.approx(np.log(2))
+    sides = [masked_scoring.side_for(10**n) for n in (4, 6, 8)]
+    assert sides == sorted(set(sides))
+
+
 def test_pipeline_stages_take_odd_and_empty_tables(spark, odd_tables):
     docs = spark.read.parquet(f"{odd_tables}/documents.parquet").withColumn("removed", F.lit(1))
     for name, stage in corpus_pipeline.STAGES:
