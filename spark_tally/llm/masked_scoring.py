@@ -7,9 +7,9 @@ classes grows with the vocabulary.  A class is predicted in two steps, its row a
 a square, so a large vocabulary stays cheap.  The network starts from the classes' shares of the
 corpus and learns what the neighbours add.
 
-Texts are turned into classes once, as two or four bytes a word.  The network is trained where they lie: every partition masks a share of the words of each of its
+Texts are turned into classes once, as two or four bytes a word.  The network is trained where they lie: every partition masks some words of each of its
 texts, learns to fill the gaps, and hands in its weights; their mean over all masked words
-starts the next round.  A document's score is the sum of the log-probabilities of all its words.
+starts the next round.  The rounds together mask every word once.  A document's score is the sum of the log-probabilities of all its words.
 """
 
 from __future__ import annotations
@@ -34,7 +34,6 @@ REACH = 2
 AROUND = np.array([d for d in range(-REACH, REACH + 1) if d])
 WIDTH = 16
 HIDDEN = 32
-MASKED = 0.15
 BATCH = 2048
 RATE = 0.05
 ROUNDS = 2
@@ -225,17 +224,22 @@ def encode(docs: DataFrame, classes: WordClasses) -> DataFrame:
     return stored(docs.select(F.col("doc_id").cast("long"), "text").mapInPandas(encoded, schema), "classes")
 
 
-def _train(shares: tuple[np.ndarray, np.ndarray], start: np.ndarray):
+def masked(dice: np.random.Generator, count: int, turn: int, rounds: int) -> np.ndarray:
+    """Which of ``count`` words are masked in this turn; with equal dice, each is in exactly one of the rounds."""
+    return dice.integers(rounds, size=count) == turn
+
+
+def _train(shares: tuple[np.ndarray, np.ndarray], start: np.ndarray, turn: int, rounds: int):
     """Per partition: weights times masked words, and the number of masked words, by position."""
 
     def train(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         net, done = GapNetwork(shares, start), 0
-        dice, step = np.random.default_rng(0), int(BATCH / MASKED)
+        dice, step = np.random.default_rng(TaskContext.get().partitionId()), BATCH * rounds
         for frame in frames:
             line, _ = _in_line(list(frame["words"]), net.side)
             for at in range(0, len(line), step):
                 part = line[at : at + step]
-                gaps = at + np.flatnonzero((dice.random(len(part)) < MASKED) & (part != net.pad))
+                gaps = at + np.flatnonzero(masked(dice, len(part), turn, rounds) & (part != net.pad))
                 if len(gaps):
                     net.learn(line[gaps[:, None] + AROUND], line[gaps])
                     done += len(gaps)
@@ -248,8 +252,8 @@ def _train(shares: tuple[np.ndarray, np.ndarray], start: np.ndarray):
 def train_network(encoded: DataFrame, classes: WordClasses, rounds: int = ROUNDS) -> np.ndarray:
     """Weights of the network after ``rounds`` passes over all texts; untrained if there are no words."""
     flat = GapNetwork(classes.shares).flat
-    for _ in range(rounds):
-        parts = encoded.select("words").mapInPandas(_train(classes.shares, flat), "i int, w double, n long")
+    for turn in range(rounds):
+        parts = encoded.select("words").mapInPandas(_train(classes.shares, flat, turn, rounds), "i int, w double, n long")
         mean = parts.groupBy("i").agg((F.sum("w") / F.sum("n")).alias("w")).collect()  # one row per weight
         for r in mean:
             flat[r.i] = r.w

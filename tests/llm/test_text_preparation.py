@@ -301,6 +301,11 @@ def test_network_predicts_held_out_order_better_than_shuffled_words(spark):
     assert rows[2].log_likelihood == 0 and rows[2].per_word is None and rows[3].n_words == 0
 
 
+def test_every_word_is_masked_in_one_round():
+    turns = [masked_scoring.masked(np.random.default_rng(3), 1000, turn, 4) for turn in range(4)]
+    assert (np.sum(turns, 0) == 1).all() and min(map(np.sum, turns)) > 150
+
+
 def test_rare_words_score_by_their_own_counts(spark):
     vocabulary = [f"w{i}" for i in range(6000)]  # made up
     texts = [" ".join(vocabulary)] + [" ".join(vocabulary[:4000])] * 3
