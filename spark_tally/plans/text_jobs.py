@@ -6,10 +6,12 @@ pieces and the stop word 'the' (unless a job says otherwise).
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from spark_tally.functions.text import is_blank, normalized_words, split_lines
+from spark_tally.functions.text import is_blank, normalized_words
 from spark_tally.functions.time import wall_clock_micros
 from spark_tally.operators.lateness import flag_late
 from spark_tally.operators.aggregates import approx_quantiles, count_by_key, predicate_share
@@ -29,7 +31,7 @@ from spark_tally.operators.words import (
 )
 from spark_tally.session import fresh_folder, read_table
 from spark_tally.streaming.feed import first_arrivals
-from spark_tally.sources.text import parse_tuples, read_lines, read_text_folder, write_tuples
+from spark_tally.sources.text import TextFiles, parse_tuples, read_lines, write_tuples
 
 # Separators that also split at punctuation and line ends: space, tab, line feed,
 # carriage return, comma, period, semicolon and exclamation mark.
@@ -40,28 +42,23 @@ def feed(spark: SparkSession, tables_dir: str) -> DataFrame:
     return read_table(spark, tables_dir, "line_feed")
 
 
-def feed_for_words(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The line feed for tokenizing jobs, spread over all cores when the scan is small."""
-    return feed(spark, tables_dir)
-
-
 # ---------------------------------------------------------------- line feed
 
 
 def split_tokens_job(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return pieces(feed_for_words(spark, tables_dir), "line", ["line_id", "arrived_at"])
+    return pieces(feed(spark, tables_dir), "line", ["line_id", "arrived_at"])
 
 
 def normalize_tokens_job(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return pieces(feed_for_words(spark, tables_dir), "line", ["line_id", "arrived_at"], normalized=True)
+    return pieces(feed(spark, tables_dir), "line", ["line_id", "arrived_at"], normalized=True)
 
 
 def filter_stop_words_job(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return kept_pieces(feed_for_words(spark, tables_dir), "line", ["line_id", "arrived_at"])
+    return kept_pieces(feed(spark, tables_dir), "line", ["line_id", "arrived_at"])
 
 
 def word_count_job(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return word_count(feed_for_words(spark, tables_dir), "line")
+    return word_count(feed(spark, tables_dir), "line")
 
 
 def stop_list_word_count_job(spark: SparkSession, tables_dir: str, list_name: str = "english_short") -> DataFrame:
@@ -69,7 +66,7 @@ def stop_list_word_count_job(spark: SparkSession, tables_dir: str, list_name: st
     stops = normalize_stop_lists(read_table(spark, tables_dir, "stop_lists")).where(
         F.col("list_name") == F.lit(list_name)
     )
-    return word_count_with_stop_table(feed_for_words(spark, tables_dir), stops, "line")
+    return word_count_with_stop_table(feed(spark, tables_dir), stops, "line")
 
 
 def count_by_feed_job(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -77,7 +74,7 @@ def count_by_feed_job(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def top_words_job(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return top_words(word_count(feed_for_words(spark, tables_dir), "line"), 100)
+    return top_words(word_count(feed(spark, tables_dir), "line"), 100)
 
 
 def words_per_feed_job(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -93,7 +90,7 @@ def trending_words_job(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def distinct_words_job(spark: SparkSession, tables_dir: str) -> DataFrame:
-    counts = word_count(feed_for_words(spark, tables_dir), "line")
+    counts = word_count(feed(spark, tables_dir), "line")
     return counts.agg(
         F.coalesce(F.sum("count"), F.lit(0)).cast("bigint").alias("n_tokens"),
         F.count(F.lit(1)).alias("n_words"),
@@ -106,7 +103,7 @@ def approx_words_per_feed_job(spark: SparkSession, tables_dir: str) -> DataFrame
     ``posexplode_outer`` keeps a row for a line without words, so the first element of
     every line (or its null placeholder) counts the feed's rows.
     """
-    exploded = feed_for_words(spark, tables_dir).select(
+    exploded = feed(spark, tables_dir).select(
         "feed", F.posexplode_outer(normalized_words(F.col("line"))).alias("pos", "word")
     )
     first = F.col("pos").isNull() | (F.col("pos") == 0)
@@ -117,7 +114,7 @@ def approx_words_per_feed_job(spark: SparkSession, tables_dir: str) -> DataFrame
 
 
 def heavy_hitters_job(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return heavy_hitters(word_count(feed_for_words(spark, tables_dir), "line"), 0.001)
+    return heavy_hitters(word_count(feed(spark, tables_dir), "line"), 0.001)
 
 
 def blank_line_share_job(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -195,19 +192,21 @@ def custom_separator_word_count_job(spark: SparkSession, tables_dir: str) -> Dat
 
 
 def scan_folder(spark: SparkSession, folder: str) -> DataFrame:
-    """A folder of text files as one row per line: path, line_no, line."""
-    return file_lines(read_text_folder(spark, folder))
-
-
-def count_folder_lines(spark: SparkSession, folder: str) -> DataFrame:
-    """One row: readable files and their total number of lines (no rows exploded)."""
-    files = read_text_folder(spark, folder)
-    # Spark's file scans skip zero-length files, so the file count comes from the
-    # scan's file listing, which the driver holds anyway; lines come from the rows.
-    n_files = len(files.inputFiles())
-    return files.agg(
-        F.lit(n_files).cast("bigint").alias("n_files"),
-        F.coalesce(F.sum(F.size(split_lines("content"))), F.lit(0)).cast("bigint").alias("n_lines"),
+    """A folder of text files as one row per line: path below the folder, line_no, line."""
+    return TextFiles(spark, folder, root=folder).lines()
+
+
+def count_folder_lines(spark: SparkSession, paths: str | Sequence[str]) -> DataFrame:
+    """One row: the readable files below some paths or patterns, and their total number of lines.
+
+    Spark's scans pass over empty files; they are told by the difference between all files and those with content.
+    """
+    files = TextFiles(spark, paths, skip_unreadable=True)
+    every = spark.read.option("recursiveFileLookup", True).text(paths if isinstance(paths, str) else list(paths))
+    n_empty = len(set(every.inputFiles())) - files.find("binaryFile").count()
+    return files.line_counts().agg(
+        (F.count(F.lit(1)) + n_empty).alias("n_files"),
+        F.coalesce(F.sum("n_lines"), F.lit(0)).cast("bigint").alias("n_lines"),
     )
 
 

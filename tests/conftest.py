@@ -83,7 +83,7 @@ def duck(sql: str, tables_dir: str):
     import duckdb
 
     con = duckdb.connect()
-    for name in ("survey_responses", "text_files", "line_feed", "stop_lists"):
+    for name in ("survey_responses", "text_files", "line_feed", "stop_lists", "rating_changes", "ratings_copy"):
         path = os.path.join(tables_dir, f"{name}.parquet")
         if os.path.exists(path):
             con.execute(f"CREATE VIEW {name} AS SELECT * FROM read_parquet('{path}')")

@@ -17,7 +17,7 @@ from spark_tally.operators.revisions import latest_revision
 from spark_tally.plans import survey_jobs as sj
 from spark_tally.plans import text_jobs as tj
 from spark_tally.plans.time_use import survey
-from spark_tally.sources.text import parse_tuples, read_text_folder, tuple_line
+from spark_tally.sources.text import TextFiles, parse_tuples, tuple_line
 from spark_tally.streaming.sinks import merge_version
 
 
@@ -80,7 +80,7 @@ def test_file_names_come_back_as_they_are(spark, scratch):
     for name in names:
         with open(os.path.join(scratch, name), "w") as out:
             out.write(name)
-    rows = {r.path: r.content for r in read_text_folder(spark, scratch).collect()}
+    rows = {r.path: r.content for r in TextFiles(spark, scratch, root=scratch).whole().collect()}
     assert rows == {f"/{name}": name for name in names}
 
 

@@ -17,7 +17,7 @@ from spark_tally.operators.words import (
     word_count_with_stop_table,
 )
 from spark_tally.plans import text_jobs as tj
-from spark_tally.sources.text import parse_tuples, read_lines, read_text_folder, write_tuples
+from spark_tally.sources.text import TextFiles, parse_tuples, read_lines, write_tuples
 
 
 def java_split(s, seps=" "):
@@ -99,7 +99,7 @@ def test_folder_reader_keeps_bom_and_line_endings(spark, scratch):
         fh.write("﻿one\r\ntwo\rthree")
     with open(f"{scratch}/in/b.txt", "w", encoding="utf-8", newline="") as fh:
         fh.write("")
-    files = read_text_folder(spark, f"{scratch}/in")
+    files = TextFiles(spark, f"{scratch}/in", root=f"{scratch}/in").whole()
     got = file_lines(files).collect()
     same_rows(got, [("/sub/a.txt", 1, "﻿one"), ("/sub/a.txt", 2, "two"), ("/sub/a.txt", 3, "three")])
     assert tuple(tj.count_folder_lines(spark, f"{scratch}/in").first()) == (2, 3)
