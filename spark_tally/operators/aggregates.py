@@ -111,6 +111,12 @@ def predicate_share(df: DataFrame, predicate: Column, scale: float = 1.0) -> Dat
     )
 
 
+def seeded_number(row_key: Column, seed: int | str) -> Column:
+    """A number from 0 to 2^32 - 1 that any engine can recompute: the first eight hex digits of md5('<seed>:<key>')."""
+    digest = F.md5(F.concat(F.lit(f"{seed}:"), row_key.cast("string")))
+    return F.conv(F.substring(digest, 1, 8), 16, 10).cast("bigint")
+
+
 def sample_flag(row_key: Column, fraction: float, seed: int | str) -> Column:
     """True for rows in a reproducible sample of about ``fraction`` of the keys.
 
@@ -120,9 +126,7 @@ def sample_flag(row_key: Column, fraction: float, seed: int | str) -> Column:
     """
     if not 0 < fraction <= 1:
         raise ValueError("fraction must be in (0, 1]")
-    digest = F.md5(F.concat(F.lit(f"{seed}:"), row_key.cast("string")))
-    prefix = F.conv(F.substring(digest, 1, 8), 16, 10).cast("bigint")
-    return prefix < F.lit(fraction * TWO_TO_32)
+    return seeded_number(row_key, seed) < F.lit(fraction * TWO_TO_32)
 
 
 def sampled_share(

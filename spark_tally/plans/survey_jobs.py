@@ -302,7 +302,9 @@ def upsert_batches(
     split = f"{target}/incoming-{uuid.uuid4().hex}"
     source.withColumn("__batch", batch_col).write.partitionBy("__batch").parquet(split)
     incoming = spark.read.schema(StructType([*source.schema, StructField("__batch", StringType())])).parquet(split)
-    checks = incoming.groupBy("__batch").agg(F.count("*"), F.bit_xor(F.xxhash64(*map(_quote, source.columns))))
+    # A sum of hashes tells rows apart that come several times, where their exclusive or would cancel out.
+    hashes = F.xxhash64(*map(_quote, source.columns)).cast("decimal(38,0)")
+    checks = incoming.groupBy("__batch").agg(F.count("*"), F.xxhash64(F.sum(hashes)))
 
     known = read_if_written(spark, f"{target}/merged", record)
     done = known.collect() if known is not None else []  # a row per merged batch

@@ -16,6 +16,7 @@ from spark_tally.functions.time import wall_clock_micros
 from spark_tally.operators.lateness import flag_late
 from spark_tally.operators.aggregates import approx_quantiles, count_by_key, predicate_share
 from spark_tally.operators.keywords import file_keywords, trending_words
+from spark_tally.operators.sketches import daily_sketches, rolling_distinct
 from spark_tally.operators.words import (
     file_lines,
     heavy_hitters,
@@ -97,6 +98,13 @@ def distinct_words_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
 
 
+def rolling_vocabulary_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Approximate vocabulary of the last day, week and four weeks, answered from one written summary per day."""
+    target = fresh_folder(spark, "daily-words")
+    daily_sketches(feed(spark, tables_dir)).write.parquet(target)
+    return rolling_distinct(spark.read.schema("day date, sketch binary").parquet(target))
+
+
 def approx_words_per_feed_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Exact rows and approximate distinct words per feed, in one aggregation.
 

@@ -11,6 +11,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructField, StructType, TimestampNTZType, TimestampType
 
 from spark_tally.functions.survey import _quote
 from spark_tally.functions.time import wall_clock_text
@@ -48,11 +49,17 @@ def read_csv(spark: SparkSession, paths: str | Sequence[str], schema: str | None
 
     Empty fields are nulls.  Column names keep their case and file order
     (``df.columns``).  Inference costs one extra pass over the files; pass a schema
-    for production loads.
+    for production loads.  Times have no zone in the files and get none: they keep their
+    wall-clock value whatever the session's time zone.
     """
+    paths = list(paths) if not isinstance(paths, str) else paths
     reader = spark.read.option("header", True).option("timestampFormat", TIMESTAMP_FORMAT)
-    reader = reader.schema(schema) if schema else reader.option("inferSchema", True)
-    return reader.csv(list(paths) if not isinstance(paths, str) else paths)
+    if schema is None:
+        inferred = reader.option("inferSchema", True).csv(paths).schema
+        schema = StructType([
+            StructField(f.name, TimestampNTZType() if isinstance(f.dataType, TimestampType) else f.dataType) for f in inferred
+        ])
+    return reader.schema(schema).option("inferSchema", False).option("timestampNTZFormat", TIMESTAMP_FORMAT).csv(paths)
 
 
 def read_survey_csv(spark: SparkSession, paths: str | Sequence[str], schema: str = SURVEY_SCHEMA) -> DataFrame:

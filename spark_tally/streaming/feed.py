@@ -9,9 +9,10 @@ nor repeats a file, and writes its tables with the batch-keyed writers of
 Jobs:
 
 * :func:`run_word_count` -- running word counts, every delivered row counted, or
-  each line id once (``dedup=True``, ids kept in the streaming state store);
+  each line id once, by its first copy (``dedup=True``);
 * :func:`run_ingest` -- an append-only ingest log of the lines, merged per line id;
 * :func:`run_feed_totals` -- running rows, distinct lines and latest event time per feed;
+* :func:`run_sessions` -- bursts of activity per feed, which late lines lengthen or join;
 * :func:`run_watermark` -- splits rows into on-time rows and a quarantine of rows
   behind a two-hour event-time watermark, carrying the maximum across batches.
 
@@ -30,6 +31,7 @@ from pyspark.sql import functions as F
 
 from spark_tally.operators.lateness import flag_late, hour_window
 from spark_tally.operators.revisions import latest_revision
+from spark_tally.operators.sessions import GAP_MINUTES, merge_sessions, sessions_of
 from spark_tally.operators.words import word_count
 from spark_tally.streaming.sinks import (
     latest_version,
@@ -60,10 +62,11 @@ def feed_stream(spark: SparkSession, landing: str, files_per_batch: int = 1) ->
     )
 
 
-def run_until_caught_up(stream: DataFrame, process, checkpoint: str) -> None:
+def run_until_caught_up(stream: DataFrame, process, checkpoint: str, mode: str = "append") -> None:
     """Process everything available now in micro-batches, then stop."""
     query = (
         stream.writeStream.foreachBatch(process)
+        .outputMode(mode)
         .option("checkpointLocation", checkpoint)
         .trigger(availableNow=True)
         .start()
@@ -71,6 +74,29 @@ def run_until_caught_up(stream: DataFrame, process, checkpoint: str) -> None:
     query.awaitTermination()
 
 
+# ---------------------------------------------------------------- first copies
+
+
+def run_over_first_copies(spark: SparkSession, stream: DataFrame, state: str, columns: list[str], process) -> None:
+    """Call ``process(rows, batch_id)`` with each line id's first copy, in the batch in which the id first came.
+
+    The streaming state store keeps the first copy's ``columns`` per line id, and the times of the first and the last
+    batch that had the id.  A batch brings up all ids that came, new ones and those that came again.
+    """
+    ids = f"{state}/ids"
+    first = stream.withColumn("batch_time", F.current_timestamp()).groupBy("line_id").agg(
+        F.min_by(F.struct(*columns), "arrived_at").alias("copy"),
+        (F.min("batch_time") == F.max("batch_time")).alias("is_new"),
+    )
+
+    def pick(batch: DataFrame, batch_id: int) -> None:
+        write_batch_part(batch, ids, batch_id)  # read again below, so that the state is brought up to date once
+        new = spark.read.schema(batch.schema).parquet(f"{ids}/batch_id={batch_id}").where("is_new")
+        process(new.select("line_id", "copy.*"), batch_id)
+
+    run_until_caught_up(first, pick, f"{state}/checkpoint", mode="update")
+
+
 # ---------------------------------------------------------------- word counts
 
 
@@ -79,16 +105,16 @@ def run_word_count(
 ) -> DataFrame:
     """Keep a running word-count table; return its latest version (word, count)."""
     stream = feed_stream(spark, landing, files_per_batch)
-    if dedup:
-        # The state store remembers every line id seen, across restarts.
-        stream = stream.dropDuplicates(["line_id"])
     counts = f"{state}/counts"
 
     def process(batch: DataFrame, batch_id: int) -> None:
         delta = word_count(batch, "line")
         merge_version(spark, counts, batch_id, delta, ["word"], {"count": F.sum})
 
-    run_until_caught_up(stream, process, f"{state}/checkpoint")
+    if dedup:
+        run_over_first_copies(spark, stream, state, ["line"], process)
+    else:
+        run_until_caught_up(stream, process, f"{state}/checkpoint")
     return word_counts_table(spark, state)
 
 
@@ -162,6 +188,40 @@ def feed_totals(spark: SparkSession, state: str) -> DataFrame:
     )
 
 
+# ---------------------------------------------------------------- sessions
+
+
+SESSION_SCHEMA = "feed string, session_start timestamp_ntz, session_end timestamp_ntz, n_lines bigint"
+
+
+def run_sessions(
+    spark: SparkSession, landing: str, state: str, gap_minutes: int = GAP_MINUTES, files_per_batch: int = 1
+) -> DataFrame:
+    """Keep the sessions of every feed, however late its lines come; return them.
+
+    A batch writes the sessions of the feeds it has lines of anew: its own ones merged with those that stood before.
+    """
+    sessions = f"{state}/sessions"
+
+    def process(lines: DataFrame, batch_id: int) -> None:
+        own = sessions_of(lines, "feed", "event_time", gap_minutes)
+        standing = feed_sessions(spark, state, before=batch_id).join(lines.select("feed").distinct(), "feed", "left_semi")
+        write_batch_part(merge_sessions(own.unionByName(standing), "feed", gap_minutes), sessions, batch_id)
+
+    run_over_first_copies(spark, feed_stream(spark, landing, files_per_batch), state, ["feed", "event_time"], process)
+    return feed_sessions(spark, state)
+
+
+def feed_sessions(spark: SparkSession, state: str, before: int | None = None) -> DataFrame:
+    """The sessions table: for each feed, what the last batch with lines of it has written."""
+    parts = read_batch_parts(spark, f"{state}/sessions", f"{SESSION_SCHEMA}, batch_id int")
+    if parts is None:
+        return spark.createDataFrame([], SESSION_SCHEMA)
+    parts = parts if before is None else parts.where(F.col("batch_id") < before)
+    last = parts.groupBy("feed").agg(F.max("batch_id").alias("batch_id"))
+    return parts.join(last, ["feed", "batch_id"], "left_semi").drop("batch_id")
+
+
 # ---------------------------------------------------------------- watermark
 
 
@@ -247,6 +307,16 @@ SELECT feed, count(*) AS n_rows, count(DISTINCT line_id) AS n_lines, max(event_t
 FROM line_feed GROUP BY feed
 """
 
+FEED_SESSIONS_SQL = """
+SELECT feed, min(event_time) AS session_start, max(event_time) AS session_end, count(*) AS n_lines
+FROM (SELECT *, sum(apart) OVER (PARTITION BY feed ORDER BY event_time, line_id) AS session
+      FROM (SELECT *, CASE WHEN event_time <= lag(event_time) OVER (PARTITION BY feed ORDER BY event_time, line_id)
+                                              + INTERVAL 30 MINUTES THEN 0 ELSE 1 END AS apart
+            FROM (SELECT line_id, arg_min(feed, arrived_at) AS feed, arg_min(event_time, arrived_at) AS event_time
+                  FROM line_feed GROUP BY line_id) l) a) s
+GROUP BY feed, session
+"""
+
 # Every row with its lateness: more than two hours behind the greatest event time of
 # the rows that arrived strictly earlier (timestamps have microsecond precision).
 FLAGGED_ROWS_SQL = """
