@@ -37,6 +37,7 @@ TOKENIZER_FILE = "byte_bpe_50k.tiktoken"
 END = (0).to_bytes(4, "little")
 K1, B = 1.2, 0.75
 _KNOWN_WORDS = 200_000
+_SLICE_CHARS = 1_000_000
 _SPACE_RUN = re.compile(r" (?:\s|$)")
 _WORD_START = re.compile(r" (?=\S)")
 #: How the byte-level vocabulary splits a text before it merges bytes.
@@ -81,6 +82,26 @@ class TokenIds(dict):
         pieces = self.marks.split(text or "") if self.marks else [text or ""]
         return b"".join(self.added[p] if i % 2 else self.plain(p) for i, p in enumerate(pieces) if p)
 
+    def of_many(self, texts: list[str | None]) -> list[bytes]:
+        """The same for several texts, whose new words are encoded together."""
+        split = [(text or "").split(" ") for text in texts]
+        firsts = [words.pop(0) for words in split]
+        distinct = set().union(*split)
+        if len(self) + len(distinct) > _KNOWN_WORDS:
+            self.clear()
+        new = distinct.difference(self)
+        loose = {w for w in new if not w or w[0].isspace()}  # a space before them belongs to other white space
+        if len(new) > len(loose):
+            self.learn(list(new - loose))
+        found = []
+        for text, first, words in zip(texts, firsts, split):
+            if text and (any(mark in text for mark in self.added) or loose and not loose.isdisjoint(words)):
+                found.append(self.of(text))
+            else:
+                start = np.array(self.bpe.encode_ordinary(first), "<u4").tobytes()
+                found.append(start + b"".join(map(self.__getitem__, words)))
+        return found
+
     def plain(self, text: str) -> bytes:
         """Ids of a text without added tokens."""
         first, *rest = _WORD_START.split(text) if _SPACE_RUN.search(text) else text.split(" ")
@@ -144,13 +165,20 @@ def fill_windows(docs: list[np.ndarray], window: int, room: int) -> Iterator[tup
 
 
 def sketch_ranks(tokens: int) -> np.ndarray:
-    """Rank of each token id in ``SKETCH`` random orders in which rare tokens tend to come first.
+    """Ranks of each token id in ``SKETCH`` random orders in which rare tokens tend to come first.
 
     A byte-level vocabulary numbers its tokens by how early they were merged, so high ids are rare.
     """
     rarity = np.log1p(np.arange(tokens)) ** 3 + 1e-3
     draws = np.random.default_rng(0).exponential(size=(SKETCH, tokens)) / rarity
-    return draws.argsort(1).argsort(1).astype(np.uint32)
+    return np.ascontiguousarray(draws.argsort(1).argsort(1).astype(np.uint32).T)
+
+
+def text_slices(frame: pd.DataFrame, chars: int = _SLICE_CHARS) -> Iterator[pd.DataFrame]:
+    """The same rows in frames of about ``chars`` characters, so that what is built from one stays small."""
+    ends = frame["text"].str.len().fillna(0).cumsum() // chars
+    for _, rows in frame.groupby(ends, sort=False):
+        yield rows
 
 
 def _tokenize(tokenizer: str):
@@ -160,12 +188,12 @@ def _tokenize(tokenizer: str):
         encode = TokenIds(tokenizer)
         ranks = sketch_ranks(1 + max([len(encode.sizes), *(int.from_bytes(i, "little") for i in encode.added.values())]))
         row = TaskContext.get().partitionId() << 40
-        for frame in frames:
-            tokens = [encode.of(text) + END for text in frame["text"]]
-            places = []
-            for row, ids in enumerate(tokens, row + 1):
-                first = ranks[:, np.frombuffer(ids, "<u4")].min(1).astype(">u4")
-                places.append(first.tobytes() + row.to_bytes(8, "big"))
+        for frame in (part for whole in frames for part in text_slices(whole)):
+            tokens = [ids + END for ids in encode.of_many(frame["text"].to_list())]
+            starts = np.cumsum([0, *map(len, tokens[:-1])]) // 4
+            first = np.minimum.reduceat(ranks[np.frombuffer(b"".join(tokens), "<u4")], starts).astype(">u4")
+            places = [ranked.tobytes() + at.to_bytes(8, "big") for at, ranked in enumerate(first, row + 1)]
+            row += len(frame)
             ids = [None if pd.isna(doc) else int(doc) for doc in frame["doc_id"]]
             yield pd.DataFrame({"doc_id": pd.Series(ids, dtype=object), "tokens": tokens, "place": places})
 
