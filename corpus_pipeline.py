@@ -35,7 +35,9 @@ def without_toxic(spark: SparkSession, docs: DataFrame, tables_dir: str) -> Data
 
 def without_repeated_lines(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Take out lines seen before and count the characters of what is left."""
-    cleaned = remove_repeated_lines(docs).drop("removed_lines")
+    added = "removed_lines"
+    aside = added + "_" * max(map(len, docs.columns))  # where a column of that name in the documents is kept
+    cleaned = remove_repeated_lines(docs.withColumnRenamed(added, aside)).drop(added).withColumnRenamed(aside, added)
     if "n_chars" in docs.columns:
         cleaned = cleaned.withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType))
     return cleaned.select(docs.columns)

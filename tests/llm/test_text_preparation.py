@@ -322,7 +322,7 @@ def test_rare_words_score_by_their_own_counts(spark):
 
 
 def test_pipeline_stages_take_odd_and_empty_tables(spark, odd_tables):
-    docs = spark.read.parquet(f"{odd_tables}/documents.parquet").withColumn("removed", F.lit(1))
+    docs = spark.read.parquet(f"{odd_tables}/documents.parquet").withColumns({"removed": F.lit(1), "removed_lines": F.lit(2)})
     for name, stage in corpus_pipeline.STAGES:
         assert stage(spark, docs.limit(0), odd_tables).count() == 0, name
         got = stage(spark, docs, odd_tables)
