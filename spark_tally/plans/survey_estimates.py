@@ -1,4 +1,4 @@
-"""Estimates from the survey: confidence intervals, a regression, and totals from a weighted sample.
+"""Estimates from the survey: confidence intervals, a regression, sampled totals and calibrated weights.
 
 Every job takes the latest row of each respondent.
 """
@@ -8,7 +8,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from spark_tally.functions.survey import classify_columns, in_labor_force, is_employed, row_total
+from spark_tally.functions.survey import age_label, classify_columns, in_labor_force, is_employed, row_total, sex_label
+from spark_tally.operators.calibration import equal_shares
 from spark_tally.operators.regression import least_squares
 from spark_tally.operators.resampling import mean_intervals
 from spark_tally.operators.revisions import latest_revision
@@ -75,6 +76,24 @@ def sample_totals_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     return sample_totals(latest_revision(survey(spark, tables_dir)), fresh_folder(spark, "weighted-sample"))
 
 
+def calibrated_weights(df: DataFrame) -> DataFrame:
+    """Weights with which every diary day counts equally and sex and age groups keep their share of the population.
+
+    Respondents without a positive, finite weight are left out.
+    """
+    weight = F.col("tufinlwgt")
+    labelled = df.where((weight > 0) & (weight < float("inf"))).select(
+        "tucaseid", "tudiaryday", sex_label("tesex").alias("sex"), age_label("teage").alias("age"), "tufinlwgt"
+    )
+    balanced = equal_shares(labelled, "tufinlwgt", "tudiaryday", F.concat_ws(" ", "sex", "age"))
+    return labelled.select("tucaseid", "tudiaryday", "sex", "age", balanced.alias("weight"))
+
+
+def calibrated_weights_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every respondent's weight, corrected for days of the week that were surveyed more often than others."""
+    return calibrated_weights(latest_revision(survey(spark, tables_dir)))
+
+
 # ---------------------------------------------------------------- reference SQL (DuckDB)
 
 SAMPLE_TOTALS_SQL = """

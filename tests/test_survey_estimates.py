@@ -90,6 +90,20 @@ def test_sampled_totals_are_right_on_average(spark):
     assert len(everyone) == 300 and all(r.sample_weight == r.weight for r in everyone)
 
 
+def test_calibrated_weights_meet_both_sums_by_factors_of_days_and_groups(spark, folder, latest):
+    rows = se.calibrated_weights_job(spark, folder).toPandas().merge(latest[["tucaseid", "tufinlwgt"]], on="tucaseid")
+    assert len(rows) == (np.isfinite(latest.tufinlwgt) & (latest.tufinlwgt > 0)).sum()
+    days = rows.groupby("tudiaryday").weight.sum()
+    assert np.allclose(days, rows.tufinlwgt.sum() / len(days), rtol=1e-9)
+    groups = rows.groupby(["sex", "age"])
+    assert np.allclose(groups.weight.sum(), groups.tufinlwgt.sum(), rtol=1e-9)
+    factor = np.log(rows.weight / rows.tufinlwgt)
+    cells = rows.assign(factor=factor).pivot_table(index="tudiaryday", columns=["sex", "age"], values="factor", aggfunc=["min", "max"])
+    assert np.allclose(cells["min"], cells["max"])
+    two_way = cells["min"].to_numpy()
+    assert np.allclose(two_way - two_way[:1] - two_way[:, :1] + two_way[0, 0], 0, atol=1e-9)
+
+
 def test_rolling_vocabulary_is_within_five_percent(spark, folder):
     rows = spark.read.parquet(f"{folder}/line_feed.parquet").select("event_time", "line").collect()
     control, by_day = "".join(map(chr, range(33))), defaultdict(set)
