@@ -13,6 +13,8 @@ be short.
 from __future__ import annotations
 
 import base64
+import ctypes
+import gc
 import json
 import os
 import re
@@ -21,6 +23,8 @@ from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
+import pyarrow.compute as pc
 import tiktoken
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
@@ -37,7 +41,7 @@ TOKENIZER_FILE = "byte_bpe_50k.tiktoken"
 END = (0).to_bytes(4, "little")
 K1, B = 1.2, 0.75
 _KNOWN_WORDS = 200_000
-_SLICE_CHARS = 1_000_000
+_SLICE_BYTES = 1_000_000
 _SPACE_RUN = re.compile(r" (?:\s|$)")
 _WORD_START = re.compile(r" (?=\S)")
 #: How the byte-level vocabulary splits a text before it merges bytes.
@@ -174,34 +178,48 @@ def sketch_ranks(tokens: int) -> np.ndarray:
     return np.ascontiguousarray(draws.argsort(1).argsort(1).astype(np.uint32).T)
 
 
-def text_slices(frame: pd.DataFrame, chars: int = _SLICE_CHARS) -> Iterator[pd.DataFrame]:
-    """The same rows in frames of about ``chars`` characters, so that what is built from one stays small."""
-    ends = frame["text"].str.len().fillna(0).cumsum() // chars
-    for _, rows in frame.groupby(ends, sort=False):
-        yield rows
+def text_slices(batch: pa.RecordBatch, size: int = _SLICE_BYTES) -> Iterator[pa.RecordBatch]:
+    """The same rows in batches with about ``size`` bytes of text, so that what is built from one stays small."""
+    lengths = pc.fill_null(pc.binary_length(batch["text"]), 0).to_numpy(zero_copy_only=False)
+    slots = np.cumsum(lengths, dtype=np.int64) // size
+    cuts = [0, *(np.flatnonzero(np.diff(slots)) + 1).tolist(), len(slots)]
+    for start, end in zip(cuts, cuts[1:]):
+        if end > start:
+            yield batch.slice(start, end - start)
+
+
+def release_memory() -> None:
+    """Give what earlier tasks of this Python worker have freed back to the system, where the C library can do so."""
+    gc.collect()
+    pa.default_memory_pool().release_unused()
+    trim = getattr(ctypes.CDLL(None), "malloc_trim", None)
+    if trim:
+        trim(0)
 
 
 def _tokenize(tokenizer: str):
     """Per document its tokens and its place: the first ranks among its tokens, then its row."""
 
-    def tokenize(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    def tokenize(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        release_memory()
         encode = TokenIds(tokenizer)
         ranks = sketch_ranks(1 + max([len(encode.sizes), *(int.from_bytes(i, "little") for i in encode.added.values())]))
         row = TaskContext.get().partitionId() << 40
-        for frame in (part for whole in frames for part in text_slices(whole)):
-            tokens = [ids + END for ids in encode.of_many(frame["text"].to_list())]
+        for batch in (part for whole in batches for part in text_slices(whole)):
+            tokens = [ids + END for ids in encode.of_many(batch["text"].to_pylist())]
             starts = np.cumsum([0, *map(len, tokens[:-1])]) // 4
             first = np.minimum.reduceat(ranks[np.frombuffer(b"".join(tokens), "<u4")], starts).astype(">u4")
             places = [ranked.tobytes() + at.to_bytes(8, "big") for at, ranked in enumerate(first, row + 1)]
-            row += len(frame)
-            ids = [None if pd.isna(doc) else int(doc) for doc in frame["doc_id"]]
-            yield pd.DataFrame({"doc_id": pd.Series(ids, dtype=object), "tokens": tokens, "place": places})
+            row += len(tokens)
+            columns = [batch["doc_id"], pa.array(tokens, pa.binary()), pa.array(places, pa.binary())]
+            yield pa.RecordBatch.from_arrays(columns, names=["doc_id", "tokens", "place"])
 
     return tokenize
 
 
 def _pack(window: int, shard_tokens: int):
     def pack(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        release_memory()
         sequence, room = TaskContext.get().partitionId() << 40, window
 
         def packed(ids: list, texts: list[bytes]) -> pd.DataFrame:
@@ -247,7 +265,7 @@ def pack_documents(
     schema = "doc_id long, start long, length long, ids_crc32 long, doc_tokens long, sequence_id long, offset long"
     rows = docs.select(F.col("doc_id").cast("long"), "text")
     # Stored, because Spark reads the places once for the bounds of the ranges and once to deal out the rows.
-    tokenized = stored(rows.mapInPandas(_tokenize(tokenizer), "doc_id long, tokens binary, place binary"), "tokens")
+    tokenized = stored(rows.mapInArrow(_tokenize(tokenizer), "doc_id long, tokens binary, place binary"), "tokens")
     alike = tokenized.repartitionByRange("place").sortWithinPartitions("place")
     return alike.select("doc_id", "tokens").mapInPandas(_pack(window, shard_tokens), schema)
 
