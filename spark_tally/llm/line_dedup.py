@@ -1,230 +1,330 @@
 """Remove lines that repeat, nearly or exactly, an earlier line of any document.
 
-Lines are sets of five-word shingles, and two lines match at a Jaccard similarity of 0.8 or
-more.  This is an exact set-similarity join.  The shingles of each line are ordered by rarity,
-judged by the corpus frequency of their words, so that matching lines share one of their first
-few shingles (the prefix filter).  Lines that meet in a shingle are candidates if their
-lengths are close enough (length filter) and the shared shingle's place leaves room for
-enough overlap (positional filter); candidates are verified on all their shingles.
-
-Only the prefixes of distinct lines are shuffled first; the full sets follow just for
-lines that share a prefix shingle with another line.  Where many lines meet in one shingle,
-each line is compared with those not yet matched, so a family of near copies takes linear time.
+A line is the set of its lower-case words, and two lines match at a Jaccard similarity of 0.8 or
+more.  This is an exact set-similarity join.  The words of each line are ordered by rarity in
+the corpus, so that matching lines share one of their first few words (the prefix filter).  Lines that
+meet in such a word are compared if their sizes are close enough (length filter) and the word's
+place leaves room for enough overlap (positional filter), and verified on all their words.
+
+Each line's set is built once and stored, in blocks of many lines at a time.  Lines of equal sets are
+one line from then on.  Before any set is moved, lines without a partner are sorted out by 128 parity bits
+each: two sets differ in at least as many words as these differ in bits.  A word that very many lines
+share is spread over tasks by pairs of parts.
+
+Words are told apart by 64 bits where sets are equal and by 32 bits where they are compared.
 """
 
 from __future__ import annotations
 
 import math
 from collections.abc import Iterator
+from functools import cache
 from itertools import chain
 
 import numpy as np
 import pandas as pd
-import xxhash
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from spark_tally.llm.shingles import WordHashes, shingle_keys, slices, word_counts, words_of
 from spark_tally.llm.tables import stored
 from spark_tally.session import read_table
 
-SHINGLE_WORDS = 5
 SIMILARITY = 0.8
-FREQUENT_SHARE = 1e-5
-GROUP_ROWS = 50_000
-FILTER_BITS = 1 << 23
+GROUP_ROWS = 8_192
+BLOCK_CHARS = 250_000
+KNOWN_LINES = 500_000
+BUCKET_BITS = 18
+BASE = 0x9E3779B97F4A7C15
 
+LINES = "doc_id long, version long, at int, line long, low long, high long, words array<int>"
 
-def prefix_length(count: int, least: float) -> int:
-    """How many of a line's rarest shingles are enough to meet every matching line."""
-    return count - math.ceil(least * count - 1e-9) + 1
 
+@cache
+def _word_characters() -> np.ndarray:
+    """For every code point, whether words are made of it: letters, digits and the underscore."""
+    return np.fromiter((chr(c).isalnum() or c == ord("_") for c in range(0x110000)), bool, 0x110000)
 
-def frequent_words(docs: DataFrame, share: float = FREQUENT_SHARE) -> dict[str, int]:
-    """Counts of the words that make up at least ``share`` of the corpus: at most 1 / share words."""
-    counts = stored(word_counts(docs), "words")
-    total = counts.agg(F.sum("n")).first()[0] or 0
-    return {r.word: r.n for r in counts.where(F.col("n") >= share * total).collect()}
 
+@cache
+def _powers(base: int, bits: int) -> np.ndarray:
+    """The powers 0 to 2**bits - 1 of ``base``, modulo 2**64."""
+    factors = np.full(1 << bits, base, np.uint64)
+    factors[0] = 1
+    return np.multiply.accumulate(factors)
 
-class LineSets:
-    """Turns lines into shingle sets, rarest shingle first."""
 
-    def __init__(self, frequent: dict[str, int], size: int):
-        self.hashes, self.size = WordHashes(), size
-        self.weight = {w: math.log1p(n) for w, n in frequent.items()}
+def _mixed(numbers: np.ndarray) -> np.ndarray:
+    numbers = (numbers ^ (numbers >> np.uint64(32))) * np.uint64(BASE)
+    return numbers ^ (numbers >> np.uint64(29))
 
-    def of(self, line: str) -> np.ndarray:
-        """Distinct shingles by rising frequency of their words, ties by number; none for short lines."""
-        words = words_of(line)
-        keys = shingle_keys(self.hashes.of(words), self.size)
-        if len(keys) < 2:
-            return keys
-        known = self.weight.get
-        sums = np.cumsum([0.0, *(known(w, 0.0) for w in words)])
-        common = np.round(sums[self.size :] - sums[: -self.size], 3)
-        keys, first = np.unique(keys, return_index=True)
-        return keys[np.argsort(common[first], kind="stable")]
 
+def word_numbers(lines: list[str]) -> tuple[np.ndarray, np.ndarray]:
+    """(number, index of its line) of every word of ``lines``, in order; equal words have equal numbers.
 
-def _lines(text: str | None) -> list[tuple[int, str, int]]:
-    """(place, line, number of the line's text) for each line; equal lines have equal numbers."""
-    lines = enumerate((text or "").split("\n"))
-    return [(i, x, xxhash.xxh64_intdigest(x.strip().encode("utf-8", "surrogatepass"))) for i, x in lines if x]
+    The number is a polynomial in the word's characters, taken from running sums over the whole block.
+    """
+    codes = np.frombuffer("\n".join(lines).lower().encode("utf-32-le", "surrogatepass"), np.uint32)
+    edges = np.flatnonzero(np.diff(_word_characters()[codes], prepend=False, append=False))
+    starts, ends = edges[::2], edges[1::2]
+    bits = len(codes).bit_length()
+    sums = np.concatenate([np.zeros(1, np.uint64), np.cumsum(codes * _powers(BASE, bits)[: len(codes)], dtype=np.uint64)])
+    numbers = (sums[ends] - sums[starts]) * _powers(pow(BASE, -1, 1 << 64), bits)[starts]
+    return _mixed(numbers), np.searchsorted(np.flatnonzero(codes == ord("\n")), starts)
+
+
+def _blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[list, list, list, list[str]]]:
+    """The lines of all texts as lists (doc_id, version, place in the text, line), a bounded number of characters at a time."""
+    block, chars = ([], [], [], []), 0
+    for batch in batches:
+        names = batch.schema.names
+        ids, versions = (batch.column(names.index(c)).to_pylist() for c in ("doc_id", "version"))
+        for doc, version, text in zip(ids, versions, batch.column(names.index("text"))):
+            for at, line in enumerate((text.as_py() or "").split("\n")):
+                for values, value in zip(block, (doc, version, at, line)):
+                    values.append(value)
+                chars += len(line) + 1
+                if chars >= BLOCK_CHARS:
+                    yield block
+                    block, chars = ([], [], [], []), 0
+    if chars:
+        yield block
+
+
+def _count_buckets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    counts = np.zeros(1 << BUCKET_BITS, np.int64)
+    for *_, lines in _blocks(batches):
+        numbers, _ = word_numbers(lines)
+        counts += np.bincount((numbers >> np.uint64(64 - BUCKET_BITS)).astype(np.int64), minlength=len(counts))
+    found = np.flatnonzero(counts)
+    yield pa.RecordBatch.from_arrays([pa.array(found.astype(np.int32)), pa.array(counts[found])], ["bucket", "n"])
+
+
+def word_frequencies(texts: DataFrame) -> np.ndarray:
+    """How many words of the corpus fall into each of 2**18 buckets; a word is as rare as its bucket."""
+    counts = texts.mapInArrow(_count_buckets, "bucket int, n long").groupBy("bucket").agg(F.sum("n").alias("n")).toPandas()
+    frequencies = np.zeros(1 << BUCKET_BITS, np.int64)
+    frequencies[counts["bucket"]] = counts["n"]
+    return frequencies
+
+
+def _line_sets(frequencies: np.ndarray, least: float):
+    """Rows of LINES for every line with a word.
+
+    The words come rarest first.  They are left out if the task has already given them for an equal line, or
+    if the line is so short that only equal sets reach the similarity.
+    """
 
+    def rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        known = set()
+        for docs, versions, places, lines in _blocks(batches):
+            numbers, line = word_numbers(lines)
+            if not len(numbers):
+                continue
+            rarity = frequencies[(numbers >> np.uint64(64 - BUCKET_BITS)).astype(np.int64)]
+            order = np.lexsort((numbers, rarity, line))
+            numbers, line = numbers[order], line[order]
+            new = np.ones(len(line), bool)
+            new[1:] = (line[1:] != line[:-1]) | (numbers[1:] != numbers[:-1])
+            numbers, line = numbers[new], line[new]
+            kept, starts, sizes = np.unique(line, return_index=True, return_counts=True)
+            keys = _mixed(np.add.reduceat(_mixed(numbers), starts)).view(np.int64)
+            bits = np.uint64(1) << (numbers & np.uint64(63))
+            upper = (numbers & np.uint64(64)) > 0
+            low, high = (np.bitwise_xor.reduceat(np.where(part, bits, np.uint64(0)), starts) for part in (~upper, upper))
+            wanted = sizes >= least * (sizes + 1) - 1e-9
+            for i, key in enumerate(keys.tolist()):
+                if key in known:
+                    wanted[i] = False
+                elif wanted[i]:
+                    known.add(key)
+            if len(known) > KNOWN_LINES:
+                known = set()
+            words = (numbers[np.repeat(wanted, sizes)] >> np.uint64(8)).astype(np.uint32).view(np.int32)
+            offsets = np.concatenate([[0], np.cumsum(sizes * wanted)]).astype(np.int32)
+            own = kept.tolist()
+            yield pa.RecordBatch.from_arrays(
+                [
+                    pa.array([docs[i] for i in own], pa.int64()),
+                    pa.array([versions[i] for i in own], pa.int64()),
+                    pa.array([places[i] for i in own], pa.int32()),
+                    pa.array(keys),
+                    pa.array(low.view(np.int64)),
+                    pa.array(high.view(np.int64)),
+                    pa.ListArray.from_arrays(pa.array(offsets), pa.array(words)),
+                ],
+                ["doc_id", "version", "at", "line", "low", "high", "words"],
+            )
 
-def _signed(values) -> np.ndarray:
-    return np.array(values, np.uint64).view(np.int64)
+    return rows
 
 
-def _prefixes(sets: LineSets, least: float):
-    """Rows (line, shingle) for the prefix of each distinct line of a batch."""
+def with_partner(rows: pd.DataFrame, least: float) -> np.ndarray:
+    """Which rows, sorted by group and size, may match another one of their group, by size and parity bits."""
+    group, size, low, high = (rows[c].to_numpy() for c in ("group", "size", "low", "high"))
+    found, step, at = np.zeros(len(rows), bool), 0, np.arange(len(rows))
+    while len(at):
+        step += 1
+        at = at[at + step < len(rows)]
+        at = at[(group[at + step] == group[at]) & (size[at] >= least * size[at + step] - 1e-9)]
+        other = at + step
+        apart = np.bitwise_count(low[at] ^ low[other]).astype(int) + np.bitwise_count(high[at] ^ high[other])
+        close = apart <= (1 - least) / (1 + least) * (size[at] + size[other]) + 1e-9
+        found[at[close]] = found[other[close]] = True
+    return found
 
-    def rows(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for frame in slices(frames):
-            prefixes = {}
-            for text in frame["text"]:
-                for _, line, key in _lines(text):
-                    if key not in prefixes:
-                        own = sets.of(line)
-                        prefixes[key] = own[: prefix_length(len(own), least)]
-            lines = np.repeat(_signed(list(prefixes)), [len(p) for p in prefixes.values()])
-            shingles = np.concatenate([np.empty(0, np.uint64), *prefixes.values()]).view(np.int64)
-            yield pd.DataFrame({"line": lines, "shingle": shingles})
 
-    return rows
+def _partners(least: float):
+    """Rows (word, line) of those that may match another one of their word and part; rows come sorted by these."""
 
+    def search(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        held = pd.DataFrame()
+        for frame in chain(frames, [None]):
+            rows = held if frame is None else pd.concat([held, frame], ignore_index=True)
+            if rows.empty:
+                continue
+            new = (rows[["word", "part"]].diff() != 0).any(axis=1).to_numpy()
+            end = len(rows) if frame is None else np.flatnonzero(new)[-1]  # the last group may go on
+            held, rows = rows.iloc[end:], rows.iloc[:end].assign(group=np.cumsum(new)[:end])
+            rows = rows.iloc[np.lexsort((rows["size"], rows["group"]))]
+            yield rows.loc[with_partner(rows, least), ["word", "line"]]
+
+    return search
 
-def _places(sets: LineSets, suspects: np.ndarray):
-    """Rows (doc_id, version, at, line) of all lines long enough to match, with the sets of suspects."""
 
-    def rows(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for frame in slices(frames):
-            out = []
-            for doc, version, text in zip(frame["doc_id"], frame["version"], frame["text"]):
-                for at, line, key in _lines(text):
-                    own = sets.of(line).tobytes() if suspects[key % len(suspects)] else None
-                    if own or own is None and len(words_of(line)) >= sets.size:
-                        out.append((doc, version, at, key, own))
-            yield pd.DataFrame(out, columns=["doc_id", "version", "at", "line", "shingles"]).assign(
-                line=lambda f: _signed(f["line"].to_list())
-            ).astype({"doc_id": object})
+def _possible_matches(lines: DataFrame, least: float, most: int) -> DataFrame:
+    """Rows (word, line): distinct lines that meet a possible match in one of their rarest words.
 
-    return rows
+    A word with more than ``most`` lines is split into parts, and every two parts meet in a group of their own.
+    """
+    size = F.size("words")
+    prefix = (size - F.ceil(least * size - F.lit(1e-9)) + 1).cast("int")
+    meetings = (
+        lines.where(size > 0)
+        .select("line", "low", "high", size.alias("size"), F.explode(F.slice("words", 1, prefix)).alias("word"))
+        .repartition("word")
+        .distinct()
+        .withColumn("n", F.count("*").over(Window.partitionBy("word")))
+        .where("n > 1")
+    )
+    columns = ["word", "part", "line", "low", "high", "size"]
+    few = meetings.where(F.col("n") <= most).withColumn("part", F.lit(0).cast("long")).select(columns)
+    parts, other = F.ceil(2 * F.col("n") / most), F.col("other")
+    own = F.pmod(F.xxhash64("line"), parts)
+    crowded = (
+        meetings.where(F.col("n") > most)
+        .select("*", F.explode(F.sequence(F.lit(0).cast("long"), parts - 1)).alias("other"))
+        .withColumn("part", F.least(own, other) * parts + F.greatest(own, other))
+        .select(columns)
+        .repartition("word", "part")
+    )
+    search, schema = _partners(least), "word int, line long"
+    found = [rows.sortWithinPartitions("word", "part").mapInPandas(search, schema) for rows in (few, crowded)]
+    return stored(found[0].union(found[1]), "partners")
 
 
 def _matches(one: tuple, other: tuple, least: float) -> bool:
-    """Whether two (spot of the shared shingle, set) pairs reach the similarity."""
+    """Whether two (place of the shared word, set) pairs reach the similarity."""
     (i, a), (j, b) = one, other
     fewest = least / (1 + least) * (len(a) + len(b)) - 1e-9
     if min(len(a), len(b)) < least * max(len(a), len(b)) - 1e-9:
         return False  # length filter
     if min(i, j) + min(len(a) - i, len(b) - j) < fewest:
-        return False  # positional filter: what can be shared before and from the common shingle on
+        return False  # positional filter: what can be shared before and from the common word on
     return len(a & b) >= fewest
 
 
 def _later_matches(least: float, most: int):
-    """Per shingle, in order of first place: the lines that match an earlier one.
+    """Per word, in order of first place: the lines that match an earlier one.
 
-    At most ``most`` lines of a shingle are held at once.  Those behind them are compared with
+    At most ``most`` lines of a word are held at once.  Those behind them are compared with
     the held ones and passed on, to be compared with each other in the next run.
     """
 
     def search(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        shingle, heads, matched = None, [], []
+        word, heads, matched = None, [], []
         for frame in frames:
             hit, again = [], []
-            for key, packed in zip(frame["shingle"], frame["shingles"]):
-                if key != shingle:
-                    shingle, heads, matched = key, [], []
-                own = np.frombuffer(packed, np.int64)
+            for key, own in zip(frame["word"], frame["words"]):
+                if key != word:
+                    word, heads, matched = key, [], []
                 this = (int(np.flatnonzero(own == key)[0]), set(own.tolist()))
                 found = any(_matches(x, this, least) for x in chain(heads, matched))
                 hit.append(found)
                 again.append(len(heads) + len(matched) >= most)
                 if not again[-1]:
                     (matched if found else heads).append(this)
-            yield frame.assign(hit=hit, again=again)[["shingle", "line", "hit", "again"]]
+            yield frame.assign(hit=hit, again=again)[["word", "line", "hit", "again"]]
 
     return search
 
 
-def _repeats(shared: DataFrame, firsts: DataFrame, least: float, most: int) -> DataFrame:
-    """Distinct lines that match an earlier line; ``shared`` has the lines that meet in each shingle."""
+def _repeats(shared: DataFrame, sets: DataFrame, least: float, most: int) -> DataFrame:
+    """Distinct lines that match an earlier line; ``shared`` has the lines that meet in each word."""
     found = None
     while True:
         rows = (
-            shared.join(firsts, "line")
-            .repartition("shingle")
-            .sortWithinPartitions("shingle", "first", "line")
-            .select("shingle", "line", "shingles")
+            shared.join(sets, "line")
+            .repartition("word")
+            .sortWithinPartitions("word", "first", "line")
+            .select("word", "line", "words")
         )
         out = stored(
-            rows.mapInPandas(_later_matches(least, most), "shingle long, line long, hit boolean, again boolean"),
+            rows.mapInPandas(_later_matches(least, most), "word int, line long, hit boolean, again boolean"),
             "matches",
         )
         hits = out.where("hit").select("line")
         found = hits if found is None else found.union(hits)
-        shared = out.where("again").select("shingle", "line")
+        shared = out.where("again").select("word", "line")
         if shared.isEmpty():
             return found.distinct()
 
 
-def _meetings(prefixes: DataFrame) -> DataFrame:
-    """Rows (shingle, line) of the shingles that two or more distinct lines have in their prefixes.
+def _one_word_per_family(meetings: DataFrame) -> DataFrame:
+    """Of words (word, line) in which the same lines meet, keep one, so that each family is compared about once.
 
-    Lines of a family share many shingles.  Of shingles with the same lines one is kept, told by the
-    lines' number and combined hash, so that each family is compared about once.
+    Words with the same lines are told by the lines' number and combined hashes.
     """
-    lines = Window.partitionBy("shingle")
+    lines = Window.partitionBy("word")
     return (
-        prefixes.repartition("shingle")
-        .distinct()
+        meetings.distinct()
         .select("*", F.count("*").over(lines).alias("n"), F.sum(F.xxhash64("line") % 2**40).over(lines).alias("sign"),
                 F.bit_xor(F.xxhash64("line")).over(lines).alias("mix"))
-        .where("n > 1")
         .groupBy("n", "sign", "mix", "line")
-        .agg(F.min("shingle").alias("shingle"))
-        .select("shingle", "line")
+        .agg(F.min("word").alias("word"))
+        .select("word", "line")
     )
 
 
-def remove_repeated_lines(
-    docs: DataFrame, size: int = SHINGLE_WORDS, least: float = SIMILARITY, group_rows: int = GROUP_ROWS
-) -> DataFrame:
+def remove_repeated_lines(docs: DataFrame, least: float = SIMILARITY, group_rows: int = GROUP_ROWS) -> DataFrame:
     """Return all rows and columns of ``docs``, without the lines of ``text`` that match an earlier line.
 
     The column ``removed_lines`` is added (and replaces one of that name): the places, from 0,
     of the lines taken out.  Documents are ordered by ``doc_id``, nulls last, and lines by
-    place.  Lines of fewer than five words stay, as they say too little.  Rows of equal id and
+    place.  Lines without a word, such as rulers and brackets, stay.  Rows of equal id and
     text are one document: each loses the same lines.  Null texts stay null, and a text
     all of whose lines are repeats becomes empty.
     """
     texts = docs.select(F.col("doc_id").cast("long"), F.xxhash64("text").alias("version"), "text")
-    sets = LineSets(frequent_words(texts), size)
-    prefixes = texts.select("text").mapInPandas(_prefixes(sets, least), "line long, shingle long")
-    shared = stored(_meetings(prefixes), "shared")
-    suspects = np.zeros(FILTER_BITS, bool)
-    slots = shared.select(F.expr(f"pmod(line, {FILTER_BITS})").cast("int").alias("slot")).distinct()
-    suspects[[r.slot for r in slots.toLocalIterator()]] = True  # a fixed size, however many lines
-    places = stored(
-        texts.mapInPandas(
-            _places(sets, suspects), "doc_id long, version long, at int, line long, shingles binary"
-        ),
-        "places",
-    )
+    lines = stored(texts.mapInArrow(_line_sets(word_frequencies(texts), least), LINES), "lines")
     place = F.struct(F.col("doc_id").isNull().alias("none"), "doc_id", "version", "at")
-    firsts = stored(
-        places.groupBy("line").agg(F.min(place).alias("first"), F.count("*").alias("n"), F.max("shingles").alias("shingles")),
-        "firsts",
+    firsts = stored(lines.groupBy("line").agg(F.min(place).alias("first"), F.count("*").alias("n")), "firsts")
+    shared = stored(_one_word_per_family(_possible_matches(lines, least, group_rows)), "shared")
+    sets = stored(
+        lines.where(F.size("words") > 0)
+        .select("line", "words")
+        .join(shared.select("line").distinct(), "line")
+        .groupBy("line")
+        .agg(F.first("words").alias("words"))
+        .join(firsts.select("line", "first"), "line"),
+        "sets",
     )
-    repeats = _repeats(shared, firsts, least, group_rows).withColumn("repeat", F.lit(True))
+    repeats = _repeats(shared, sets, least, group_rows).withColumn("repeat", F.lit(True))
     decided = stored(
         firsts.join(repeats, "line", "left").where("n > 1 or repeat").select("line", "first", "repeat"), "decided"
     )
     drops = (
-        places.select("doc_id", "version", "at", "line", place.alias("place"))
+        lines.select("doc_id", "version", "at", "line", place.alias("place"))
         .join(decided, "line")
         .where(F.col("repeat") | (F.col("place") > F.col("first")))
         .groupBy("doc_id", "version")

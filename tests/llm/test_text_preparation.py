@@ -81,17 +81,16 @@ def test_simhash_equals_sparks_own_hash_of_one_shingle(spark):
 
 
 def similar_before(texts):
-    """Places of lines whose five-word shingles match those of an earlier line, by trying all pairs."""
+    """Places of lines whose words match those of an earlier line, by trying all pairs."""
     seen, found = [], []
     for text in texts:
         own = []
         for at, line in enumerate((text or "").split("\n")):
-            words = words_of(line)
-            shingles = set(zip(*(words[i:] for i in range(5))))
-            if shingles and any(len(shingles & s) >= 0.8 * len(shingles | s) for s in seen):
+            words = set(words_of(line))
+            if words and any(len(words & s) >= 0.8 * len(words | s) for s in seen):
                 own.append(at)
-            if shingles:
-                seen.append(shingles)
+            if words:
+                seen.append(words)
         found.append(own)
     return found
 
@@ -103,7 +102,7 @@ def test_line_dedup_matches_brute_force_also_in_small_groups(spark, group_rows):
         lines = [prose(rng.randint(0, 12), rng.choice([3, 20, 60])).split() for _ in range(4)]
         for line in lines:
             line[rng.randrange(len(line))] = rng.choice(["changed", line[0]])
-        texts.append("\n".join(map(" ".join, lines)))
+        texts.append("\n".join([*map(" ".join, lines), rng.choice(["Read more!", "* * *", "ÉTÉ — ça", "read, MORE"])]))
     docs = documents(spark, ODD + texts)
     rows = line_dedup.remove_repeated_lines(docs, group_rows=group_rows).orderBy("doc_id").collect()
     expected = similar_before(ODD + texts)
@@ -114,6 +113,22 @@ def test_line_dedup_matches_brute_force_also_in_small_groups(spark, group_rows):
         assert row.text == (text if text is None else kept)
 
 
+def test_unlike_lines_that_share_a_word_are_compared_in_parts(spark):
+    lines = [f"{prose(i, 9)} {prose(i % 50, 3)}" for i in range(3_000)]
+    lines += [x + " more" for x in lines[::100]]
+    docs = documents(spark, ["\n".join(lines[i : i + 10]) for i in range(0, len(lines), 10)])
+    rows = line_dedup.remove_repeated_lines(docs, group_rows=16).orderBy("doc_id").collect()
+    assert [len(r.removed_lines) for r in rows] == [0] * 300 + [10] * 3
+
+
+def test_words_of_lines_are_numbered_as_the_word_pattern_finds_them():
+    lines = ["Ab ab, AB_1", "", "—", "naïve NAÏVE\r", "\u0130x \ud800 x", "ab"]
+    numbers, at = line_dedup.word_numbers(lines)
+    words = [(i, w) for i, line in enumerate(lines) for w in words_of(line)]
+    assert at.tolist() == [i for i, _ in words]
+    assert len(set(numbers.tolist())) == len({w for _, w in words}) == len(set(zip(numbers.tolist(), [w for _, w in words])))
+
+
 @pytest.mark.parametrize("block_chars", [16_000_000, 200])
 def test_leaks_are_found_in_long_texts_and_near_misses_are_not(spark, block_chars):
     items = [prose(100 + i, 30) for i in range(8)] + [None, "", "too short"]
