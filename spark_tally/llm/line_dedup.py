@@ -115,14 +115,18 @@ def _line_sets(frequencies: np.ndarray, least: float):
     if the line is so short that only equal sets reach the similarity.
     """
 
+    ranks = np.empty(len(frequencies), np.uint64)
+    ranks[np.argsort(frequencies, kind="stable")] = np.arange(len(frequencies), dtype=np.uint64) << np.uint64(28)
+
     def rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         known = set()
         for docs, versions, places, lines in _blocks(batches):
             numbers, line = word_numbers(lines)
             if not len(numbers):
                 continue
-            rarity = frequencies[(numbers >> np.uint64(64 - BUCKET_BITS)).astype(np.int64)]
-            order = np.lexsort((numbers, rarity, line))
+            # One sort by line (a block has fewer than 2**18), rarity and the word's last 28 bits.
+            rank = ranks[(numbers >> np.uint64(64 - BUCKET_BITS)).astype(np.int64)]
+            order = np.argsort(line.astype(np.uint64) << np.uint64(46) | rank | numbers & np.uint64((1 << 28) - 1))
             numbers, line = numbers[order], line[order]
             new = np.ones(len(line), bool)
             new[1:] = (line[1:] != line[:-1]) | (numbers[1:] != numbers[:-1])
@@ -174,12 +178,19 @@ def with_partner(rows: pd.DataFrame, least: float) -> np.ndarray:
     return found
 
 
-def _partners(least: float):
-    """Rows (word, line) of those that may match another one of their word and part; rows come sorted by these."""
+def _partners(least: float, most: float):
+    """The rows that may match another one of their word and part; rows come sorted by these.
+
+    Rows of a word with more than ``most`` lines are all passed on.
+    """
 
     def search(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         held = pd.DataFrame()
         for frame in chain(frames, [None]):
+            if frame is not None:
+                crowded = frame["n"] > most
+                yield frame[crowded]
+                frame = frame[~crowded]
             rows = held if frame is None else pd.concat([held, frame], ignore_index=True)
             if rows.empty:
                 continue
@@ -187,7 +198,7 @@ def _partners(least: float):
             end = len(rows) if frame is None else np.flatnonzero(new)[-1]  # the last group may go on
             held, rows = rows.iloc[end:], rows.iloc[:end].assign(group=np.cumsum(new)[:end])
             rows = rows.iloc[np.lexsort((rows["size"], rows["group"]))]
-            yield rows.loc[with_partner(rows, least), ["word", "line"]]
+            yield rows[with_partner(rows, least)].drop(columns="group")
 
     return search
 
@@ -206,21 +217,21 @@ def _possible_matches(lines: DataFrame, least: float, most: int) -> DataFrame:
         .distinct()
         .withColumn("n", F.count("*").over(Window.partitionBy("word")))
         .where("n > 1")
+        .select("word", F.lit(0).cast("long").alias("part"), "line", "low", "high", "size", "n")
     )
-    columns = ["word", "part", "line", "low", "high", "size"]
-    few = meetings.where(F.col("n") <= most).withColumn("part", F.lit(0).cast("long")).select(columns)
+    first = stored(meetings.sortWithinPartitions("word").mapInPandas(_partners(least, most), meetings.schema), "partners")
     parts, other = F.ceil(2 * F.col("n") / most), F.col("other")
     own = F.pmod(F.xxhash64("line"), parts)
-    crowded = (
-        meetings.where(F.col("n") > most)
+    pairs = (
+        first.where(F.col("n") > most)
         .select("*", F.explode(F.sequence(F.lit(0).cast("long"), parts - 1)).alias("other"))
         .withColumn("part", F.least(own, other) * parts + F.greatest(own, other))
-        .select(columns)
+        .select(meetings.columns)
         .repartition("word", "part")
+        .sortWithinPartitions("word", "part")
     )
-    search, schema = _partners(least), "word int, line long"
-    found = [rows.sortWithinPartitions("word", "part").mapInPandas(search, schema) for rows in (few, crowded)]
-    return stored(found[0].union(found[1]), "partners")
+    second = pairs.mapInPandas(_partners(least, math.inf), meetings.schema)
+    return first.where(F.col("n") <= most).union(second).select("word", "line")
 
 
 def _matches(one: tuple, other: tuple, least: float) -> bool:
