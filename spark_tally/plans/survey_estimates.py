@@ -8,8 +8,17 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from spark_tally.functions.survey import age_label, classify_columns, in_labor_force, is_employed, row_total, sex_label
+from spark_tally.functions.survey import (
+    activity_columns,
+    age_label,
+    classify_columns,
+    in_labor_force,
+    is_employed,
+    row_total,
+    sex_label,
+)
 from spark_tally.operators.calibration import equal_shares
+from spark_tally.operators.neighbours import MISSING, nearest_complete
 from spark_tally.operators.regression import least_squares
 from spark_tally.operators.resampling import mean_intervals
 from spark_tally.operators.revisions import latest_revision
@@ -110,3 +119,29 @@ SELECT survey_year, count(*) AS n_sampled, sum(sample_weight) AS population,
        sum(CASE WHEN telfs >= 1 AND telfs < 3 THEN sample_weight ELSE 0 END) AS employed
 FROM drawn GROUP BY survey_year
 """
+
+
+def filled_diaries(df: DataFrame, target: str) -> DataFrame:
+    """Fill missing minutes from the complete respondent whose day was most alike, and write the table to ``target``.
+
+    Returns a row per filled cell: tucaseid, column_name, minutes, donor_id, distance.  A cell is missing if it is null
+    or negative.  Without a complete respondent nothing is filled.
+    """
+    names = activity_columns(df.columns)
+    cells = F.array(*[F.when(F.col(c) >= 0, F.col(c)).otherwise(MISSING) for c in names])
+    donors = nearest_complete(df.select(F.col("tucaseid").alias("id"), cells.alias("cells"))).checkpoint()
+    given = donors.select(F.col("id").alias("tucaseid"), F.col("donor").alias("__donor"))
+    minutes = {c: F.when(F.col(c) >= 0, F.col(c)).otherwise(F.coalesce(F.col("__donor")[i], c)) for i, c in enumerate(names)}
+    df.join(given, "tucaseid", "left").withColumns(minutes).select(df.columns).write.parquet(target)
+    columns = F.array(*[F.struct(F.lit(c).alias("column_name"), F.col("cells")[i].alias("own"), F.col("donor")[i].alias("minutes"))
+                        for i, c in enumerate(names)])
+    return (
+        donors.select(F.col("id").alias("tucaseid"), "donor_id", "distance", F.inline(columns))
+        .where(F.col("own") == MISSING)
+        .select("tucaseid", "column_name", "minutes", "donor_id", "distance")
+    )
+
+
+def filled_diaries_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The gaps of incomplete diaries, filled from the most similar complete ones."""
+    return filled_diaries(latest_revision(survey(spark, tables_dir)), fresh_folder(spark, "filled-diaries"))
