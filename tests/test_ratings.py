@@ -6,10 +6,13 @@ import datetime as dt
 import random
 
 import pytest
+from pyspark.sql import functions as F
 
 from conftest import duck, same_rows
 from spark_tally.operators.recommend import TasteModel
+from spark_tally.operators.related import related_items
 from spark_tally.plans import ratings_jobs as rj
+from spark_tally.streaming.ratings import run_item_ratings
 
 T0 = dt.datetime(2026, 3, 1)
 CHANGES = (
@@ -124,3 +127,45 @@ def test_best_items_are_the_best_of_all_pairs_for_ids_beyond_32_bits(spark):
     stranger = spark.createDataFrame([(1, 2)], "user_id bigint, item_id bigint")
     assert model.predict(stranger).first().predicted == pytest.approx(model.mean)
     assert TasteModel(ratings.limit(0)).predict(stranger).first().predicted == 3.0
+
+
+@pytest.mark.parametrize("folder", ["tables", "odd_tables"])
+def test_related_items_match_sql(spark, request, folder):
+    path = request.getfixturevalue(folder)
+    same_rows(rj.related_items_job(spark, path).collect(), duck(rj.RELATED_ITEMS_SQL, path))
+
+
+def test_busy_users_are_spread_without_changing_related_items(spark):
+    rng = random.Random(2)
+    rows = [(u, i, rng.choice([1, 2, 5, None])) for u in range(9) for i in range(40) if u == 0 or rng.random() < 0.3]
+    ratings = spark.createDataFrame(rows, "user_id bigint, item_id bigint, rating int")
+    expected = related_items(ratings).collect()
+    assert expected
+    same_rows(related_items(ratings, share=7).collect(), expected)
+    assert related_items(ratings.limit(0)).collect() == []
+    even = ratings.withColumn("rating", F.lit(3))
+    assert related_items(even).collect() == []
+
+
+def test_item_ratings_do_not_depend_on_batches_order_or_restarts(spark, scratch):
+    rng = random.Random(3)
+    rows = []
+    for i in range(400):
+        op = rng.choice(["insert", "update", "update", "delete"])
+        values = (None,) * 4 if op == "delete" else (1, rng.choice([7, 8, 9, None]), rng.choice([1, 4, 5, None]), T0)
+        rows.append((i, op, rng.randrange(60), *values, T0))
+    current = {r[2]: r for r in rows}
+    stars = {}
+    for r in current.values():
+        if r[1] != "delete" and r[4] is not None and r[5] is not None:
+            stars.setdefault(r[4], []).append(r[5])
+    expected = [(item, len(s), sum(s) / len(s)) for item, s in stars.items()]
+    rows += rows[:50]
+    rng.shuffle(rows)
+    landing = f"{scratch}/landing"
+    for start in (0, 150, 300):
+        spark.createDataFrame(rows[start : start + 150], CHANGES).repartition(2).write.mode("append").parquet(landing)
+        got = run_item_ratings(spark, landing, f"{scratch}/steps").collect()
+    same_rows(got, expected)
+    same_rows(run_item_ratings(spark, landing, f"{scratch}/steps").collect(), expected)
+    same_rows(run_item_ratings(spark, landing, f"{scratch}/at_once", files_per_batch=100).collect(), expected)
