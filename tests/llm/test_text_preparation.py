@@ -297,6 +297,48 @@ def test_every_notice_of_a_text_is_found_across_lines(spark):
     assert [got[i + 2] for i in range(len(long))] == [[(name, 0)] for name in long]
 
 
+GNU = (
+    "This {} is free software{} you can redistribute it and/or modify it\nunder the terms of the GNU {}General Public License as "
+    "published by\nthe Free Software Foundation{} either version {}, or (at your option) any later version."
+)
+CLAUSES = [
+    "Redistribution and use in source and binary forms, with or without\nmodification, are permitted provided that the "
+    "following conditions are met:",
+    "1. Redistributions of source code must retain the above copyright\n   notice, this list of conditions and the following "
+    "disclaimer.\n2. Redistributions in binary form must reproduce the above copyright\n   notice, this list of conditions and "
+    "the following disclaimer in the\n   documentation and/or other materials provided with the distribution.",
+    "3. Neither the name of Some Body nor the names of its contributors may be used to endorse or promote products derived "
+    "from this software without specific prior written permission.",
+]
+
+
+def test_versions_and_close_relatives_of_licences_are_told_apart(spark):
+    cases = [
+        ("GPL-1.0", GNU.format("program", ";", "", ";", "1")), ("GPL-2.0", GNU.format("program", ";", "", ";", "2")),
+        ("GPL-3.0", GNU.format("program", ":", "", ",", "3")), ("LGPL-2.1", GNU.format("library", ";", "Lesser ", ";", "2.1")),
+        ("LGPL-3.0", GNU.format("library", ":", "Lesser ", ",", "3")), ("LGPL-2.0", GNU.format("library", ";", "Library ", ";", "2")),
+        ("AGPL-3.0", GNU.format("program", ":", "Affero ", ",", "3")), (None, GNU.format("program", ":", "", ",", "9")),
+        ("BSD", CLAUSES[0]), ("BSD-2-Clause", "\n".join(CLAUSES[:2])), ("BSD-3-Clause", "\n".join(CLAUSES)),
+        ("CC-BY-NC-SA-3.0", "This work is licensed under a Creative Commons Attribution-NonCommercial-ShareAlike 3.0 License."),
+        ("CC-BY-3.0", "Licensed under CC BY 3.0"), (None, "Licensed under CC BY 5.0"),
+        ("Unlicense", "This is free and unencumbered software released into the public domain."),
+    ]
+    texts = [f"{prose(i, 300)}\n{text}\n{prose(i + 50, i * 40)}" for i, (_, text) in enumerate(cases)]
+    got = {}
+    for r in licenses.find_licenses(documents(spark, texts)).collect():
+        got.setdefault(r.doc_id, []).append(r.license)
+    assert got == {i: [name] for i, (name, _) in enumerate(cases) if name}
+
+
+def test_own_notices_are_found_wherever_they_stand(spark):
+    own = [("House", "All rights stay with the House of Examples"), ("Plain", "take it and do what you like with it"), ("None", "")]
+    texts = [f"{prose(1, n)} {text}. {prose(2, 60)} {text}" for n in range(0, 40, 3) for _, text in own[:2]] + ODD
+    found = licenses.find_licenses(documents(spark, texts), own)
+    counts = {(r.doc_id, r.license): r["count"] for r in found.groupBy("doc_id", "license").count().collect()}
+    assert counts == {(i, own[i % 2][0]): 2 for i in range(len(texts) - len(ODD))}
+    assert licenses.find_licenses(documents(spark, texts).limit(0)).collect() == []
+
+
 def test_network_predicts_held_out_order_better_than_shuffled_words(spark):
     rng = random.Random(8)
     cycle = "red orange yellow green blue indigo violet".split()
