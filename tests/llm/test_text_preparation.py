@@ -253,6 +253,46 @@ def test_articles_keep_what_stands_beside_their_longest_part(spark):
     assert parts[3:-1] == [prose(i, 60) for i in range(5)]
 
 
+BODY = "".join(f"<p>{prose(i, 40)}</p>" for i in range(4))
+TEXT = "\n\n".join(["Title", *(prose(i, 40) for i in range(4))])
+ADVERT = f"<div><p>Buy now. {prose(70, 30)}</p></div>"
+
+
+@pytest.mark.parametrize("page", [
+    f'<body><div class="wrap has-sidebar"><article><h2>Title</h2>{BODY}</article><div class="sidebar">{prose(60, 9)}</div></div></body>',
+    f'<body class="no-sidebar"><div class="site no-sidebar"><h1>Title</h1>{BODY}</div></body>',
+    f'<body><form id="search-form"><div><h1>Title</h1>{BODY}</div><footer>Imprint</footer></form></body>',
+    f"<body><header><h1>Site</h1></header><article><header><h1>Title</h1></header>{BODY}</article></body>",
+    f'<body><article><div class="entry-header"><h1>Title</h1></div>{BODY}<form>Your name</form></article></body>',
+    f"<body><article><h1>Title</h1>{BODY}</article>{ADVERT}</body>",
+    f"<html><head><title>Tab</title><body><main><h1>Title</h1>{BODY}</main></body></html>",
+    f'<body><article><h1>Title</h1>{BODY}</article><section class="comments"><article><h2>Re</h2>{BODY * 3}</article></section></body>',
+], ids=["sidebar theme", "marked body", "page-wide form", "own header", "entry header", "unmarked advert", "open head", "comments"])
+def test_wrappers_headers_and_adverts_do_not_hide_or_join_the_article(spark, page):
+    pages = spark.createDataFrame([(1, "http://a.example/x", page)], "page_id long, url string, html string")
+    assert page_text.page_texts(pages).first().text == TEXT
+
+
+def test_pages_of_a_host_outvote_what_stands_beside_one_article(spark):
+    plain = f'<body><div class="post-{{}}"><h1>Title</h1>{BODY}</div>{{}}</body>'
+    rows = [(i, "http://a.example/x", plain.format(i, ADVERT if i == 3 else "")) for i in range(5)]
+    rows += [(9, "http://b.example/x", rows[3][2])] * 2
+    pages = spark.createDataFrame(rows, "page_id long, url string, html string")
+    texts = [(r.page_id, r.text) for r in page_text.page_texts(pages).orderBy("page_id").collect()]
+    assert texts[:5] == [(i, TEXT) for i in range(5)]
+    assert texts[5] == texts[6] and texts[5][1].startswith(TEXT + "\n\nBuy now.")  # alone, that page has no one to correct it
+    assert page_text.page_texts(pages.limit(0)).collect() == []
+
+
+def test_very_long_pages_and_tied_votes_are_whole_and_steady(spark):
+    long = "".join(f"<p>{prose(i, 50)}</p>" for i in range(3000))
+    rows = [(1, "http://a.example/1", f'<div class="x">{long}</div>'), (2, "http://a.example/2", f'<div class="y">{long}</div>')]
+    pages = spark.createDataFrame(rows, "page_id long, url string, html string")
+    whole = "\n\n".join(prose(i, 50) for i in range(3000))
+    assert {r.text for r in page_text.page_texts(pages).collect()} == {whole}
+    assert {r.path for r in page_text.host_paths(pages).collect()} == {"/div.x"}
+
+
 def test_tool_calls_are_linked_ordered_and_validated(spark):
     calls = spark.createDataFrame(
         [
