@@ -134,14 +134,10 @@ class NoticeIndex:
     def __init__(self, notices: list[tuple[str, str]], least: float = LEAST_WORDING):
         self.notices = [Notice(name, text, least) for name, text in notices if _WORD.search(text)]
         self.names = {w for n in self.notices for w in n.names if not w[0].isdigit()}
+        self.anchors = {a for n in self.notices for a in n.anchors}
         self.plain = zstandard.ZstdCompressor(level=3)
         self.least = least
 
-    def pattern(self) -> str:
-        """Regular expression, for Java and Python alike, that every text with a notice matches."""
-        anchors = sorted({a for n in self.notices for a in n.anchors})
-        return "|".join(map(re.escape, anchors)) or r"\A(?!)"
-
     def blocks(self, notice: Notice, places_of: dict[str, list[int]], words: list[str]) -> Iterator[int]:
         """Where blocks of twice the notice's reach begin that hold enough of its words."""
         cells = {at // notice.reach for a in notice.anchors for at in places_of.get(a, ())}
@@ -153,12 +149,14 @@ class NoticeIndex:
 
     def find(self, text: str) -> list[tuple]:
         """(start, end, licence, saved share, words missing, words in their place) of every notice, in order."""
+        lowered = text.lower()
+        if not any(a in lowered for a in self.anchors):
+            return []
         spans = [m.span() for m in _WORD.finditer(text)]
         words = [text[a:b].lower() for a, b in spans]
-        anchors = {a for n in self.notices for a in n.anchors}
         places_of: dict[str, list[int]] = {}
         for at, word in enumerate(words):
-            if word in anchors:
+            if word in self.anchors:
                 places_of.setdefault(word, []).append(at)
 
         ranked = []
@@ -172,19 +170,21 @@ class NoticeIndex:
         claims = []
         for _, i, start, share in sorted(ranked):
             notice = self.notices[i]
-            block = words[start : start + 2 * notice.reach]
+            # Words before the block show whether what seems to begin in it has begun earlier.
+            first = max(0, start - notice.reach)
+            block = words[first : start + 2 * notice.reach]
             numbers = {w: k for k, w in enumerate(dict.fromkeys(block))}
             numbered = np.fromiter(map(numbers.__getitem__, block), np.int64, len(block))
             for a, b in places([numbers.get(w, -1) for w in notice.words], numbered, self.least):
-                if a >= notice.reach or b - a > notice.reach:
-                    continue  # the next block has it whole, or too much stands in between
+                if not start <= first + a < start + notice.reach or b - a > notice.reach:
+                    continue  # another block begins with it, or too much stands in between
                 pairs = in_common(notice.words, block[a:b])
                 missing, instead = differences(notice.words, block[a:b], pairs)
                 if not notice.needed & set(missing):
-                    own = {start + a + q for _, q in pairs}
+                    own = {first + a + q for _, q in pairs}
                     others = self.names - notice.names
-                    between = {at for at in range(start + a, start + b) if at not in own and text[slice(*spans[at])] in others}
-                    place = spans[start + a][0], spans[start + b - 1][1]
+                    between = {at for at in range(first + a, first + b) if at not in own and text[slice(*spans[at])] in others}
+                    place = spans[first + a][0], spans[first + b - 1][1]
                     claims.append((own, between, (*place, notice.name, share, missing, instead)))
 
         # A name in between belongs to another licence, unless that one has been found: then the claim is tried again.
@@ -220,7 +220,6 @@ def find_licenses(docs: DataFrame, notices: list[tuple[str, str]] = NOTICES) ->
     of the other words one in ten may be missing.
     Null and empty texts have no notice.  Repeated rows are each reported.
     """
-    pattern = NoticeIndex(notices).pattern()
 
     def scan(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         index = NoticeIndex(notices)
@@ -232,12 +231,12 @@ def find_licenses(docs: DataFrame, notices: list[tuple[str, str]] = NOTICES) ->
             columns = ["doc_id", "line", "start", "end", "license", "saved", "missing", "instead"]
             yield pd.DataFrame(rows, columns=columns).astype({"doc_id": object})
 
-    candidates = docs.select(F.col("doc_id").cast("long"), "text").where(F.col("text").rlike(f"(?iu){pattern}"))
+    texts = docs.select(F.col("doc_id").cast("long"), "text").where("text is not null")
     schema = (
         "doc_id long, line int, start int, end int, license string, saved double, "
         "missing array<string>, instead array<string>"
     )
-    return candidates.mapInPandas(scan, schema)
+    return texts.mapInPandas(scan, schema)
 
 
 def licenses_job(spark: SparkSession, tables_dir: str) -> DataFrame:

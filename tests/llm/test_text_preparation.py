@@ -371,8 +371,9 @@ def test_versions_and_close_relatives_of_licences_are_told_apart(spark):
 
 
 def test_own_notices_are_found_wherever_they_stand(spark):
-    own = [("House", "All rights stay with the House of Examples"), ("Plain", "take it and do what you like with it"), ("None", "")]
-    texts = [f"{prose(1, n)} {text}. {prose(2, 60)} {text}" for n in range(0, 40, 3) for _, text in own[:2]] + ODD
+    # With fewer words in front, the notice begins at any place of a block.
+    own = [("House", "All rights stay with the House of Examples"), ("Plain", "take it and do what you like with it for as long"), ("None", "")]
+    texts = [f"{prose(1, n)} {text}. {prose(2, 60)} {text}" for n in range(0, 60) for _, text in own[:2]] + ODD
     found = licenses.find_licenses(documents(spark, texts), own)
     counts = {(r.doc_id, r.license): r["count"] for r in found.groupBy("doc_id", "license").count().collect()}
     assert counts == {(i, own[i % 2][0]): 2 for i in range(len(texts) - len(ODD))}
