@@ -130,7 +130,10 @@ def drop_leaks(
     docs: DataFrame, items: DataFrame, size: int = SHINGLE_WORDS, least: float = CONTAINMENT,
     block_chars: int = BLOCK_CHARS,
 ) -> DataFrame:
-    """The rows of ``docs`` that contain no item, with all their columns."""
+    """The rows of ``docs`` that contain no item, with all their columns.
+
+    Null and empty texts contain none and stay, and so do repeated rows.
+    """
     for block in _blocks(items, "text", block_chars):
         index = ItemIndex([r.text for r in block.select("text").collect()], size, least)
         docs = docs.where(F.size(contained_items(F.col("text"), index)) == 0)

@@ -236,14 +236,20 @@ def toxicity(text: Column, model: ToxicityModel) -> Column:
 
 
 def drop_toxic(docs: DataFrame, labels: DataFrame) -> DataFrame:
-    """The rows of ``docs`` that score below one half, after learning from ``labels``."""
+    """The rows of ``docs`` that score below one half, after learning from ``labels``.
+
+    A null text is judged like an empty one.  Repeated rows are judged each and keep all their columns.
+    """
     model = fit_toxicity(docs, labels)
     judged = docs.select(F.struct("*").alias("row"), toxicity(F.col("text"), model).alias("found"))
     return judged.where("found.score < 0.5").select("row.*")
 
 
 def toxicity_job(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Toxicity of every document; a fifth of the documents, by a checksum of the id, is never learned from."""
+    """Toxicity of every document; a fifth of the documents, by a checksum of the id, is never learned from.
+
+    Null texts score like empty ones, and repeated rows come back as often as they came in.
+    """
     docs = read_table(spark, tables_dir, "documents").select("doc_id", "text")
     held_out = F.coalesce(F.crc32(F.col("doc_id").cast("string")) % 5 == 0, F.lit(False))
     labels = read_table(spark, tables_dir, "labels").select("doc_id", "toxic").where(~held_out)
