@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import datetime as dt
 import random
+import time
 
 import pytest
 from pyspark.sql import functions as F
@@ -169,3 +170,14 @@ def test_item_ratings_do_not_depend_on_batches_order_or_restarts(spark, scratch)
     same_rows(got, expected)
     same_rows(run_item_ratings(spark, landing, f"{scratch}/steps").collect(), expected)
     same_rows(run_item_ratings(spark, landing, f"{scratch}/at_once", files_per_batch=100).collect(), expected)
+
+
+def test_item_ratings_keep_up_with_many_ratings(spark, scratch):
+    changes = spark.range(200_000).selectExpr(
+        "id AS change_id", "'insert' AS op", "id AS rating_id", "id % 100 AS item_id", "cast(id % 2 AS int) AS rating"
+    )
+    changes.write.parquet(f"{scratch}/landing")
+    began = time.monotonic()
+    got = run_item_ratings(spark, f"{scratch}/landing", f"{scratch}/state", files_per_batch=100).collect()
+    assert time.monotonic() - began < 60  # seconds; a call of Python per rating takes minutes
+    same_rows(got, [(i, 2000, float(i % 2)) for i in range(100)])
