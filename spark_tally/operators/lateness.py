@@ -8,11 +8,15 @@ three bounded levels instead:
 
 1. rows are collapsed to one row per distinct arrival instant (partial aggregation
    merges a burst of simultaneous arrivals inside each task);
-2. prefix maxima over hours (one row per hour), over the seconds of each hour (at
-   most 3,600 rows per window partition) and over the instants of each second (at
-   most 1,000,000 microsecond values per window partition);
-3. the three levels are combined per instant and joined back to the rows on the
-   arrival time; adaptive execution splits a skewed arrival instant.
+2. prefix maxima over minutes (one row per minute), over the seconds of each minute (at
+   most 60 rows per window partition) and over the instants of each second (at most
+   1,000,000 microsecond values per window partition);
+3. the levels are combined per instant and joined back to the rows on the arrival time;
+   adaptive execution splits a skewed arrival instant.
+
+To flag late rows, the maxima before and after each minute settle nearly all rows where
+they are.  Only the few rows between the two need the maximum before their own instant,
+so only they are moved and joined.
 
 No window partition grows with the data volume, only with its time span.
 """
@@ -25,7 +29,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
-from spark_tally.functions.time import wall_clock_micros
+from spark_tally.functions.time import wall_clock_micros, wall_clock_minutes
 
 _BEFORE = Window.unboundedPreceding
 
@@ -42,33 +46,33 @@ def previous_max(
     ``initial`` is a maximum carried in from earlier input (for example from earlier
     micro-batches of a stream); null when no earlier row exists.
     """
-    instants = df.groupBy(order).agg(F.max(value).alias("__m"))
-    micros = wall_clock_micros(order)
-    instants = instants.withColumn("__s", F.floor(micros / F.lit(1_000_000))).withColumn(
-        "__h", F.floor(micros / F.lit(3_600_000_000))
-    )
-    hours = instants.groupBy("__h").agg(F.max("__m").alias("__mh"))
-    hours = hours.select(
-        "__h", F.max("__mh").over(Window.orderBy("__h").rowsBetween(_BEFORE, -1)).alias("__ph")
-    )
-    seconds = instants.groupBy("__h", "__s").agg(F.max("__m").alias("__ms"))
-    seconds = seconds.select(
-        "__s",
-        F.max("__ms").over(Window.partitionBy("__h").orderBy("__s").rowsBetween(_BEFORE, -1)).alias("__ps"),
-    )
-    within = instants.select(
-        order,
-        "__h",
-        "__s",
-        F.max("__m").over(Window.partitionBy("__s").orderBy(order).rowsBetween(_BEFORE, -1)).alias("__pd"),
-    )
-    levels = [F.col("__ph"), F.col("__ps"), F.col("__pd")]
-    if initial is not None:
-        levels.append(F.lit(initial))
-    per_instant = within.join(hours, "__h").join(seconds, "__s").select(
-        order, F.greatest(*levels).alias(out)
-    )
-    return df.join(per_instant, order)
+    timed = df.withColumn("__minute", wall_clock_minutes(order))
+    earlier = F.greatest("__before", "__within").alias(out)
+    per_instant = _within_minutes(timed, order, value).join(_minutes(timed, value, initial), "__minute")
+    return df.join(per_instant.select(order, earlier), order)
+
+
+def _minutes(timed: DataFrame, value: str, initial: dt.datetime | None) -> DataFrame:
+    """Each minute with the max of ``value`` over rows before it and over rows up to its end.
+
+    A year has half a million minutes, which every task can hold.
+    """
+    minutes = timed.groupBy("__minute").agg(F.max(value).alias("__own"))
+    earlier = F.max("__own").over(Window.orderBy("__minute").rowsBetween(_BEFORE, -1))
+    before = F.greatest(earlier, F.lit(initial).cast(timed.schema[value].dataType))
+    return F.broadcast(minutes.select("__minute", before.alias("__before"), F.greatest(before, "__own").alias("__after")))
+
+
+def _within_minutes(timed: DataFrame, order: str, value: str) -> DataFrame:
+    """Each distinct ``order`` with the max of ``value`` over earlier rows of its minute."""
+    second = F.floor(wall_clock_micros(order) / F.lit(1_000_000))
+    instants = timed.groupBy("__minute", order).agg(F.max(value).alias("__m")).withColumn("__s", second)
+    in_minute = Window.partitionBy("__minute").orderBy("__s").rowsBetween(_BEFORE, -1)
+    seconds = instants.groupBy("__minute", "__s").agg(F.max("__m").alias("__ms"))
+    seconds = seconds.select("__s", F.max("__ms").over(in_minute).alias("__ps"))
+    in_second = Window.partitionBy("__s").orderBy(order).rowsBetween(_BEFORE, -1)
+    within = instants.select("__minute", order, "__s", F.max("__m").over(in_second).alias("__pd"))
+    return within.join(seconds, "__s").select("__minute", order, F.greatest("__ps", "__pd").alias("__within"))
 
 
 def is_late(event_time: Column | str, previous: Column | str, delay_hours: int = 2) -> Column:
@@ -87,8 +91,14 @@ def flag_late(
     flag: str = "late",
 ) -> DataFrame:
     """Add a boolean ``flag`` column marking rows behind the event-time watermark."""
-    with_prev = previous_max(df, order, value, "__previous", initial)
-    return with_prev.withColumn(flag, is_late(value, "__previous", delay_hours)).drop("__previous")
+    timed = df.withColumn("__minute", wall_clock_minutes(order))
+    bounded = timed.join(_minutes(timed, value, initial), "__minute")
+    surely, perhaps = is_late(value, "__before", delay_hours), is_late(value, "__after", delay_hours)
+    settled = bounded.where(surely == perhaps).withColumn(flag, surely)
+    doubtful = bounded.where(surely != perhaps).join(_within_minutes(timed, order, value).drop("__minute"), order)
+    doubtful = doubtful.withColumn(flag, is_late(value, F.greatest("__before", "__within"), delay_hours))
+    columns = [order, *[c for c in df.columns if c != order], flag]
+    return settled.select(columns).unionByName(doubtful.select(columns))
 
 
 def hour_window(event_time: Column | str) -> Column:

@@ -64,6 +64,26 @@ def test_late_rows(feed_df):
     assert expected  # the fixture holds late rows
 
 
+def test_rows_clearly_late_or_not_stay_where_they_are(spark):
+    rows = spark.range(0, 4000, 1, 4).select(
+        F.floor(F.col("id") / 1000).alias("part"),
+        F.expr("timestamp_ntz'2026-03-01 10:00:00' + make_interval(0, 0, 0, 0, 0, 0, id * 7)").alias("arrived_at"),
+        F.expr("timestamp_ntz'2026-03-01 10:00:00' + make_interval(0, 0, 0, 0, 0, 0, id * 7 - id % 5 * 2000)").alias("event_time"),
+    )
+    placed = flag_late(rows).select("part", "late", F.spark_partition_id().alias("place")).collect()
+    parts = collections.defaultdict(set)
+    for r in placed:
+        parts[r.place].add(r.part)
+    moved = sum(len(parts[r.place]) > 1 for r in placed)
+    assert len(placed) == 4000 and moved < 400
+    before = rows.collect()
+    newest = [dt.datetime.min] + [r.event_time for r in before]
+    for i in range(1, len(newest)):
+        newest[i] = max(newest[i], newest[i - 1])
+    late = sum(i > 0 and r.event_time < newest[i] - dt.timedelta(hours=2) for i, r in enumerate(before))
+    assert sum(r.late for r in placed) == late > 0
+
+
 def _land(spark, rows, landing, start):
     """Write rows as one Parquet file per group, with ascending modification times."""
     os.makedirs(landing, exist_ok=True)
