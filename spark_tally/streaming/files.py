@@ -16,10 +16,13 @@ from spark_tally.streaming.feed import run_until_caught_up, word_counts_table
 from spark_tally.streaming.sinks import merge_version
 
 
-def folder_stream(spark: SparkSession, folder: str, files_per_batch: int = 1000) -> DataFrame:
-    """Whole files landing below ``folder`` as a stream of ``content`` values."""
+def folder_stream(spark: SparkSession, folder: str, bytes_per_batch: int = 16 * 2**30) -> DataFrame:
+    """Whole files landing below ``folder`` as a stream of ``content`` values.
+
+    Each batch writes the table of counts anew, so a batch takes as many small files as it can.
+    """
     return (
-        spark.readStream.option("maxFilesPerTrigger", files_per_batch)
+        spark.readStream.option("maxBytesPerTrigger", bytes_per_batch)
         .option("maxFileAge", "36500d")
         .option("recursiveFileLookup", True)
         .text(folder, wholetext=True)

@@ -173,6 +173,16 @@ def test_folder_stream_counts_each_file_once(spark, scratch):
     assert sorted(tuple(r) for r in got) == [("cat", 3), ("dog", 1)]
 
 
+def test_folder_stream_takes_many_small_files_in_one_batch(spark, scratch):
+    os.makedirs(f"{scratch}/inbox")
+    for i in range(1200):
+        with open(f"{scratch}/inbox/{i}.txt", "w", encoding="utf-8") as fh:
+            fh.write("cat")
+    got = files.run_folder_word_count(spark, f"{scratch}/inbox", f"{scratch}/state").collect()
+    assert [tuple(r) for r in got] == [("cat", 1200)]
+    assert [v for v in os.listdir(f"{scratch}/state/counts") if v.startswith("version=")] == ["version=0"]
+
+
 def test_watermark_is_exact_for_any_batch_size(spark, feed_df, scratch):
     landing = f"{scratch}/landing"
     _land(spark, _chunks(), landing, 0)
