@@ -2,7 +2,8 @@
 
 Median splits of a sample cut the space of complete rows into leaves.  Each incomplete row is first
 compared with the leaf nearest to it; other leaves follow only if their bounding box is no further
-away than the best row found so far.  The sample decides speed alone, never the result.
+away than the best row found so far.  Within a leaf, the few columns that vary most rule out nearly all
+rows before the others are compared.  The sample decides speed alone, never the result.
 """
 
 from __future__ import annotations
@@ -17,9 +18,10 @@ from pyspark.sql import functions as F
 from spark_tally.session import ensure_checkpoint_dir
 
 MISSING = -1
-SAMPLE_ROWS = 20_000
-MOST_SPLITS = 9
-BLOCK = 32
+SAMPLE_ROWS = 50_000
+MOST_SPLITS = 12
+BLOCK = 8
+WIDE_COLUMNS = 8
 
 
 def _splits(sample: np.ndarray, depth: int) -> list[tuple[int, float]]:
@@ -50,7 +52,7 @@ def _with_leaf(splits: list[tuple[int, float]]):
 
 
 def _leaves_to_search(leaves: np.ndarray, low: np.ndarray, high: np.ndarray, parts: np.ndarray):
-    """Rows (leaf, part, cells): the nearest leaf of each row, or, once it has a distance, all others within it."""
+    """Rows (leaf, part, cells, within): the nearest leaf of each row, or, once it has a distance, all others within it."""
 
     def rows(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for frame in frames:
@@ -64,29 +66,49 @@ def _leaves_to_search(leaves: np.ndarray, low: np.ndarray, high: np.ndarray, par
                 row, leaf = np.nonzero(np.where(np.isnan(known), nearest, ~nearest & (bound <= known)))
                 part = np.concatenate([np.arange(n) for n in parts[leaf]] or [leaf])
                 row, leaf = np.repeat(row, parts[leaf]), np.repeat(leaf, parts[leaf])
-                yield pd.DataFrame({"leaf": leaves[leaf], "part": part, "cells": block["cells"].to_numpy()[row]})
+                within = block["distance"].astype("Int64").array[row]
+                yield pd.DataFrame({"leaf": leaves[leaf], "part": part, "cells": block["cells"].to_numpy()[row], "within": within})
 
     return rows
 
 
+def _closest_row(donors: np.ndarray, wide: np.ndarray, cells: np.ndarray, within: float) -> tuple[int, int] | None:
+    """(distance, place) of the first of the rows closest to ``cells``, if any is ``within`` that distance.
+
+    ``wide`` names the columns, those that vary most first.  The distance over the first few is never more than the
+    whole one, so only rows that it leaves within reach are compared in full.
+    """
+    known = wide[cells[wide] != MISSING]
+    first, others = known[:WIDE_COLUMNS], known[WIDE_COLUMNS:]
+    least = np.zeros(len(donors), np.int64)
+    for column in first:
+        least += np.abs(donors[:, column] - cells[column])
+    likely = int(least.argmin())
+    within = min(within, least[likely] + np.abs(donors[likely, others] - cells[others]).sum())
+    near = np.flatnonzero(least <= within)
+    if not len(near):
+        return None
+    far = least[near] + np.abs(donors[near][:, others] - cells[others]).sum(axis=1)
+    best = int(far.argmin())
+    return (int(far[best]), int(near[best])) if far[best] <= within else None
+
+
 def _closest(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     """The closest complete row of each group for its incomplete ones, which come behind them and have no id."""
-    group, ids, donors = None, np.empty(0, int), None
+    group, ids, donors, wide = None, np.empty(0, int), None, None
     for frame in frames:
         for key, rows in frame.groupby(["leaf", "part"], sort=False):
             complete = rows["id"].notna()
             if complete.any():
                 own = rows["id"][complete].to_numpy(np.int64), np.stack(rows["cells"][complete]).astype(np.int64)
                 ids, donors = (np.concatenate([ids, own[0]]), np.concatenate([donors, own[1]])) if key == group else own
-                group = key
-            asked = rows["cells"][~complete]
-            for at in range(0, len(asked) if key == group else 0, BLOCK):
-                block = asked.iloc[at : at + BLOCK]
-                cells = np.stack(block).astype(np.int64)
-                far = np.stack([np.abs(donors - c)[:, c != MISSING].sum(axis=1) for c in cells])
-                best = far.argmin(axis=1)  # the first of equals has the smallest id
-                yield pd.DataFrame({"cells": block.to_numpy(), "distance": far[np.arange(len(far)), best],
-                                    "donor_id": ids[best], "donor": list(donors[best])})
+                group, donors = key, np.asfortranarray(donors)  # columns are read one by one
+                wide = np.argsort(-donors.std(axis=0), kind="stable")
+            asked = rows[~complete] if key == group else rows[:0]
+            limits = asked["within"].to_numpy(float, na_value=np.inf)
+            found = [_closest_row(donors, wide, c.astype(np.int64), limit) for c, limit in zip(asked["cells"], limits)]
+            hits = [(c, far, ids[at], donors[at]) for c, (far, at) in ((c, f) for c, f in zip(asked["cells"], found) if f)]
+            yield pd.DataFrame(hits, columns=["cells", "distance", "donor_id", "donor"])
 
 
 def nearest_complete(rows: DataFrame, leaf_rows: int = 4_096) -> DataFrame:
@@ -96,7 +118,8 @@ def nearest_complete(rows: DataFrame, leaf_rows: int = 4_096) -> DataFrame:
     absolute differences over the cells that the incomplete row has; ties go to the smallest id.  Rows of equal
     cells are searched for once.  Without complete rows the result is empty.
 
-    A task holds about ``leaf_rows`` complete rows at a time, however many incomplete ones pass by them.
+    A task holds about ``leaf_rows`` complete rows at a time, twice as many at most on average, however many incomplete
+    ones pass by them.
     """
     ensure_checkpoint_dir(rows.sparkSession)
     missing = F.array_contains("cells", MISSING)
@@ -108,16 +131,17 @@ def nearest_complete(rows: DataFrame, leaf_rows: int = 4_096) -> DataFrame:
     width = len(sample[0]) if len(sample) else 0
     ends = [f(F.col("cells")[i]).alias(f"{f.__name__}{i}") for f in (F.min, F.max) for i in range(width)]
     boxes = donors.groupBy("leaf").agg(F.count("*").alias("n"), *ends).toPandas().to_numpy(np.int64)  # a row per leaf
-    leaves, parts = boxes[:, 0], -(-boxes[:, 1] // leaf_rows)
+    leaves, parts = boxes[:, 0], -(-boxes[:, 1] // (2 * leaf_rows))
     search = _leaves_to_search(leaves, boxes[:, 2 : 2 + width], boxes[:, 2 + width :], parts)
     sizes = rows.sparkSession.createDataFrame(list(zip(leaves.tolist(), parts.tolist())), "leaf int, parts int")
     placed = donors.join(F.broadcast(sizes), "leaf").select(
-        "leaf", F.expr("cast(pmod(xxhash64(cells), parts) as int)").alias("part"), "id", "cells"
+        "leaf", F.expr("cast(pmod(xxhash64(cells), parts) as int)").alias("part"), "id", "cells", F.lit(None).cast("long").alias("within")
     )
 
     def closest(asked: DataFrame) -> DataFrame:
-        pairs = asked.mapInPandas(search, "leaf int, part int, cells array<int>")
-        both = placed.union(pairs.select("leaf", "part", F.lit(None).cast("long"), "cells")).repartition("leaf", "part")
+        pairs = asked.mapInPandas(search, "leaf int, part int, cells array<int>, within long")
+        asking = pairs.select("leaf", "part", F.lit(None).cast("long"), "cells", "within")
+        both = placed.union(asking).repartition("leaf", "part")
         return both.sortWithinPartitions("leaf", "part", F.col("id").asc_nulls_last()).mapInPandas(
             _closest, "cells array<int>, distance long, donor_id long, donor array<int>"
         )

@@ -3,10 +3,11 @@
 from __future__ import annotations
 
 import numpy as np
+import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
-from spark_tally.operators.neighbours import nearest_complete
+from spark_tally.operators.neighbours import _closest, nearest_complete
 from spark_tally.operators.revisions import latest_revision
 from spark_tally.plans.survey_estimates import filled_diaries
 from spark_tally.plans.time_use import survey
@@ -36,6 +37,23 @@ def test_nearest_complete_rows_match_brute_force(spark, donors):
     assert {r.id: (r.distance, r.donor_id) for r in got} == by_trying_all(rows)
 
 
+def test_a_leaf_answers_only_with_rows_within_reach():
+    rng = np.random.default_rng(5)
+    donors = rng.integers(0, 50, (300, 12))
+    asked = np.where(rng.random((40, 12)) < 0.3, -1, rng.integers(0, 50, (40, 12)))
+    expected = []
+    for own in asked:
+        far = np.abs(donors - own)[:, own >= 0].sum(axis=1)
+        expected.append((int(far.min()), int(far.argmin())))
+    limits = [far + n % 3 - 1 for n, (far, _) in enumerate(expected)]  # one too little, just enough, one too much
+    rows = pd.DataFrame({
+        "leaf": 0, "part": 0, "id": pd.array([*range(300), *[None] * 40], "Int64"),
+        "cells": [*donors, *asked], "within": pd.array([*[None] * 300, *limits], "Int64"),
+    })
+    got = pd.concat(_closest(iter([rows.iloc[:200], rows.iloc[200:]])))
+    assert list(zip(got["distance"], got["donor_id"])) == [e for n, e in enumerate(expected) if n % 3]
+
+
 @pytest.mark.parametrize("folder", ["sf0.01", "odd"])
 def test_gaps_of_the_survey_are_filled(spark, data_root, scratch, folder):
     latest = latest_revision(survey(spark, f"{data_root}/{folder}"))
