@@ -63,3 +63,8 @@ def test_latest_report_prunes_unused_activity_columns(spark, tables):
 def test_filter_reaches_the_scan_for_eligible_rows(spark, tables):
     plan = physical_plan(sj.filter_labor_force_job(spark, tables))
     assert "PushedFilters: [IsNotNull(telfs), LessThanOrEqual(telfs,4)]" in plan
+
+
+def test_only_distinct_pieces_are_normalized(spark, tables):
+    plan = tj.word_count_job(spark, tables)._jdf.queryExecution().optimizedPlan().toString()
+    assert "Aggregate" in plan[plan.rindex("lower("):]
