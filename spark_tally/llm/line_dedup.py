@@ -35,6 +35,7 @@ GROUP_ROWS = 8_192
 BLOCK_CHARS = 250_000
 KNOWN_LINES = 500_000
 BUCKET_BITS = 18
+COUNT_PARTS = 256
 BASE = 0x9E3779B97F4A7C15
 
 LINES = "doc_id long, version long, at int, line long, low long, high long, words array<int>"
@@ -64,13 +65,14 @@ def word_numbers(lines: list[str]) -> tuple[np.ndarray, np.ndarray]:
 
     The number is a polynomial in the word's characters, taken from running sums over the whole block.
     """
-    codes = np.frombuffer("\n".join(lines).lower().encode("utf-32-le", "surrogatepass"), np.uint32)
+    codes = np.frombuffer("\n".join(map(str.lower, lines)).encode("utf-32-le", "surrogatepass"), np.uint32)
     edges = np.flatnonzero(np.diff(_word_characters()[codes], prepend=False, append=False))
     starts, ends = edges[::2], edges[1::2]
     bits = len(codes).bit_length()
     sums = np.concatenate([np.zeros(1, np.uint64), np.cumsum(codes * _powers(BASE, bits)[: len(codes)], dtype=np.uint64)])
     numbers = (sums[ends] - sums[starts]) * _powers(pow(BASE, -1, 1 << 64), bits)[starts]
-    return _mixed(numbers), np.searchsorted(np.flatnonzero(codes == ord("\n")), starts)
+    before = np.searchsorted(starts, np.flatnonzero(codes == ord("\n")))  # words before each line's end
+    return _mixed(numbers), np.repeat(np.arange(len(before) + 1), np.diff(before, prepend=0, append=len(starts)))
 
 
 def _blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[list, list, list, list[str]]]:
@@ -96,23 +98,36 @@ def _count_buckets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch
     for *_, lines in _blocks(batches):
         numbers, _ = word_numbers(lines)
         counts += np.bincount((numbers >> np.uint64(64 - BUCKET_BITS)).astype(np.int64), minlength=len(counts))
-    found = np.flatnonzero(counts)
-    yield pa.RecordBatch.from_arrays([pa.array(found.astype(np.int32)), pa.array(counts[found])], ["bucket", "n"])
+    parts = [part.tobytes() for part in counts.reshape(COUNT_PARTS, -1)]
+    yield pa.RecordBatch.from_arrays([pa.array(range(COUNT_PARTS), pa.int32()), pa.array(parts)], ["part", "counts"])
+
+
+def _add_counts(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    totals = {}
+    for frame in frames:
+        for part, counts in zip(frame["part"], frame["counts"]):
+            totals[part] = totals.get(part, 0) + np.frombuffer(counts, np.int64)
+    yield pd.DataFrame({"part": list(totals), "counts": [t.tobytes() for t in totals.values()]})
 
 
 def word_frequencies(texts: DataFrame) -> np.ndarray:
-    """How many words of the corpus fall into each of 2**18 buckets; a word is as rare as its bucket."""
-    counts = texts.mapInArrow(_count_buckets, "bucket int, n long").groupBy("bucket").agg(F.sum("n").alias("n")).toPandas()
-    frequencies = np.zeros(1 << BUCKET_BITS, np.int64)
-    frequencies[counts["bucket"]] = counts["n"]
-    return frequencies
+    """How many words of the corpus fall into each of 2**18 buckets; a word is as rare as its bucket.
+
+    Every task hands in its counts as a few runs of neighbouring buckets, not as a row for each bucket.
+    """
+    schema = "part int, counts binary"
+    counts = texts.mapInArrow(_count_buckets, schema).repartition("part").mapInPandas(_add_counts, schema)
+    frequencies = np.zeros((COUNT_PARTS, (1 << BUCKET_BITS) // COUNT_PARTS), np.int64)
+    for r in counts.collect():
+        frequencies[r.part] = np.frombuffer(r.counts, np.int64)
+    return frequencies.ravel()
 
 
 def _line_sets(frequencies: np.ndarray, least: float):
     """Rows of LINES for every line with a word.
 
-    The words come rarest first.  They are left out if the task has already given them for an equal line, or
-    if the line is so short that only equal sets reach the similarity.
+    The words come rarest first.  They and the parity bits are left out if the task has already given them for
+    an equal line, or if the line is so short that only equal sets reach the similarity.
     """
 
     ranks = np.empty(len(frequencies), np.uint64)
@@ -153,8 +168,8 @@ def _line_sets(frequencies: np.ndarray, least: float):
                     pa.array([versions[i] for i in own], pa.int64()),
                     pa.array([places[i] for i in own], pa.int32()),
                     pa.array(keys),
-                    pa.array(low.view(np.int64)),
-                    pa.array(high.view(np.int64)),
+                    pa.array(np.where(wanted, low.view(np.int64), 0)),
+                    pa.array(np.where(wanted, high.view(np.int64), 0)),
                     pa.ListArray.from_arrays(pa.array(offsets), pa.array(words)),
                 ],
                 ["doc_id", "version", "at", "line", "low", "high", "words"],
@@ -259,7 +274,8 @@ def _later_matches(least: float, most: int):
             for key, own in zip(frame["word"], frame["words"]):
                 if key != word:
                     word, heads, matched = key, [], []
-                this = (int(np.flatnonzero(own == key)[0]), set(own.tolist()))
+                own = own.tolist()
+                this = (own.index(key), set(own))
                 found = any(_matches(x, this, least) for x in chain(heads, matched))
                 hit.append(found)
                 again.append(len(heads) + len(matched) >= most)

@@ -10,6 +10,7 @@ import random
 import zlib
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
@@ -129,6 +130,20 @@ def test_words_of_lines_are_numbered_as_the_word_pattern_finds_them():
     assert len(set(numbers.tolist())) == len({w for _, w in words}) == len(set(zip(numbers.tolist(), [w for _, w in words])))
 
 
+def test_word_counts_and_line_sets_are_handed_on_in_few_bytes():
+    text = "\n".join([prose(7, 5_000), "Same words here today", "today here same WORDS", "two words"])
+    columns = [pa.array([1]), pa.array([2]), pa.array([text])]
+    batch = pa.RecordBatch.from_arrays(columns, ["doc_id", "version", "text"])
+    (counts,) = line_dedup._count_buckets(iter([batch]))
+    frequencies = np.concatenate([np.frombuffer(c, np.int64) for c in counts.column("counts").to_pylist()])
+    assert counts.num_rows <= 256 and frequencies.sum() == len(words_of(text))
+    (lines,) = line_dedup._line_sets(frequencies, 0.8)(iter([batch]))
+    rows = lines.to_pylist()
+    assert [len(r["words"]) for r in rows[1:]] == [4, 0, 0] and rows[1]["line"] == rows[2]["line"]
+    assert rows[1]["low"] or rows[1]["high"]
+    assert not any(r["low"] or r["high"] for r in rows[2:])
+
+
 @pytest.mark.parametrize("block_chars", [16_000_000, 200])
 def test_leaks_are_found_in_long_texts_and_near_misses_are_not(spark, block_chars):
     items = [prose(100 + i, 30) for i in range(8)] + [None, "", "too short"]
