@@ -38,7 +38,7 @@ BUCKET_BITS = 18
 COUNT_PARTS = 256
 BASE = 0x9E3779B97F4A7C15
 
-LINES = "doc_id long, version long, at int, line long, low long, high long, words array<int>"
+LINES = "doc_id long, version long, at int, line long, low long, high long, size int, rarest array<int>, words binary"
 
 
 @cache
@@ -123,11 +123,16 @@ def word_frequencies(texts: DataFrame) -> np.ndarray:
     return frequencies.ravel()
 
 
+def _offsets(sizes: np.ndarray) -> np.ndarray:
+    return np.concatenate([[0], np.cumsum(sizes)]).astype(np.int32)
+
+
 def _line_sets(frequencies: np.ndarray, least: float):
     """Rows of LINES for every line with a word.
 
     The words come rarest first.  They and the parity bits are left out if the task has already given them for
-    an equal line, or if the line is so short that only equal sets reach the similarity.
+    an equal line, or if the line is so short that only equal sets reach the similarity.  The first few, which
+    any match shares one of, are also given apart, so that the search for partners need not read whole sets.
     """
 
     ranks = np.empty(len(frequencies), np.uint64)
@@ -160,7 +165,10 @@ def _line_sets(frequencies: np.ndarray, least: float):
             if len(known) > KNOWN_LINES:
                 known = set()
             words = (numbers[np.repeat(wanted, sizes)] >> np.uint64(8)).astype(np.uint32).view(np.int32)
-            offsets = np.concatenate([[0], np.cumsum(sizes * wanted)]).astype(np.int32)
+            sizes = sizes * wanted
+            offsets = _offsets(sizes)
+            rarest = wanted * (sizes - np.ceil(least * sizes - 1e-9).astype(int) + 1)
+            first = np.arange(len(words)) - np.repeat(offsets[:-1], sizes) < np.repeat(rarest, sizes)
             own = kept.tolist()
             yield pa.RecordBatch.from_arrays(
                 [
@@ -170,9 +178,11 @@ def _line_sets(frequencies: np.ndarray, least: float):
                     pa.array(keys),
                     pa.array(np.where(wanted, low.view(np.int64), 0)),
                     pa.array(np.where(wanted, high.view(np.int64), 0)),
-                    pa.ListArray.from_arrays(pa.array(offsets), pa.array(words)),
+                    pa.array(sizes, pa.int32()),
+                    pa.ListArray.from_arrays(pa.array(_offsets(rarest)), pa.array(words[first])),
+                    pa.BinaryArray.from_buffers(pa.binary(), len(own), [None, pa.py_buffer(4 * offsets), pa.py_buffer(words)]),
                 ],
-                ["doc_id", "version", "at", "line", "low", "high", "words"],
+                ["doc_id", "version", "at", "line", "low", "high", "size", "rarest", "words"],
             )
 
     return rows
@@ -223,11 +233,9 @@ def _possible_matches(lines: DataFrame, least: float, most: int) -> DataFrame:
 
     A word with more than ``most`` lines is split into parts, and every two parts meet in a group of their own.
     """
-    size = F.size("words")
-    prefix = (size - F.ceil(least * size - F.lit(1e-9)) + 1).cast("int")
     meetings = (
-        lines.where(size > 0)
-        .select("line", "low", "high", size.alias("size"), F.explode(F.slice("words", 1, prefix)).alias("word"))
+        lines.where("size > 0")
+        .select("line", "low", "high", "size", F.explode("rarest").alias("word"))
         .repartition("word")
         .distinct()
         .withColumn("n", F.count("*").over(Window.partitionBy("word")))
@@ -249,15 +257,18 @@ def _possible_matches(lines: DataFrame, least: float, most: int) -> DataFrame:
     return first.where(F.col("n") <= most).union(second).select("word", "line")
 
 
-def _matches(one: tuple, other: tuple, least: float) -> bool:
-    """Whether two (place of the shared word, set) pairs reach the similarity."""
-    (i, a), (j, b) = one, other
-    fewest = least / (1 + least) * (len(a) + len(b)) - 1e-9
-    if min(len(a), len(b)) < least * max(len(a), len(b)) - 1e-9:
-        return False  # length filter
-    if min(i, j) + min(len(a) - i, len(b) - j) < fewest:
-        return False  # positional filter: what can be shared before and from the common word on
-    return len(a & b) >= fewest
+def _has_match(earlier: list[tuple], place: int, words: set[int], least: float) -> bool:
+    """Whether a line with the shared word at ``place`` matches one of the earlier (place, size, set)."""
+    size, share = len(words), least / (1 + least)
+    smallest, largest = least * size - 1e-9, (size + 1e-9) / least
+    for at, other_size, other in earlier:
+        if smallest <= other_size <= largest:  # length filter
+            fewest = share * (size + other_size) - 1e-9
+            # Positional filter: what can be shared before and from the common word on.
+            before = at if at < place else place
+            if before + min(other_size - at, size - place) >= fewest and len(words & other) >= fewest:
+                return True
+    return False
 
 
 def _later_matches(least: float, most: int):
@@ -274,13 +285,13 @@ def _later_matches(least: float, most: int):
             for key, own in zip(frame["word"], frame["words"]):
                 if key != word:
                     word, heads, matched = key, [], []
-                own = own.tolist()
-                this = (own.index(key), set(own))
-                found = any(_matches(x, this, least) for x in chain(heads, matched))
+                own = np.frombuffer(own, np.int32).tolist()
+                place, words = own.index(key), set(own)
+                found = _has_match(heads, place, words, least) or _has_match(matched, place, words, least)
                 hit.append(found)
                 again.append(len(heads) + len(matched) >= most)
                 if not again[-1]:
-                    (matched if found else heads).append(this)
+                    (matched if found else heads).append((place, len(words), words))
             yield frame.assign(hit=hit, again=again)[["word", "line", "hit", "again"]]
 
     return search
@@ -338,7 +349,7 @@ def remove_repeated_lines(docs: DataFrame, least: float = SIMILARITY, group_rows
     firsts = stored(lines.groupBy("line").agg(F.min(place).alias("first"), F.count("*").alias("n")), "firsts")
     shared = stored(_one_word_per_family(_possible_matches(lines, least, group_rows)), "shared")
     sets = stored(
-        lines.where(F.size("words") > 0)
+        lines.where("size > 0")
         .select("line", "words")
         .join(shared.select("line").distinct(), "line")
         .groupBy("line")
